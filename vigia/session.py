@@ -75,3 +75,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_python_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas functions defined here then run on executors that do not have the package installed
+    (no ``--py-files`` needed); built-in expressions are unaffected.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["vigia"])
