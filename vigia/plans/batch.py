@@ -115,3 +115,57 @@ def topic_toxicity(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("is_hate_speech")).alias("hate_posts"),
         F.count_if(F.col("is_terruco")).alias("terruco_posts"),
         (F.sum("toxicity_th").cast("double") / (n.cast("double") * 1000.0)).alias("avg_toxicity"))
+
+
+REPORT_FILES = {
+    "historical": "historical_hate_report.json",
+    "keywords": "tfidf_keywords.json",
+    "graph": "cooccurrence_graph.json",
+    "parties": "sentiment_by_party.json",
+    "users": "user_profiles.json",
+}
+
+
+def persisted_history(spark: SparkSession, root: str) -> DataFrame:
+    """The classified history loaded once, deduplicated and written to the work folder, so the
+    reports share one scan and one classification and survive the loss of executors."""
+    from vigia.session import work_path
+
+    path = work_path(spark, "history", unique=True)
+    inputs.history(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def five_reports(history: DataFrame) -> dict[str, DataFrame]:
+    profiles = R.user_risk_scores(R.user_profiles(history))
+    return {
+        "historical": H.historical_report(history),
+        "keywords": R.keyword_report(history),
+        "graph": R.cooccurrence_report(R.cooccurrence_edges(history)),
+        "parties": R.party_sentiment_report(R.party_sentiment(R.party_mentions(history))),
+        "users": R.user_report(profiles),
+    }
+
+
+def batch_report_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One refresh of the five batch reports from one deduplicated load; each report file is
+    replaced. Returns (report, file, records) for the reports written."""
+    from vigia.session import work_path
+    from vigia.sources.files import write_report
+
+    folder = out or work_path(spark, "reports")
+    reports = five_reports(persisted_history(spark, root))
+    rows = []
+    for name, doc in reports.items():
+        path = write_report(doc, folder, REPORT_FILES[name])
+        rows.append((name, REPORT_FILES[name], spark.read.json(path).count()))
+    return spark.createDataFrame(rows, "report string, file string, records bigint")
+
+
+def report_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard digest of the five report documents."""
+    from vigia.operators.serving import report_digest as digest
+
+    reports = five_reports(inputs.history(spark, root))
+    return digest(reports["historical"], reports["keywords"], reports["graph"], reports["parties"],
+                  reports["users"])
