@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vigia.functions.text import SPACE
@@ -39,8 +40,13 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
 
     The manifest is a short configuration list, so numbering it with one ordered window is cheap.
     """
-    listed = manifest.select("*", F.col("_metadata.file_path").alias("_f"),
-                             F.col("_metadata.row_index").alias("_r"))
+    try:
+        listed = manifest.select("*", F.col("_metadata.file_path").alias("_f"),
+                                 F.col("_metadata.row_index").alias("_r"))
+    except AnalysisException:
+        # Not read from files: the frame's own order is the listed order.
+        listed = manifest.select("*", F.lit("").alias("_f"),
+                                 F.monotonically_increasing_id().alias("_r"))
     order = Window.orderBy("_f", "_r")
     return listed.withColumn("entry_order", (F.row_number().over(order) - 1).cast("long")).drop("_f", "_r")
 
