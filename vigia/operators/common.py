@@ -7,19 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side (rows) that a join may broadcast once its size has been counted.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it has at most ``max_rows`` rows.
-
-    Beyond the limit the join is left to the planner (sort-merge with adaptive skew splitting).
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on=on, how=how)
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join without a broadcast hint: adaptive execution measures the materialized size of each
+    side and switches to a broadcast join only when that measured size is below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it stays a sort-merge join whose
+    skewed partitions are split. The decision rests on a proven size, never on an estimate."""
+    return big.join(small, on=on, how=how)
 
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int,

@@ -34,9 +34,15 @@ def dedup_posts(df: DataFrame, columns=POST_COLUMNS, order=DELIVERY_ORDER) -> Da
 
 
 def classified_history(posts: DataFrame, lexicon: Lexicon = DEFAULT, deduplicate: bool = True,
-                       extra: tuple[str, ...] = ()) -> DataFrame:
-    """Deduplicated posts with the flat analysis columns; ``processed_at`` is the broker time."""
-    base = dedup_posts(posts, POST_COLUMNS + tuple(extra)) if deduplicate else posts
+                       extra: tuple[str, ...] = (), columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Deduplicated posts with the flat analysis columns; ``processed_at`` is the broker time.
+
+    ``columns`` limits the post columns carried through the deduplication (the scan then reads only
+    those and the ordering key), since a column nested in the kept row cannot be pruned later.
+    """
+    wanted = POST_COLUMNS if columns is None else columns
+    keep = tuple(dict.fromkeys(("post_id", "text", "broker_ts", *wanted, *extra)))
+    base = dedup_posts(posts, keep) if deduplicate else posts
     scored = C.with_scores(base, lexicon)
     return scored.withColumn("processed_at", F.col("broker_ts"))
 

@@ -16,85 +16,85 @@ def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_totals(spark: SparkSession, root: str) -> DataFrame:
-    return H.history_totals(inputs.history(spark, root))
+    return H.history_totals(inputs.history(spark, root, columns=()))
 
 
 def history_by_source(spark: SparkSession, root: str) -> DataFrame:
-    return H.history_by_source(inputs.history(spark, root))
+    return H.history_by_source(inputs.history(spark, root, columns=("source",)))
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    return H.daily_trend(inputs.history(spark, root))
+    return H.daily_trend(inputs.history(spark, root, columns=()))
 
 
 def hourly_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return H.hourly_distribution(inputs.history(spark, root))
+    return H.hourly_distribution(inputs.history(spark, root, columns=()))
 
 
 def historical_report(spark: SparkSession, root: str) -> DataFrame:
-    return H.historical_report(inputs.history(spark, root))
+    return H.historical_report(inputs.history(spark, root, columns=("source",)))
 
 
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_keywords(inputs.history(spark, root))
+    return R.top_keywords(inputs.history(spark, root, columns=()))
 
 
 def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
-    return R.tfidf_features(inputs.history(spark, root))
+    return R.tfidf_features(inputs.history(spark, root, columns=()))
 
 
 def tfidf_hashed_vectors(spark: SparkSession, root: str) -> DataFrame:
-    return R.tfidf_hashed_vectors(inputs.history(spark, root))
+    return R.tfidf_hashed_vectors(inputs.history(spark, root, columns=()))
 
 
 def keyword_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.keyword_report(inputs.history(spark, root))
+    return R.keyword_report(inputs.history(spark, root, columns=()))
 
 
 def cooccurrence_edges(spark: SparkSession, root: str) -> DataFrame:
-    return R.cooccurrence_edges(inputs.history(spark, root))
+    return R.cooccurrence_edges(inputs.history(spark, root, columns=()))
 
 
 def cooccurrence_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return R.cooccurrence_nodes(R.cooccurrence_edges(inputs.history(spark, root)))
+    return R.cooccurrence_nodes(R.cooccurrence_edges(inputs.history(spark, root, columns=())))
 
 
 def cooccurrence_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.cooccurrence_report(R.cooccurrence_edges(inputs.history(spark, root)))
+    return R.cooccurrence_report(R.cooccurrence_edges(inputs.history(spark, root, columns=())))
 
 
 def term_graph_components(spark: SparkSession, root: str) -> DataFrame:
-    edges = R.cooccurrence_edges(inputs.history(spark, root))
+    edges = R.cooccurrence_edges(inputs.history(spark, root, columns=()))
     return R.term_graph_components(edges)
 
 
 def party_mentions(spark: SparkSession, root: str) -> DataFrame:
-    return R.party_mentions(inputs.history(spark, root)).drop("toxicity_th")
+    return R.party_mentions(inputs.history(spark, root, columns=())).drop("toxicity_th")
 
 
 def party_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return R.party_sentiment(R.party_mentions(inputs.history(spark, root)))
+    return R.party_sentiment(R.party_mentions(inputs.history(spark, root, columns=())))
 
 
 def party_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.party_sentiment_report(R.party_sentiment(R.party_mentions(inputs.history(spark, root))))
+    return R.party_sentiment_report(R.party_sentiment(R.party_mentions(inputs.history(spark, root, columns=()))))
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return R.user_profiles(inputs.history(spark, root)).drop("_tox_th")
+    return R.user_profiles(inputs.history(spark, root, columns=("author", "source"))).drop("_tox_th")
 
 
 def user_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    return R.user_risk_scores(R.user_profiles(inputs.history(spark, root)))
+    return R.user_risk_scores(R.user_profiles(inputs.history(spark, root, columns=("author", "source"))))
 
 
 def high_risk_users(spark: SparkSession, root: str) -> DataFrame:
-    return R.high_risk_users(R.user_risk_scores(R.user_profiles(inputs.history(spark, root))))
+    return R.high_risk_users(R.user_risk_scores(R.user_profiles(inputs.history(spark, root, columns=("author", "source")))))
 
 
 def gold_label_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Hate rate and mean toxicity per gold label carried by replayed posts (label vs lexicon)."""
-    hist = inputs.history(spark, root, extra=("metadata",))
+    hist = inputs.history(spark, root, extra=("metadata",), columns=())
     labelled = hist.withColumn("gold_label", F.col("metadata.gold_label")).filter(
         F.col("gold_label").isNotNull() & (F.col("gold_label") != ""))
     n = F.count(F.lit(1))
@@ -107,7 +107,7 @@ def gold_label_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Hate share and mean toxicity of posts per campaign topic (a post counts in each topic)."""
-    hist = classify_topics(inputs.history(spark, root))
+    hist = classify_topics(inputs.history(spark, root, columns=()))
     n = F.count(F.lit(1))
     return hist.select(F.explode("topics").alias("topic"), "is_hate_speech", "is_terruco",
                        "toxicity_th").groupBy("topic").agg(

@@ -17,10 +17,14 @@ def posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history(spark: SparkSession, root: str, lexicon: Lexicon = DEFAULT,
-            extra: tuple[str, ...] = ()) -> DataFrame:
-    """The deduplicated, classified history of the raw posts (``processed_at`` = broker time)."""
+            extra: tuple[str, ...] = (), columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The deduplicated, classified history of the raw posts (``processed_at`` = broker time).
+
+    ``columns`` names the post columns a job needs besides id, text and broker time.
+    """
     apply_recommended(spark)
-    return classified_history(read_table(spark, root, "raw_posts"), lexicon, extra=extra)
+    return classified_history(read_table(spark, root, "raw_posts"), lexicon, extra=extra,
+                              columns=columns)
 
 
 def table(spark: SparkSession, root: str, name: str, spread_out: bool = False) -> DataFrame:
