@@ -142,6 +142,8 @@ def classify_topics(df: DataFrame, lexicon: Lexicon = DEFAULT, text_col: str = "
     """
     folded = T.fold_accents(F.lower(F.coalesce(F.col(text_col), F.lit(""))))
     staged = df.withColumn("_topic_text", folded)
-    found = T.labels_present(F.col("_topic_text"), lexicon.topics, plural=False)
-    labels = F.when(F.size(found) == 0, F.array(F.lit("otros"))).otherwise(found)
-    return staged.withColumn(out, labels).drop("_topic_text")
+    found = staged.withColumn(
+        "_topics_found", T.labels_present(F.col("_topic_text"), lexicon.topics, plural=False))
+    labels = F.when(F.size("_topics_found") == 0, F.array(F.lit("otros"))).otherwise(
+        F.col("_topics_found"))
+    return found.withColumn(out, labels).drop("_topic_text", "_topics_found")

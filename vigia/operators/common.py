@@ -16,21 +16,16 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Da
 
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int,
-                    rank_col: str = "rank", salt_buckets: int = 64,
-                    salt_of: Column | None = None) -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """Exact ``n`` first rows per group under ``order``, with ``rank_col`` = 1..n.
 
-    A hot group must not land in one task, so rows are first cut to the top ``n`` within
-    ``(group, salt)`` sub-groups, and only those candidates (at most ``n * salt_buckets`` per group)
-    meet in the final ranking. Every row of the true top ``n`` survives the first cut.
+    Written as ``row_number() <= n``; the optimizer turns it into a partial group limit on the map
+    side (``WindowGroupLimit``), so each map task ships at most ``n`` rows per group and a hot group
+    never moves all of its rows through one task.
     """
-    salt = salt_of if salt_of is not None else F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_salt", F.pmod(salt, F.lit(salt_buckets)))
-    first = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    candidates = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= n)
     final = Window.partitionBy(*group_cols).orderBy(*order)
-    ranked = candidates.withColumn(rank_col, F.row_number().over(final).cast("long"))
-    return ranked.filter(F.col(rank_col) <= n).drop("_salt", "_r")
+    ranked = df.withColumn(rank_col, F.row_number().over(final).cast("long"))
+    return ranked.filter(F.col(rank_col) <= n)
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -70,3 +65,14 @@ def one_row(parts: dict[str, DataFrame]) -> DataFrame:
     for j, name in enumerate(names):
         out.extend(F.col(f"_p{j}")[c].alias(c) for c in parts[name].columns)
     return agg.select(*out)
+
+
+def explode_present(df: DataFrame, array: Column, alias: str, *keep) -> DataFrame:
+    """One row per element of ``array`` (rows with an empty or null array give none).
+
+    Written with ``explode_outer`` plus a null filter above it: a plain ``explode`` lets the
+    optimizer infer ``size(array) > 0`` and push that copy of the (regex-heavy) array expression
+    down to the scan, where it is evaluated a second time.
+    """
+    out = df.select(*keep, F.explode_outer(array).alias(alias))
+    return out.filter(F.col(alias).isNotNull())

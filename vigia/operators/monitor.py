@@ -20,7 +20,7 @@ from vigia.functions.numeric import div_round, scaled
 from vigia.functions.timefn import latency_us, parse_event_time, us_to_ms
 from vigia.lexicon import DEFAULT, Lexicon
 from vigia.operators import classify as C
-from vigia.operators.common import top_n, top_n_per_group
+from vigia.operators.common import explode_present, top_n, top_n_per_group
 from vigia.operators.sequence import attach_bucket_values, bucket_prefix, with_halo, with_position
 from vigia.session import ship_python_code
 
@@ -115,10 +115,12 @@ def burst_authors(df: DataFrame, size_s: int = 30, threshold: int = 5,
     so no join with the alert table is needed.
     """
     points = (F.col("is_hate_speech").cast("long") + F.col("is_terruco").cast("long"))
-    toxic = df.filter(F.col("is_hate_speech") | F.col("is_terruco")).select(
-        F.window(time_col, f"{size_s} seconds").alias("w"),
-        F.coalesce(F.col("author"), F.lit("")).alias("author"), points.alias("p"))
-    per_author = toxic.groupBy("w", "author").agg(F.sum("p").alias("toxic_points"))
+    # Flags are tested after the aggregation: a filter on them before it would be pushed down
+    # and evaluate the lexicon matching a second time.
+    scored = df.select(F.window(time_col, f"{size_s} seconds").alias("w"),
+                       F.coalesce(F.col("author"), F.lit("")).alias("author"), points.alias("p"))
+    per_author = scored.groupBy("w", "author").agg(F.sum("p").alias("toxic_points")).filter(
+        F.col("toxic_points") > 0)
     window_total = F.sum("toxic_points").over(Window.partitionBy("w"))
     with_total = per_author.withColumn("_total", window_total).filter(F.col("_total") >= threshold)
     return with_total.select(
@@ -145,7 +147,7 @@ def volume_by_provenance(df: DataFrame) -> DataFrame:
         F.struct(F.lit("source").alias("dimension"), src.alias("value")),
         F.when(origin_ok, F.struct(F.lit("origin").alias("dimension"), F.col("origin").alias("value"))),
     ))
-    exploded = df.select(F.explode(pairs).alias("d"))
+    exploded = explode_present(df, pairs, "d")
     return exploded.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.value").alias("value")).agg(
         F.count(F.lit(1)).alias("posts"))
 
@@ -167,11 +169,14 @@ def rates_per_second(df: DataFrame, time_col: str = "processed_at") -> DataFrame
 
 def live_feed(df: DataFrame, n: int = 100, time_col: str = "processed_at") -> DataFrame:
     """The ``n`` newest hate or terror-branding posts, rank 1 = newest."""
-    cands = df.filter(F.col("is_hate_speech") | F.col("is_terruco")).select(
+    # Candidates sort first, so the n first rows hold every candidate of the top n; the flag is
+    # tested after the limit, where it cannot be pushed down into the classification.
+    rows = df.select(
+        (F.col("is_hate_speech") | F.col("is_terruco")).alias("_cand"),
         F.col("text_preview").alias("text"), F.col("toxicity_score").alias("toxicity"),
         F.col("discrimination_types").alias("types"), "is_terruco", "source", "origin",
         F.col(time_col).alias("processed_at"))
-    ranked = top_n(cands, [F.col("processed_at").desc()], n)
+    ranked = top_n(rows, [F.col("_cand").desc(), F.col("processed_at").desc()], n).filter("_cand")
     return ranked.select("rank", "text", "toxicity", "types", "is_terruco", "source", "origin",
                          "processed_at")
 
@@ -182,7 +187,7 @@ def live_feed(df: DataFrame, n: int = 100, time_col: str = "processed_at") -> Da
 
 def topic_counts(df: DataFrame, lexicon: Lexicon = DEFAULT) -> DataFrame:
     """Posts per topic label, every label shown (zero when none); a post counts in each topic."""
-    counts = df.select(F.explode("topics").alias("topic")).groupBy("topic").agg(
+    counts = explode_present(df, F.col("topics"), "topic").groupBy("topic").agg(
         F.count(F.lit(1)).alias("posts"))
     labels = df.sparkSession.createDataFrame([(t,) for t in lexicon.topic_labels], "topic string")
     # The label list is a fixed vocabulary of a handful of rows.
@@ -192,10 +197,10 @@ def topic_counts(df: DataFrame, lexicon: Lexicon = DEFAULT) -> DataFrame:
 
 def recent_by_topic(df: DataFrame, n: int = 20, time_col: str = "processed_at") -> DataFrame:
     """The ``n`` newest posts per topic label (first 80 code points of the text)."""
-    rows = df.select(F.explode("topics").alias("topic"),
-                     F.substring(F.coalesce(F.col("text"), F.lit("")), 1, 80).alias("text"),
-                     F.coalesce(F.col("source"), F.lit("")).alias("source"),
-                     F.col(time_col).alias("timestamp"))
+    rows = explode_present(df, F.col("topics"), "topic",
+                           F.substring(F.coalesce(F.col("text"), F.lit("")), 1, 80).alias("text"),
+                           F.coalesce(F.col("source"), F.lit("")).alias("source"),
+                           F.col(time_col).alias("timestamp"))
     ranked = top_n_per_group(rows, ["topic"], [F.col("timestamp").desc()], n)
     return ranked.select("topic", "rank", "text", "source", "timestamp")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigia.operators import history as H
 from vigia.operators import reports as R
 from vigia.operators.classify import classify_topics
+from vigia.operators.common import explode_present
 from vigia.plans import inputs
 
 
@@ -109,8 +110,9 @@ def topic_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Hate share and mean toxicity of posts per campaign topic (a post counts in each topic)."""
     hist = classify_topics(inputs.history(spark, root, columns=()))
     n = F.count(F.lit(1))
-    return hist.select(F.explode("topics").alias("topic"), "is_hate_speech", "is_terruco",
-                       "toxicity_th").groupBy("topic").agg(
+    rows = explode_present(hist, F.col("topics"), "topic", "is_hate_speech", "is_terruco",
+                           "toxicity_th")
+    return rows.groupBy("topic").agg(
         n.alias("posts"),
         F.count_if(F.col("is_hate_speech")).alias("hate_posts"),
         F.count_if(F.col("is_terruco")).alias("terruco_posts"),

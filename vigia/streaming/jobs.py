@@ -21,7 +21,7 @@ from vigia.functions.timefn import latency_us, parse_event_time, us_to_ms
 from vigia.lexicon import DEFAULT, Lexicon
 from vigia.operators import classify as C
 from vigia.operators import monitor as M
-from vigia.operators.common import top_n, top_n_per_group
+from vigia.operators.common import explode_present, top_n, top_n_per_group
 from vigia.schemas import CLASSIFIED_FIELDS
 from vigia.sources import topics as TP
 from vigia.sources.files import decode_classified, write_jsonl
@@ -344,7 +344,7 @@ def topic_classifier(spark: SparkSession, records: DataFrame, sinks: Sinks, chec
         events = posts.select("post_id", "topics", F.col("broker_ts").alias("classified_at"))
         write_batch(events, sinks.table("topic_events"), batch_id)
         _publish(events, TP.METRICS_TOPIC, sinks, batch_id)
-        counts = posts.select(F.explode("topics").alias("topic")).groupBy("topic").agg(
+        counts = explode_present(posts, F.col("topics"), "topic").groupBy("topic").agg(
             F.count(F.lit(1)).alias("posts"))
         write_batch(counts, sinks.table("topic_counts"), batch_id)
         write_batch(M.recent_by_topic(posts, recent, time_col="broker_ts"),
