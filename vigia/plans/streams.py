@@ -60,7 +60,7 @@ def parse_raw_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def hate_detector_stream(spark: SparkSession, root: str) -> DataFrame:
     _, sinks, _ = _detector(spark, root)
-    return spark.read.parquet(sinks.table("classified")).drop("batch")
+    return J.read_table(spark, sinks, "classified").drop("batch")
 
 
 def write_classified_files(spark: SparkSession, root: str) -> DataFrame:
@@ -84,10 +84,6 @@ def burst_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     burst_sinks = J.Sinks(out=f"{run}/burst_out", store=f"{run}/burst_topics")
     classified = J.classified_stream(spark, sinks, f"{run}/burst_source")
     _run(J.burst_detector(spark, classified, burst_sinks, f"{run}/burst_checkpoint", trigger=ONCE))
-    if not J.exists(spark, burst_sinks.table("bursts")):
-        return spark.createDataFrame([], "type string, window_end bigint, hate_count bigint, "
-                                     "terruco_count bigint, total_toxic bigint, threshold bigint, "
-                                     "window_seconds bigint, detected_at timestamp")
     return J.bursts(spark, burst_sinks).select(
         "type", "window_end", "hate_count", "terruco_count", "total_toxic", "threshold",
         "window_seconds", "detected_at")
@@ -99,7 +95,7 @@ def latency_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     sinks = J.Sinks(out=f"{run}/out", store=f"{run}/topics")
     _run(J.latency_monitor(spark, _records(spark, root, run), sinks, f"{run}/checkpoint",
                            trigger=ONCE))
-    return spark.read.parquet(sinks.table("sla_alerts")).drop("batch")
+    return J.read_table(spark, sinks, "sla_alerts").drop("batch")
 
 
 def topic_classifier_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +104,7 @@ def topic_classifier_stream(spark: SparkSession, root: str) -> DataFrame:
     sinks = J.Sinks(out=f"{run}/out", store=f"{run}/topics")
     _run(J.topic_classifier(spark, _records(spark, root, run), sinks, f"{run}/checkpoint",
                             trigger=ONCE))
-    return spark.read.parquet(sinks.table("topic_events")).drop("batch")
+    return J.read_table(spark, sinks, "topic_events").drop("batch")
 
 
 def publish_posts(spark: SparkSession, root: str) -> DataFrame:

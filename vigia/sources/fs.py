@@ -28,3 +28,23 @@ def stream_path(spark: SparkSession, path: str) -> str:
         parent, _, name = path.rstrip("/").rpartition("/")
         return f"{parent}/{{{name}}}"
     return path
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file (metadata such as a table schema) from the driver."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -10,11 +10,13 @@ each partial result is already aggregated.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vigia.functions.timefn import latency_us, parse_event_time, us_to_ms
@@ -25,7 +27,7 @@ from vigia.operators.common import explode_present, top_n, top_n_per_group
 from vigia.schemas import CLASSIFIED_FIELDS
 from vigia.sources import topics as TP
 from vigia.sources.files import decode_classified, write_jsonl
-from vigia.sources.fs import exists
+from vigia.sources.fs import exists, read_small_text, write_small_text
 
 RECORD_COLUMNS = ("topic", "kafka_partition", "kafka_offset")
 
@@ -43,13 +45,31 @@ class Sinks:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this micro-batch's partition of the table at ``path``."""
-    (df.withColumn("batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    """Replace this micro-batch's partition of the table at ``path``.
+
+    The table's schema is kept in ``_schema.json`` beside the data, so a table whose batches were
+    all empty still reads back with its columns.
+    """
+    staged = df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
+    write_small_text(df.sparkSession, f"{path}/_schema.json", staged.schema.json())
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if exists(spark, path) else None
+    """All batches of a table written by :func:`write_batch` (None when it was never written)."""
+    text = read_small_text(spark, f"{path}/_schema.json")
+    if text is None:
+        return None
+    return spark.read.schema(T.StructType.fromJson(json.loads(text))).parquet(path)
+
+
+def read_table(spark: SparkSession, sinks: Sinks, name: str) -> DataFrame:
+    """A job output table, every batch; fails when the job never wrote it."""
+    df = read_batches(spark, sinks.table(name))
+    if df is None:
+        raise FileNotFoundError(f"table {name} was never written below {sinks.out}")
+    return df
 
 
 def start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -131,21 +151,21 @@ def hate_detector(spark: SparkSession, records: DataFrame, sinks: Sinks, checkpo
 
 
 def running_totals(spark: SparkSession, sinks: Sinks) -> DataFrame:
-    parts = spark.read.parquet(sinks.table("running_totals"))
+    parts = read_table(spark, sinks, "running_totals")
     return parts.agg(*[F.sum(c).cast("long").alias(c)
                        for c in ("processed", "hate", "terruco", "discrimination")])
 
 
 def summed(spark: SparkSession, sinks: Sinks, name: str, keys: list[str]) -> DataFrame:
     """Combine the per-batch partial counts of table ``name`` by ``keys``."""
-    parts = spark.read.parquet(sinks.table(name)).drop("batch")
+    parts = read_table(spark, sinks, name).drop("batch")
     values = [c for c in parts.columns if c not in keys]
     return parts.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values])
 
 
 def live_feed(spark: SparkSession, sinks: Sinks, n: int = 100) -> DataFrame:
     """The newest ``n`` feed candidates over all batches (each batch kept at most ``n``)."""
-    parts = spark.read.parquet(sinks.table("live_feed")).drop("batch", "rank")
+    parts = read_table(spark, sinks, "live_feed").drop("batch", "rank")
     return top_n(parts, [F.col("processed_at").desc()], n)
 
 
@@ -203,7 +223,7 @@ def trend_counter(spark: SparkSession, classified: DataFrame, sinks: Sinks, chec
         _publish(rows, TP.METRICS_TOPIC, sinks, batch_id)
         first = rows.agg(F.min("window_end")).first()[0]
         if first is not None:
-            table = latest_versions(spark.read.parquet(sinks.table("trends")), ["window_start"])
+            table = latest_versions(read_table(spark, sinks, "trends"), ["window_start"])
             before = table.filter(F.col("window_end") < F.lit(first)).orderBy(
                 F.col("window_end").desc()).limit(history - 1)
             recent = table.filter(F.col("window_end") >= F.lit(first)).unionByName(before)
@@ -216,7 +236,7 @@ def trend_counter(spark: SparkSession, classified: DataFrame, sinks: Sinks, chec
 
 
 def trends(spark: SparkSession, sinks: Sinks) -> DataFrame:
-    return latest_versions(spark.read.parquet(sinks.table("trends")), ["window_start"])
+    return latest_versions(read_table(spark, sinks, "trends"), ["window_start"])
 
 
 def burst_detector(spark: SparkSession, classified: DataFrame, sinks: Sinks, checkpoint: str,
@@ -249,7 +269,7 @@ def burst_detector(spark: SparkSession, classified: DataFrame, sinks: Sinks, che
 
 
 def bursts(spark: SparkSession, sinks: Sinks) -> DataFrame:
-    return latest_versions(spark.read.parquet(sinks.table("bursts")), ["window_end"])
+    return latest_versions(read_table(spark, sinks, "bursts"), ["window_end"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -324,7 +344,7 @@ def latency_monitor(spark: SparkSession, records: DataFrame, sinks: Sinks, check
 
 def recent_alerts_list(spark: SparkSession, sinks: Sinks, name: str, time_col: str, keep: int = 50) -> DataFrame:
     """The newest ``keep`` alerts of one alert table."""
-    parts = spark.read.parquet(sinks.table(name)).drop("batch")
+    parts = read_table(spark, sinks, name).drop("batch")
     return top_n(parts, [F.col(time_col).desc()], keep)
 
 
@@ -356,7 +376,7 @@ def topic_classifier(spark: SparkSession, records: DataFrame, sinks: Sinks, chec
 
 
 def recent_by_topic(spark: SparkSession, sinks: Sinks, n: int = 20) -> DataFrame:
-    parts = spark.read.parquet(sinks.table("recent_by_topic")).drop("batch", "rank")
+    parts = read_table(spark, sinks, "recent_by_topic").drop("batch", "rank")
     ranked = top_n_per_group(parts, ["topic"], [F.col("timestamp").desc()], n)
     return ranked.select("topic", "rank", "text", "source", "timestamp")
 
