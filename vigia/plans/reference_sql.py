@@ -257,3 +257,149 @@ BY_JOB: dict[str, str] = {
     "reddit_bulk_corpus_lax": LAX_REDDIT_COMMENTS,
     "lexicon_gold_agreement": LEXICON_GOLD_AGREEMENT,
 }
+
+_FLAGGED = f"""WITH {classified('raw_posts')},
+fl AS (SELECT *, timezone('UTC', broker_ts) AS t, len(discrimination_types) > 0 AS is_discrimination,
+              p_th > 300 AS is_political FROM cls)"""
+
+SLIDING_TRENDS = f"""{_FLAGGED},
+w AS (SELECT *, unnest(generate_series(0, 5)) AS k FROM fl),
+s AS (SELECT to_timestamp((floor(epoch(t))::BIGINT // 10) * 10 - 10 * k) AS ws, * FROM w)
+SELECT timezone('UTC', ws) AS window_start, timezone('UTC', ws) + INTERVAL 60 SECOND AS window_end,
+       60::BIGINT AS window_seconds,
+       count(*) FILTER (WHERE is_hate_speech)::BIGINT AS hate_count,
+       count(*) FILTER (WHERE is_terruco)::BIGINT AS terruco_count,
+       count(*) FILTER (WHERE is_discrimination)::BIGINT AS discrimination_count,
+       count(*) FILTER (WHERE is_political)::BIGINT AS political_count,
+       (count(*) FILTER (WHERE is_hate_speech) + count(*) FILTER (WHERE is_terruco)
+        + count(*) FILTER (WHERE is_discrimination) + count(*) FILTER (WHERE is_political))::BIGINT AS total
+FROM s GROUP BY ws"""
+
+BURST_ALERTS = f"""{_FLAGGED},
+b AS (SELECT (floor(epoch(t))::BIGINT // 30 + 1) * 30 AS end_s,
+             count(*) FILTER (WHERE is_hate_speech)::BIGINT AS hate_count,
+             count(*) FILTER (WHERE is_terruco)::BIGINT AS terruco_count FROM fl GROUP BY 1)
+SELECT 'BURST_DETECTED' AS type, end_s * 1000 AS window_end, hate_count, terruco_count,
+       hate_count + terruco_count AS total_toxic, 5::BIGINT AS threshold, 30::BIGINT AS window_seconds,
+       timezone('UTC', to_timestamp(end_s)) AS detected_at
+FROM b WHERE hate_count + terruco_count >= 5"""
+
+RATES_PER_SECOND = f"""{_FLAGGED}
+SELECT date_trunc('second', t) AS second_start, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE is_hate_speech)::BIGINT AS hate,
+       count(*) FILTER (WHERE is_terruco)::BIGINT AS terruco,
+       count(*) FILTER (WHERE is_discrimination)::BIGINT AS discrim,
+       count(*) FILTER (WHERE is_political)::BIGINT AS political FROM fl GROUP BY 1"""
+
+THROUGHPUT_PER_MINUTE = """
+SELECT date_trunc('minute', timezone('UTC', broker_ts)) AS minute_start, count(*)::BIGINT AS posts
+FROM raw_posts GROUP BY 1"""
+
+_EVENT_TIME = ("CASE WHEN regexp_full_match(timestamp, "
+               r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') "
+               "THEN CAST(timestamp AS TIMESTAMPTZ) END")
+
+SLA_ALERTS = f"""WITH l AS (SELECT post_id, broker_ts,
+       CASE WHEN {_EVENT_TIME} IS NULL THEN 0
+            ELSE epoch_us(broker_ts) - epoch_us({_EVENT_TIME}) END AS lat_us FROM raw_posts)
+SELECT 'SLA_VIOLATION' AS type, ({_div_round('lat_us', '10')}) / 100.0 AS latency_ms, 2000::BIGINT AS sla_ms,
+       coalesce(post_id, '') AS post_id, timezone('UTC', broker_ts) AS timestamp
+FROM l WHERE lat_us > 2000000"""
+
+EVENT_TIME_WATERMARK = f"""
+SELECT post_id, timestamp, timezone('UTC', {_EVENT_TIME}) AS event_time FROM raw_posts"""
+
+TOPIC_COUNTS = f"""WITH t AS (SELECT unnest({_TOPICS}) AS topic FROM raw_posts),
+labels AS (SELECT unnest({'[' + ', '.join(_q(n) for n in LX.DEFAULT.topic_labels) + ']'}) AS topic)
+SELECT labels.topic, count(t.topic)::BIGINT AS posts FROM labels LEFT JOIN t ON labels.topic = t.topic
+GROUP BY labels.topic"""
+
+TOPIC_TOXICITY = f"""{_HISTORY},
+t AS (SELECT unnest({_TOPICS}) AS topic, is_hate_speech, is_terruco, tox_th FROM cls)
+SELECT topic, count(*)::BIGINT AS posts, count(*) FILTER (WHERE is_hate_speech)::BIGINT AS hate_posts,
+       count(*) FILTER (WHERE is_terruco)::BIGINT AS terruco_posts,
+       sum(tox_th)::DOUBLE / (count(*) * 1000.0) AS avg_toxicity FROM t GROUP BY topic"""
+
+GOLD_LABEL_BREAKDOWN = f"""WITH dedup AS (
+  SELECT post_id, text, broker_ts, metadata.gold_label AS gold_label FROM raw_posts WHERE post_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY broker_ts, kafka_partition, kafka_offset) = 1),
+{classified('dedup')}
+SELECT gold_label, count(*)::BIGINT AS posts, count(*) FILTER (WHERE is_hate_speech)::BIGINT AS hate_posts,
+       count(*) FILTER (WHERE is_hate_speech)::DOUBLE / count(*) AS hate_share,
+       sum(tox_th)::DOUBLE / (count(*) * 1000.0) AS avg_toxicity
+FROM cls WHERE gold_label IS NOT NULL AND gold_label <> '' GROUP BY gold_label"""
+
+COOCCURRENCE_NODES = f"""WITH e AS ({COOCCURRENCE_EDGES}),
+ends AS (SELECT word1 AS id, count FROM e UNION ALL SELECT word2, count FROM e)
+SELECT id, id AS label, sum(count)::BIGINT AS degree FROM ends GROUP BY id"""
+
+HIGH_RISK_USERS = f"""WITH s AS ({USER_RISK_SCORES}),
+r AS (SELECT rank() OVER (ORDER BY risk_score DESC)::BIGINT AS risk_rank, * FROM s)
+SELECT * FROM r WHERE risk_score > 0.4 ORDER BY risk_score DESC, author LIMIT 100"""
+
+DISTINCT_AUTHORS = """
+SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS date, coalesce(source, 'unknown') AS source,
+       count(*)::BIGINT AS posts, count(DISTINCT author)::BIGINT AS authors_estimate
+FROM raw_posts WHERE author IS NOT NULL AND author <> '' GROUP BY 1, 2"""
+
+DEDUP_STREAM = """
+SELECT post_id, text, source, author, timestamp, topic, kafka_partition, kafka_offset, broker_ts FROM raw_posts
+WHERE post_id IS NOT NULL AND post_id <> ''
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY broker_ts, kafka_partition, kafka_offset) = 1
+UNION ALL
+SELECT post_id, text, source, author, timestamp, topic, kafka_partition, kafka_offset, broker_ts FROM raw_posts
+WHERE post_id IS NULL OR post_id = ''"""
+
+_MANIFEST = """
+m AS (SELECT *, (row_number() OVER () - 1)::BIGINT AS entry_order FROM dataset_manifest),
+rows AS (SELECT m.entry_order, s.dataset, s.split, s.row_index,
+                CASE WHEN m.text_column = 'text' THEN s.text ELSE s.content END AS text,
+                m.source_tag AS source, CASE WHEN m.label_column = 'label' THEN s.label END AS label
+         FROM seed_texts s JOIN m ON s.dataset = m.dataset AND s.split = m.split
+         WHERE m.text_column IN ('text', 'content'))"""
+
+READ_MANIFEST_DATASETS = f"WITH {_MANIFEST} SELECT * FROM rows"
+
+_PREPARED = f"""{_MANIFEST},
+c AS (SELECT entry_order, dataset, split, row_index,
+             trim(regexp_replace(coalesce(text, ''), {_q(f'[{WS}]+')}, ' ', 'g')) AS text, source, label FROM rows),
+p AS (SELECT entry_order, dataset, split, row_index,
+             CASE WHEN length(text) > 600 THEN regexp_replace(substring(text, 1, 597), ' [^ ]*$', '') || '…'
+                  ELSE text END AS text, source, label FROM c WHERE length(text) >= 12)"""
+
+PREPARE_TEXT = f"WITH {_PREPARED} SELECT * FROM p"
+
+_SPANISH = f"""{_PREPARED},
+f AS (SELECT *, len(list_filter({'[' + ', '.join(_q(m) for m in dict.fromkeys(LX.SPANISH_MARKERS)) + ']'},
+                                lambda m: contains(' ' || lower(text) || ' ', m)))::BIGINT AS es_markers,
+                len(list_filter({'[' + ', '.join(_q(m) for m in dict.fromkeys(LX.ENGLISH_MARKERS)) + ']'},
+                                lambda m: contains(' ' || lower(text) || ' ', m)))::BIGINT AS en_markers
+      FROM p)"""
+
+FILTER_SPANISH = f"WITH {_SPANISH} SELECT * FROM f WHERE es_markers >= 2 AND es_markers >= en_markers"
+
+DEDUP_TEXTS = f"""WITH {_SPANISH}
+SELECT entry_order, dataset, split, row_index, text, source, label, md5(lower(text)) AS text_hash
+FROM f WHERE es_markers >= 2 AND es_markers >= en_markers
+QUALIFY row_number() OVER (PARTITION BY md5(lower(text)) ORDER BY entry_order, row_index) = 1"""
+
+
+BY_JOB.update({
+    "sliding_trends": SLIDING_TRENDS,
+    "burst_alerts": BURST_ALERTS,
+    "rates_per_second": RATES_PER_SECOND,
+    "throughput_per_minute": THROUGHPUT_PER_MINUTE,
+    "sla_alerts": SLA_ALERTS,
+    "event_time_watermark": EVENT_TIME_WATERMARK,
+    "topic_counts": TOPIC_COUNTS,
+    "topic_toxicity": TOPIC_TOXICITY,
+    "gold_label_breakdown": GOLD_LABEL_BREAKDOWN,
+    "cooccurrence_nodes": COOCCURRENCE_NODES,
+    "high_risk_users": HIGH_RISK_USERS,
+    "distinct_authors_approx": DISTINCT_AUTHORS,
+    "dedup_stream": DEDUP_STREAM,
+    "read_manifest_datasets": READ_MANIFEST_DATASETS,
+    "prepare_text": PREPARE_TEXT,
+    "filter_spanish": FILTER_SPANISH,
+    "dedup_texts": DEDUP_TEXTS,
+})
