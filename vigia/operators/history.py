@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from vigia.functions.numeric import div_round, scaled
 from vigia.lexicon import DEFAULT, Lexicon
 from vigia.operators import classify as C
-from vigia.operators.common import nest_sorted, one_row
 
 POST_COLUMNS = ("post_id", "text", "source", "origin", "author", "timestamp", "topic",
                 "kafka_partition", "kafka_offset", "broker_ts")
@@ -91,12 +90,17 @@ def hourly_distribution(history: DataFrame) -> DataFrame:
     ).orderBy("hour")
 
 
-def history_rollup(history: DataFrame) -> DataFrame:
-    """Counts per (source, UTC date, hour): every historical breakdown derives from this small table."""
-    return history.groupBy(
-        _src().alias("source"), F.to_date("processed_at").alias("date"),
-        F.hour("processed_at").alias("hour"),
-    ).agg(
+def history_breakdowns(history: DataFrame) -> DataFrame:
+    """Totals per platform, per UTC date, per hour of day and overall, in one aggregation.
+
+    Grouping sets expand each row once per breakdown before a single map-side combined
+    aggregation, so the history is read and classified once for all four.
+    """
+    keyed = history.select(_src().alias("source"), F.to_date("processed_at").alias("date"),
+                           F.hour("processed_at").alias("hour"), "is_hate_speech", "is_terruco",
+                           "toxicity_th")
+    return keyed.groupingSets([["source"], ["date"], ["hour"], []], "source", "date", "hour").agg(
+        F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_hate_speech")).alias("hate"),
         F.count_if(F.col("is_terruco")).alias("terruco"),
@@ -104,44 +108,51 @@ def history_rollup(history: DataFrame) -> DataFrame:
     )
 
 
-def _mean_from(tox: str, n: str) -> Column:
-    return F.sum(tox).cast("double") / (F.sum(n).cast("double") * 1000.0)
-
-
 def historical_report(history: DataFrame, data_source: str = "real") -> DataFrame:
     """The historical hate report as one row: totals plus per-platform, daily and hourly arrays.
 
-    The history is aggregated once into a (source, date, hour) rollup whose size is bounded by
-    platforms x days x 24; the nested arrays are built from that rollup only.
+    One grouping-sets aggregation yields every breakdown (a few hundred rows at most: platforms,
+    days and 24 hours); one global aggregation nests them into the document.
     """
-    roll = history_rollup(history)
-    totals = roll.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
-        F.coalesce(F.sum("hate"), F.lit(0)).cast("long").alias("hate_speech_total"),
-        F.coalesce(F.sum("terruco"), F.lit(0)).cast("long").alias("terruco_total"),
-        F.coalesce(_mean_from("tox_th", "n"), F.lit(0.0)).alias("avg_toxicity_global"),
+    parts = history_breakdowns(history)
+    # grouping_id bits: source, date, hour (1 = rolled up).
+    by_source, by_date, by_hour, overall = 3, 5, 6, 7
+    mean = F.col("tox_th").cast("double") / (F.col("n").cast("double") * 1000.0)
+
+    def nested(gid: int, key: str, fields: list) -> Column:
+        item = F.struct(F.col(key).alias("_k"), F.struct(*fields).alias("v"))
+        picked = F.collect_list(F.when(F.col("gid") == gid, item))
+        return F.transform(F.sort_array(picked), lambda x: x["v"])
+
+    total = F.col("gid") == overall
+    doc = parts.agg(
+        F.coalesce(F.max(F.when(total, F.col("n"))), F.lit(0)).cast("long").alias("total_records"),
+        F.coalesce(F.max(F.when(total, F.col("hate"))), F.lit(0)).cast("long").alias("hate_speech_total"),
+        F.coalesce(F.max(F.when(total, F.col("terruco"))), F.lit(0)).cast("long").alias("terruco_total"),
+        F.coalesce(F.max(F.when(total, mean)), F.lit(0.0)).alias("avg_toxicity_global"),
+        nested(by_source, "source", [F.col("source"), F.col("n").alias("total"),
+                                     F.col("hate").alias("hate_count"), mean.alias("avg_toxicity")])
+        .alias("by_source"),
+        nested(by_date, "date", [F.col("date"), F.col("n").alias("total"),
+                                 F.col("hate").alias("hate_count"), mean.alias("avg_toxicity")])
+        .alias("daily_trend"),
+        nested(by_hour, "hour", [F.col("hour"), F.col("n").alias("total"),
+                                 F.col("hate").alias("hate_count")]).alias("hourly_distribution"),
     )
-    by_source = roll.groupBy("source").agg(
-        F.sum("n").cast("long").alias("total"), F.sum("hate").cast("long").alias("hate_count"),
-        _mean_from("tox_th", "n").alias("avg_toxicity"))
-    daily = roll.groupBy("date").agg(
-        F.sum("n").cast("long").alias("total"), F.sum("hate").cast("long").alias("hate_count"),
-        _mean_from("tox_th", "n").alias("avg_toxicity"))
-    hourly = roll.groupBy("hour").agg(
-        F.sum("n").cast("long").alias("total"), F.sum("hate").cast("long").alias("hate_count"))
-    doc = one_row({
-        "totals": totals,
-        "by_source": by_source.agg(nest_sorted(by_source, ["source", "total", "hate_count",
-                                                           "avg_toxicity"], [("source", False)])
-                                   .alias("by_source")),
-        "daily": daily.agg(nest_sorted(daily, ["date", "total", "hate_count", "avg_toxicity"],
-                                       [("date", False)]).alias("daily_trend")),
-        "hourly": hourly.agg(nest_sorted(hourly, ["hour", "total", "hate_count"],
-                                         [("hour", False)]).alias("hourly_distribution")),
-    })
     return doc.select(F.lit(data_source).alias("data_source"), "*")
 
 
+def materialize(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Write the given columns once to the shared checkpoint folder and read them back.
+
+    Used where one report reads the same classified rows several times: the deduplication and
+    classification run once, and the reread survives the loss of executors.
+    """
+    from vigia.session import reliable_checkpoint
+
+    return reliable_checkpoint(df.select(*columns))
+
+
 def mean_toxicity_rounded(total: Column, decimals: int = 3) -> Column:
     """Mean toxicity rounded half away from zero, exactly, from the sum of thousandths."""
     scale = 10 ** decimals
