@@ -36,6 +36,11 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
+def present(items: list[Column]) -> Column:
+    """The non-null items, in order."""
+    return F.array_compact(F.array(*items))
+
+
 # ---------------------------------------------------------------------------------------------
 # Cleaning and folding
 # ---------------------------------------------------------------------------------------------
@@ -120,12 +125,52 @@ def match_terms(folded: Column, terms: Sequence[str]) -> Column:
     """
     if not terms:
         return empty_strings()
-    per_term = F.array_compact(
-        F.array(*[F.when(folded.rlike(term_pattern(t)), F.lit(t)) for t in terms])
-    )
+    per_term = present([F.when(folded.rlike(term_pattern(t)), F.lit(t)) for t in terms])
     return F.when(folded.rlike(any_term_pattern(terms)), per_term).otherwise(empty_strings())
 
 
+def _is_word(term: str) -> bool:
+    return all(ch.isalnum() or ch == "_" for ch in term)
+
+
+def _variants(term: str, plural: bool) -> list[str]:
+    base = normalize_term(term)
+    return [base, base + "s", base + "es"] if plural else [base]
+
+
+def _word_test(words: Column, folded: Column, terms: Sequence[str], plural: bool) -> Column:
+    """True when any of ``terms`` occurs: one-word terms by membership of their spellings in
+    ``words``, phrases by a bounded regular expression on ``folded``."""
+    single = [t for t in terms if _is_word(normalize_term(t))]
+    phrases = [t for t in terms if t not in single]
+    test = F.lit(False)
+    if single:
+        spellings = list(dict.fromkeys(v for t in single for v in _variants(t, plural)))
+        test = F.arrays_overlap(words, F.array(*[F.lit(v) for v in spellings]))
+    if phrases:
+        test = test | has_any_term(folded, phrases, plural)
+    return test
+
+
+def match_terms_by_words(words: Column, folded: Column, terms: Sequence[str]) -> Column:
+    """The same result as :func:`match_terms`, for text whose word runs are ``words``.
+
+    Cleaned text is words and single spaces, so a term (plus optional ``s``/``es``) occurs as a
+    whole word exactly when one of its spellings is one of the words; only phrases need a regex.
+    """
+    if not terms:
+        return empty_strings()
+    per_term = present([F.when(_word_test(words, folded, [t], True), F.lit(t)) for t in terms])
+    return F.when(_word_test(words, folded, terms, True), per_term).otherwise(empty_strings())
+
+
+def labels_by_word_terms(words: Column, folded: Column,
+                         groups: Sequence[tuple[str, Sequence[str]]]) -> Column:
+    """Labels of the groups with any term present (plural allowed), in group order."""
+    return present([F.when(_word_test(words, folded, terms, True), F.lit(label))
+                    for label, terms in groups])
+
+
 def has_any_term(folded: Column, terms: Sequence[str], plural: bool = True) -> Column:
     if not terms:
         return F.lit(False)
@@ -144,9 +189,28 @@ def find_patterns(cleaned: Column, patterns: Sequence[str]) -> Column:
 def labels_present(folded: Column, groups: Sequence[tuple[str, Sequence[str]]],
                    plural: bool = True) -> Column:
     """Labels of the groups with any term present, in group order."""
-    return F.array_compact(
-        F.array(*[F.when(has_any_term(folded, terms, plural), F.lit(label)) for label, terms in groups])
-    )
+    return present([F.when(has_any_term(folded, terms, plural), F.lit(label))
+                    for label, terms in groups])
+
+
+def labels_by_words(words: Column, text: Column, groups: Sequence[tuple[str, Sequence[str]]]) -> Column:
+    """Labels of the groups with any keyword present as a whole word, in group order (no plurals).
+
+    ``words`` are the maximal runs of word characters of ``text``: a one-word keyword occurs with
+    no word character around it exactly when it is one of them, which is a hash-set test; keywords
+    that contain other characters (phrases) fall back to a bounded regular expression.
+    """
+    checks = []
+    for label, terms in groups:
+        single = [t for t in terms if all(ch.isalnum() or ch == "_" for ch in t)]
+        phrases = [t for t in terms if t not in single]
+        test = F.lit(False)
+        if single:
+            test = F.arrays_overlap(words, F.array(*[F.lit(t) for t in single]))
+        if phrases:
+            test = test | has_any_term(text, phrases, plural=False)
+        checks.append(F.when(test, F.lit(label)))
+    return present(checks)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -158,17 +222,34 @@ def tokens(cleaned: Column) -> Column:
     return F.when(cleaned == "", empty_strings()).otherwise(F.split(cleaned, " "))
 
 
-def sentiment_sum(toks: Column, positive: Sequence[str], negative: Sequence[str],
+def sentiment_sum(cleaned: Column, positive: Sequence[str], negative: Sequence[str],
                   negations: Sequence[str]) -> Column:
-    """Sum of +1/-1 per lexicon token, the sign flipped after a negation token."""
-    pos, neg, nots = list(positive), list(negative), list(negations)
+    """Sum of +1 per positive and -1 per negative token, the sign flipped right after a negation.
+
+    Counted with four non-consuming regex scans over the space-padded cleaned text (tokens are
+    exact, so boundaries are spaces): ``P - 2*P_negated - N + 2*N_negated``.
+    """
+    padded = F.concat(F.lit(" "), cleaned, F.lit(" "))
+
+    def words(ws: Sequence[str]) -> str:
+        return "(?:" + "|".join(quote_regex(w) for w in ws) + ")"
+
+    def count(ws: Sequence[str], negated: bool) -> Column:
+        if not ws:
+            return F.lit(0)
+        before = f"(?<= {words(negations)} )" if negated and negations else "(?<= )"
+        if negated and not negations:
+            return F.lit(0)
+        return F.regexp_count(padded, F.lit(before + words(ws) + "(?= )"))
+
+    return (count(positive, False) - count(positive, True) * 2
+            - count(negative, False) + count(negative, True) * 2)
 
-    def signed(t: Column, i: Column) -> Column:
-        value = F.when(t.isin(pos), 1).when(t.isin(neg), -1).otherwise(0)
-        flip = F.when((i > 0) & F.get(toks, i - 1).isin(nots), -1).otherwise(1)
-        return value * flip
 
-    return F.aggregate(F.transform(toks, signed), F.lit(0), lambda acc, x: acc + x)
+def token_count(cleaned: Column) -> Column:
+    """Number of space-separated tokens of cleaned text (0 for '')."""
+    return F.when(cleaned == "", F.lit(0)).otherwise(
+        F.length(cleaned) - F.length(F.regexp_replace(cleaned, " ", "")) + 1)
 
 
 def sentiment_thousandths(total: Column, n_tokens: Column) -> Column:

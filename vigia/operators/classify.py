@@ -38,25 +38,27 @@ def with_text_forms(df: DataFrame, text_col: str = "text") -> DataFrame:
 def match_terms(df: DataFrame, terms, text_col: str = "text", out: str = "matched") -> DataFrame:
     """Add the vocabulary terms present as whole words or phrases (accents ignored, plural allowed)."""
     forms = with_text_forms(df, text_col)
-    return forms.withColumn(out, T.match_terms(F.col("folded"), list(terms))).drop("cleaned", "folded")
+    words = F.split(F.col("folded"), " ")
+    return forms.withColumn(out, T.match_terms_by_words(words, F.col("folded"), list(terms))).drop(
+        "cleaned", "folded")
 
 
 def with_lexicon_hits(df: DataFrame, lexicon: Lexicon = DEFAULT, text_col: str = "text") -> DataFrame:
     """Flat lexicon results: hate words, terror-branding matches, side hits, types, sentiment sums."""
-    forms = with_text_forms(df, text_col)
-    folded, cleaned = F.col("folded"), F.col("cleaned")
-    toks = T.tokens(cleaned)
+    forms = with_text_forms(df, text_col).withColumn("_words", F.split(F.col("folded"), " "))
+    folded, cleaned, words = F.col("folded"), F.col("cleaned"), F.col("_words")
     return forms.select(
         "*",
-        T.match_terms(folded, lexicon.hate_terms).alias("hate_words"),
+        T.match_terms_by_words(words, folded, lexicon.hate_terms).alias("hate_words"),
         T.find_patterns(cleaned, lexicon.terruco_patterns).alias("terruco_matches"),
-        F.size(T.match_terms(folded, lexicon.left_terms)).cast("long").alias("left_hits"),
-        F.size(T.match_terms(folded, lexicon.right_terms)).cast("long").alias("right_hits"),
-        T.labels_present(folded, lexicon.discrimination).alias("discrimination_types"),
-        T.sentiment_sum(toks, lexicon.positive_words, lexicon.negative_words,
+        F.size(T.match_terms_by_words(words, folded, lexicon.left_terms)).cast("long").alias("left_hits"),
+        F.size(T.match_terms_by_words(words, folded, lexicon.right_terms)).cast("long").alias(
+            "right_hits"),
+        T.labels_by_word_terms(words, folded, lexicon.discrimination).alias("discrimination_types"),
+        T.sentiment_sum(cleaned, lexicon.positive_words, lexicon.negative_words,
                         lexicon.negations).alias("sentiment_sum"),
-        F.size(toks).alias("token_count"),
-    )
+        T.token_count(cleaned).alias("token_count"),
+    ).drop("_words")
 
 
 def with_scores(df: DataFrame, lexicon: Lexicon = DEFAULT, text_col: str = "text") -> DataFrame:
@@ -141,9 +143,10 @@ def classify_topics(df: DataFrame, lexicon: Lexicon = DEFAULT, text_col: str = "
     URLs and mentions are not removed and no plural ending is allowed.
     """
     folded = T.fold_accents(F.lower(F.coalesce(F.col(text_col), F.lit(""))))
-    staged = df.withColumn("_topic_text", folded)
+    staged = df.withColumn("_topic_text", folded).withColumn(
+        "_topic_words", F.split(F.col("_topic_text"), f"[^{T.WORD}]+"))
     found = staged.withColumn(
-        "_topics_found", T.labels_present(F.col("_topic_text"), lexicon.topics, plural=False))
+        "_topics_found", T.labels_by_words(F.col("_topic_words"), F.col("_topic_text"), lexicon.topics))
     labels = F.when(F.size("_topics_found") == 0, F.array(F.lit("otros"))).otherwise(
         F.col("_topics_found"))
-    return found.withColumn(out, labels).drop("_topic_text", "_topics_found")
+    return found.withColumn(out, labels).drop("_topic_text", "_topic_words", "_topics_found")
