@@ -140,3 +140,29 @@ def test_mastodon_and_reddit_emit_each_id_once(spark, odd):
     ids = [r["post_id"] for r in rposts]
     assert len(ids) == len(set(ids))
     assert all(len(r["text"].strip()) >= 10 for r in rposts)
+
+
+def test_labelled_tsv_file_round_trip(spark, odd, scratch_dir):
+    # A TSV line holds no tab, newline or carriage return inside a field.
+    tweets = read_table(spark, odd, "labelled_tweets").filter(
+        "text IS NULL OR NOT (text RLIKE '[\\t\\n\\r]')")
+    path = f"{scratch_dir}/tweets.tsv"
+    (tweets.select("tweet_id", "text", "hs", "tr", "ag").coalesce(1).write.option("sep", "\t")
+     .option("header", "true").option("quote", "\u0000").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    from vigia.sources.files import read_labelled_tsv
+
+    back = I.labelled_tweets_to_corpus(read_labelled_tsv(spark, path))
+    direct = I.labelled_tweets_to_corpus(tweets)
+    got = sorted(((r["id"], r["is_hate_speech"], r["is_aggressive"]) for r in back.collect()), key=str)
+    exp = sorted(((r["id"], r["is_hate_speech"], r["is_aggressive"]) for r in direct.collect()), key=str)
+    assert got == exp
+
+
+def test_corpus_job_writes_jsonl(spark, odd, scratch_dir):
+    from vigia.plans import corpus as plans
+
+    summary = {r["origin"]: r["kept"] for r in plans.corpus_job(spark, odd, f"{scratch_dir}/corpus").collect()}
+    built = plans.corpus_build(spark, odd).count()
+    assert summary[None] == built
+    assert sum(v for k, v in summary.items() if k is not None) == built

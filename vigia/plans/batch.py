@@ -70,7 +70,7 @@ def term_graph_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def party_mentions(spark: SparkSession, root: str) -> DataFrame:
-    return R.party_mentions(inputs.history(spark, root, columns=())).drop("toxicity_th")
+    return R.party_mentions(inputs.history(spark, root, columns=())).drop("toxicity_th", "processed_at")
 
 
 def party_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -81,6 +81,11 @@ def party_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
     return R.party_sentiment_report(R.party_sentiment(R.party_mentions(inputs.history(spark, root, columns=()))))
 
 
+def party_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mentions, negativity and mean toxicity per party over the deduplicated history."""
+    return R.party_trend(R.party_mentions(inputs.history(spark, root, columns=())))
+
+
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return R.user_profiles(inputs.history(spark, root, columns=("author", "source"))).drop("_tox_th")
 

@@ -95,3 +95,13 @@ def lexicon_gold_agreement(spark: SparkSession, root: str) -> DataFrame:
     labelled = scored.select(F.col("is_hate_speech").alias("predicted"),
                              (F.col("hs") == "1").alias("gold"))
     return I.lexicon_agreement(labelled)
+
+
+def corpus_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Build the corpus, write it as JSON lines to ``out`` (replacing it) and return the kept
+    records per origin and in total."""
+    from vigia.sources.files import write_jsonl
+
+    built = corpus_build(spark, root)
+    write_jsonl(built, out, mode="overwrite")
+    return K.corpus_summary(spark.read.schema(built.schema).json(out))

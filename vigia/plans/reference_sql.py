@@ -403,3 +403,13 @@ BY_JOB.update({
     "filter_spanish": FILTER_SPANISH,
     "dedup_texts": DEDUP_TEXTS,
 })
+
+PARTY_TREND = f"""WITH m AS ({PARTY_MENTIONS.replace("toxicity_score::DOUBLE AS toxicity_score", "tox_th, broker_ts")})
+SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS date, party, count(*)::BIGINT AS mentions,
+       count(*) FILTER (WHERE sentiment_label = 'negativo')::BIGINT AS negative,
+       ({_div_round("count(*) FILTER (WHERE sentiment_label = 'negativo') * 10000", 'count(*)')}) / 100.0
+         AS negativity_rate,
+       ({_div_round('sum(tox_th) * 1000', 'count(*) * 1000')}) / 1000.0 AS avg_toxicity
+FROM m GROUP BY 1, 2"""
+
+BY_JOB["party_trend"] = PARTY_TREND

@@ -114,6 +114,15 @@ def read_corpus_jsonl(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([], CORPUS)
 
 
+def read_labelled_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Annotated tweets from a tab-separated file with columns ``id, text, HS, TR, AG`` (a header
+    line is expected), as the landed annotated-tweet table (all fields as text)."""
+    schema = "tweet_id string, text string, hs string, tr string, ag string"
+    return (spark.read.schema(schema).option("sep", "\t").option("header", "true")
+            .option("quote", "\u0000").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
 def write_report(doc: DataFrame, folder: str, name: str) -> str:
     """Replace the report document ``name`` (a one-row frame) under ``folder``; returns its path."""
     path = f"{folder.rstrip('/')}/{name}"
