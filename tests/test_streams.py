@@ -127,3 +127,60 @@ def test_stream_classification_columns(spark, odd):
     records = read_table(spark, odd, "wire_messages")
     out = J.classify_records(TP.parse_posts(records))
     assert out.columns == ["topic", "kafka_partition", "kafka_offset", *CLASSIFIED_FIELDS]
+
+
+def test_trend_and_burst_streams_equal_batch(spark, odd, scratch_dir):
+    store = f"{scratch_dir}/store"
+    records = _store_from(spark, odd, store, parts=2)
+    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/topics")
+    stream = TP.read_topics(spark, TP.RAW_TOPICS, True, store=store, checkpoint=f"{scratch_dir}/src")
+    J.hate_detector(spark, stream, sinks, f"{scratch_dir}/cp", trigger=ONCE).awaitTermination()
+    trend_sinks = J.Sinks(out=f"{scratch_dir}/trend_out")
+    classified = J.classified_stream(spark, sinks, f"{scratch_dir}/trend_src")
+    J.trend_counter(spark, classified, trend_sinks, f"{scratch_dir}/trend_cp", trigger=ONCE).awaitTermination()
+    burst_sinks = J.Sinks(out=f"{scratch_dir}/burst_out")
+    classified = J.classified_stream(spark, sinks, f"{scratch_dir}/burst_src")
+    J.burst_detector(spark, classified, burst_sinks, f"{scratch_dir}/burst_cp", trigger=ONCE).awaitTermination()
+
+    posts = TP.parse_posts(records.filter(F.col("topic").isin(*TP.RAW_TOPICS)))
+    flagged = M.flagged(posts)
+    cols = ["window_start", "total", "hate_count", "political_count"]
+    assert _rows(J.trends(spark, trend_sinks), cols) == _rows(M.sliding_trends(flagged), cols)
+    cols = ["window_end", "total_toxic", "hate_count", "terruco_count"]
+    assert _rows(J.bursts(spark, burst_sinks), cols) == _rows(M.burst_alerts(flagged), cols)
+
+
+def test_topic_stream_equals_batch(spark, odd, scratch_dir):
+    from vigia.operators import classify as C
+
+    store = f"{scratch_dir}/store"
+    records = _store_from(spark, odd, store, parts=2)
+    sinks = J.Sinks(out=f"{scratch_dir}/out")
+    stream = TP.read_topics(spark, TP.RAW_TOPICS, True, store=store, checkpoint=f"{scratch_dir}/src",
+                            max_files_per_trigger=1)
+    J.topic_classifier(spark, stream, sinks, f"{scratch_dir}/cp", trigger=ONCE).awaitTermination()
+    posts = C.classify_topics(TP.parse_posts(records.filter(F.col("topic").isin(*TP.RAW_TOPICS))))
+    counts = {r["topic"]: r["posts"] for r in J.summed(spark, sinks, "topic_counts", ["topic"]).collect()}
+    expected = {r["topic"]: r["posts"] for r in M.topic_counts(posts).collect() if r["posts"] > 0}
+    assert counts == expected
+    events = J.read_table(spark, sinks, "topic_events")
+    assert events.count() == posts.count()
+
+
+def test_mastodon_ingest_stream_emits_each_status_once_across_restarts(spark, odd, scratch_dir):
+    from vigia.operators import ingest as I
+
+    statuses = read_table(spark, odd, "mastodon_statuses")
+    folder = f"{scratch_dir}/statuses"
+    part = F.abs(F.hash("fetched_at")) % 3
+    for p in range(3):
+        statuses.filter(part == p).write.mode("append").parquet(folder)
+    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/topics")
+    for _ in range(2):
+        stream = spark.readStream.schema(statuses.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        posts = I.statuses_as_posts(I.qualifying_statuses(stream))
+        J.ingest(spark, posts, sinks, f"{scratch_dir}/cp", "raw-tweets", trigger=ONCE).awaitTermination()
+    emitted = J.read_table(spark, sinks, "ingested_raw-tweets")
+    ids = [r["post_id"] for r in emitted.collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r["post_id"] for r in I.mastodon_to_posts(statuses).collect()}

@@ -48,17 +48,18 @@ def html_to_text(df: DataFrame, col: str = "content", out: str = "text") -> Data
     return both.withColumn(out, collapsed).drop("_untagged", "_decoded")
 
 
-def mastodon_to_posts(statuses: DataFrame, min_len: int = 10) -> DataFrame:
-    """Raw posts from polled statuses: one per status id, from its first qualifying poll."""
+def qualifying_statuses(statuses: DataFrame, min_len: int = 10) -> DataFrame:
+    """Statuses with an id, a Spanish or undetermined language and at least ``min_len`` characters
+    of plain text (column ``text``)."""
     texts = html_to_text(statuses, "content", "text")
     lang_ok = F.col("language").isNull() | F.col("language").isin("es", "und", "")
-    ok = texts.filter(F.col("status_id").isNotNull() & (F.col("status_id") != "") & lang_ok
-                      & (F.length("text") >= min_len))
-    cols = ["text", "account", "fetched_at", "language", "url", "favourites_count",
-            "reblogs_count", "created_at"]
-    first = ok.groupBy("status_id").agg(
-        F.min_by(F.struct(*cols), F.col("fetched_at")).alias("r")).select("status_id", "r.*")
-    return first.select(
+    return texts.filter(F.col("status_id").isNotNull() & (F.col("status_id") != "") & lang_ok
+                        & (F.length("text") >= min_len))
+
+
+def statuses_as_posts(ok: DataFrame) -> DataFrame:
+    """Qualifying statuses shaped as raw posts for the raw-tweets topic."""
+    return ok.select(
         F.concat(F.lit("mstdn_"), F.col("status_id")).alias("post_id"), "text",
         F.lit("mastodon").alias("source"),
         F.coalesce(F.col("account.username"), F.lit("unknown")).alias("author"),
@@ -70,6 +71,16 @@ def mastodon_to_posts(statuses: DataFrame, min_len: int = 10) -> DataFrame:
         F.lit("raw-tweets").alias("topic"))
 
 
+def mastodon_to_posts(statuses: DataFrame, min_len: int = 10) -> DataFrame:
+    """Raw posts from polled statuses: one per status id, from its first qualifying poll."""
+    ok = qualifying_statuses(statuses, min_len)
+    cols = ["text", "account", "fetched_at", "language", "url", "favourites_count",
+            "reblogs_count", "created_at"]
+    first = ok.groupBy("status_id").agg(
+        F.min_by(F.struct(*cols), F.col("fetched_at")).alias("r")).select("status_id", "r.*")
+    return statuses_as_posts(first)
+
+
 def new_id() -> Column:
     """A fresh 32-hex id."""
     return F.regexp_replace(F.expr("uuid()"), "-", "")

@@ -406,3 +406,20 @@ def with_event_time(posts: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Attach the parsed send time as ``event_time`` and allow ``delay`` of disorder."""
     return posts.withColumn("event_time", parse_event_time(F.col("timestamp"))).withWatermark(
         "event_time", delay)
+
+
+def ingest(spark: SparkSession, posts: DataFrame, sinks: Sinks, checkpoint: str, topic: str,
+           key: str = "post_id", keyed: bool = True, trigger: dict | None = None) -> StreamingQuery:
+    """Publish platform posts to their raw topic, each non-empty id at most once across restarts.
+
+    The ids already sent live in the checkpointed state store (``dropDuplicates`` without a
+    watermark keeps them for the life of the query); posts without id always pass.
+    """
+    once = dedup_stream(posts, key)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, sinks.table(f"ingested_{topic}"), batch_id)
+        value_cols = [c for c in batch.columns if c != "topic"]
+        _publish(batch.select(*value_cols), topic, sinks, batch_id, key=key if keyed else None)
+
+    return start(once, f"ingest_{topic}", checkpoint, handle, trigger)
