@@ -139,7 +139,8 @@ def test_party_mentions_and_sentiment(spark, history, expected_history):
         assert g["avg_toxicity"] == textmodel.half_away(mean * 1000) / 1000
     assert [g["rank"] for g in got] == list(range(1, len(got) + 1))
     tiny = spark.createDataFrame([("p1", "por whatsapp"), ("p2", "Perú Libre")], "post_id string, text string")
-    tiny = tiny.selectExpr("*", "'neutro' as sentiment_label", "0.0 as toxicity_score", "0 as toxicity_th")
+    tiny = tiny.selectExpr("*", "'neutro' as sentiment_label", "0.0 as toxicity_score", "0 as toxicity_th",
+                           "current_timestamp() as processed_at")
     assert [(r["post_id"], r["party"]) for r in R.party_mentions(tiny).collect()] == [
         ("p1", "Alianza para el Progreso")]
 
