@@ -413,3 +413,118 @@ SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS date, party, count(*)::BIGINT
 FROM m GROUP BY 1, 2"""
 
 BY_JOB["party_trend"] = PARTY_TREND
+
+READ_RAW_TOPICS = """
+SELECT topic, kafka_partition, kafka_offset, broker_ts, msg_key, value FROM wire_messages
+WHERE topic IN ('raw-tweets', 'raw-comments')"""
+
+TOPIC_EVENTS = f"SELECT post_id, {_TOPICS} AS topics, timezone('UTC', broker_ts) AS classified_at FROM raw_posts"
+
+
+def _json_text(key: str, default: str) -> str:
+    path = f"'$.{key}'"
+    return (f"CASE WHEN json_type(value, {path}) = 'VARCHAR' THEN json_extract_string(value, {path}) "
+            f"ELSE {_q(default)} END")
+
+
+PARSE_RAW_POSTS = f"""
+SELECT topic, kafka_partition, kafka_offset, timezone('UTC', broker_ts) AS broker_ts,
+       {_json_text('post_id', '')} AS post_id, {_json_text('text', '')} AS text,
+       {_json_text('source', 'unknown')} AS source, {_json_text('origin', '')} AS origin,
+       {_json_text('author', '')} AS author, {_json_text('timestamp', '')} AS timestamp,
+       json_extract_string(value, '$.lang') AS lang, json_extract_string(value, '$.subreddit') AS subreddit,
+       TRY_CAST(json_extract(value, '$.score') AS BIGINT) AS score,
+       TRY_CAST(json_extract(value, '$.original_created_utc') AS BIGINT) AS original_created_utc
+FROM wire_messages
+WHERE value IS NOT NULL AND value <> '' AND json_valid(value) AND json_type(value) = 'OBJECT'"""
+
+DETECT_PEAKS = f"""WITH t AS ({SLIDING_TRENDS}),
+f AS (SELECT window_end, total, sum(total) OVER w AS s, count(*) OVER w AS n FROM t
+      WINDOW w AS (ORDER BY window_end ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT window_end AS detected_at, total AS current_count, ({_div_round('s * 10', 'n')}) / 10.0 AS average,
+       CASE WHEN s >= n THEN ({_div_round('total * n * 10', 's')}) / 10.0 ELSE total::DOUBLE END AS multiplier
+FROM f WHERE total * n > 2 * s AND total > 5"""
+
+_LATENCY = f"""l AS (SELECT post_id, broker_ts, kafka_partition, kafka_offset,
+       CASE WHEN {_EVENT_TIME} IS NULL THEN 0 ELSE epoch_us(broker_ts) - epoch_us({_EVENT_TIME}) END AS lat
+       FROM raw_posts)"""
+
+LATENCY_STATS = f"""WITH {_LATENCY},
+w AS (SELECT post_id, lat,
+             row_number() OVER o AS processed,
+             list(lat) OVER (o ROWS BETWEEN 999 PRECEDING AND CURRENT ROW) AS win,
+             coalesce(sum(CASE WHEN lat > 2000000 THEN 1 ELSE 0 END)
+                      OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS viol
+      FROM l WINDOW o AS (ORDER BY broker_ts, kafka_partition, kafka_offset))
+SELECT processed::BIGINT AS processed, post_id, ({_div_round('lat', '10')}) / 100.0 AS last_latency_ms,
+       ({_div_round('list_sum(win)', 'len(win) * 10')}) / 100.0 AS avg_latency_ms,
+       (CASE WHEN len(win) <= 20 THEN {_div_round('lat', '10')}
+             ELSE {_div_round('list_sort(win)[(95 * len(win)) // 100 + 1]', '10')} END) / 100.0 AS p95_latency_ms,
+       viol::BIGINT AS sla_violations, ({_div_round('viol * 10000', 'processed')}) / 100.0 AS sla_violation_rate
+FROM w"""
+
+BURST_AUTHORS = f"""{_FLAGGED},
+a AS (SELECT (floor(epoch(t))::BIGINT // 30 + 1) * 30 AS end_s, coalesce(author, '') AS author,
+             sum(is_hate_speech::INT + is_terruco::INT)::BIGINT AS toxic_points
+      FROM fl GROUP BY 1, 2),
+b AS (SELECT *, sum(toxic_points) OVER (PARTITION BY end_s) AS total FROM a WHERE toxic_points > 0)
+SELECT end_s * 1000 AS window_end, author, toxic_points, toxic_points::DOUBLE / total AS share
+FROM b WHERE total >= 5"""
+
+_TIMELINE = f"""{_FLAGGED},
+n AS (SELECT floor(max(epoch(t)))::BIGINT + 2 AS now FROM fl),
+p AS (SELECT now - 30 * 2 - 1 AS start FROM n),
+r AS (SELECT floor(epoch(t))::BIGINT AS sec, is_hate_speech, is_terruco, is_discrimination, is_political FROM fl),
+b AS (SELECT i FROM range(30) AS s(i)),
+s AS (SELECT b.i, count(r.sec)::BIGINT AS total,
+             count(r.sec) FILTER (WHERE r.is_hate_speech)::BIGINT AS hate,
+             count(r.sec) FILTER (WHERE r.is_terruco)::BIGINT AS terruco,
+             count(r.sec) FILTER (WHERE r.is_discrimination)::BIGINT AS discrim,
+             count(r.sec) FILTER (WHERE r.is_political)::BIGINT AS political
+      FROM b CROSS JOIN p LEFT JOIN r ON r.sec >= p.start + b.i * 2 AND r.sec < p.start + (b.i + 1) * 2
+      GROUP BY b.i)"""
+
+TIMELINE = f"""{_TIMELINE}
+SELECT (p.start + (s.i + 1) * 2)::BIGINT AS t,
+       ({_div_round('total * 10', '2')}) / 10.0 AS total, ({_div_round('hate * 10', '2')}) / 10.0 AS hate,
+       ({_div_round('terruco * 10', '2')}) / 10.0 AS terruco, ({_div_round('discrim * 10', '2')}) / 10.0 AS discrim,
+       ({_div_round('political * 10', '2')}) / 10.0 AS political
+FROM s CROSS JOIN p"""
+
+TIMELINE_TREND = f"""{_TIMELINE},
+u AS (UNPIVOT s ON total, hate, terruco, discrim, political INTO NAME series VALUE v),
+h AS (SELECT series, sum(CASE WHEN i < 15 THEN v ELSE 0 END) AS first, sum(CASE WHEN i >= 15 THEN v ELSE 0 END) AS second
+      FROM u GROUP BY series),
+c AS (SELECT ({_div_round('sum(' + _div_round('total * 10', '2') + ')', '30')})::BIGINT AS current FROM s WHERE i >= 27)
+SELECT series, CASE WHEN first = 0 THEN (CASE WHEN second > 0 THEN 100.0 ELSE 0.0 END)
+                    ELSE ({_div_round('(second - first) * 1000', 'first')}) / 10.0 END AS trend,
+       current, 60::BIGINT AS window, 2::BIGINT AS bucket
+FROM h CROSS JOIN c"""
+
+REDDIT_BULK_CORPUS = f"""WITH c AS (
+  SELECT p.fetched_at, p.fetch_id, u.pos, u.c FROM reddit_pages p,
+         LATERAL (SELECT unnest(p.data) AS c, generate_subscripts(p.data, 1) AS pos) u),
+t AS (SELECT *, trim(regexp_replace(coalesce(c.body, ''), {_q(f'[{WS}]+')}, ' ', 'g')) AS text FROM c),
+f AS (SELECT *, len(list_filter({'[' + ', '.join(_q(m) for m in dict.fromkeys(LX.SPANISH_MARKERS)) + ']'},
+                                lambda m: contains(' ' || lower(text) || ' ', m))) AS es,
+                len(list_filter({'[' + ', '.join(_q(m) for m in dict.fromkeys(LX.ENGLISH_MARKERS)) + ']'},
+                                lambda m: contains(' ' || lower(text) || ' ', m))) AS en
+      FROM t WHERE length(text) >= 15 AND text <> '[deleted]'),
+k AS (SELECT * FROM f WHERE es >= 2 AND es >= en
+      QUALIFY row_number() OVER (PARTITION BY md5(lower(text)) ORDER BY fetched_at, fetch_id, pos) = 1)
+SELECT 'reddit_' || CASE WHEN c.id IS NOT NULL AND c.id <> '' THEN c.id ELSE substring(md5(lower(text)), 1, 10) END
+         AS id, text, 'reddit' AS source, coalesce(c.author, 'unknown') AS author, 'reddit/pullpush' AS origin,
+       '' AS label, c.subreddit AS subreddit
+FROM k"""
+
+BY_JOB.update({
+    "read_raw_topics": READ_RAW_TOPICS,
+    "topic_events": TOPIC_EVENTS,
+    "parse_raw_posts": PARSE_RAW_POSTS,
+    "detect_peaks": DETECT_PEAKS,
+    "latency_stats": LATENCY_STATS,
+    "burst_authors": BURST_AUTHORS,
+    "timeline": TIMELINE,
+    "timeline_trend": TIMELINE_TREND,
+    "reddit_bulk_corpus": REDDIT_BULK_CORPUS,
+})
