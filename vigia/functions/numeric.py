@@ -26,9 +26,3 @@ def div_round(num: Column, den: Column | int) -> Column:
 def scaled(value: Column, scale: int) -> Column:
     """An integer count of ``1/scale`` units as a double, e.g. 822 thousandths -> 0.822."""
     return value.cast("double") / F.lit(float(scale))
-
-
-def round_ratio(num: Column, den: Column, decimals: int) -> Column:
-    """``num / den`` of integer columns rounded to ``decimals`` places, halves away from zero."""
-    scale = 10 ** decimals
-    return scaled(div_round(num.cast("long") * scale, den), scale)

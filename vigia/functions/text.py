@@ -1,7 +1,8 @@
 """Column expressions for post text: cleaning, accent folding, lexicon matching and scores.
 
-Everything here is a built-in Spark expression, so classification runs inside the JVM (codegen or
-interpreted higher-order functions) and never ships rows to Python.
+Everything here is a built-in Spark expression, so classification runs inside the JVM and never
+ships rows to Python. One-word vocabulary terms are tested by membership of their spellings among
+the words of the text (a hash-set test); phrases and patterns use regular expressions.
 
 Character classes are spelled out because Java's ``\\w``, ``\\s`` and ``\\b`` are ASCII-only by default:
 a word character is a Unicode letter, number or ``_``; white space is the Unicode white-space set.
@@ -186,13 +187,6 @@ def find_patterns(cleaned: Column, patterns: Sequence[str]) -> Column:
     return F.when(cleaned.rlike("|".join(bounded)), found).otherwise(empty_strings())
 
 
-def labels_present(folded: Column, groups: Sequence[tuple[str, Sequence[str]]],
-                   plural: bool = True) -> Column:
-    """Labels of the groups with any term present, in group order."""
-    return present([F.when(has_any_term(folded, terms, plural), F.lit(label))
-                    for label, terms in groups])
-
-
 def labels_by_words(words: Column, text: Column, groups: Sequence[tuple[str, Sequence[str]]]) -> Column:
     """Labels of the groups with any keyword present as a whole word, in group order (no plurals).
 
@@ -217,11 +211,6 @@ def labels_by_words(words: Column, text: Column, groups: Sequence[tuple[str, Seq
 # Scores
 # ---------------------------------------------------------------------------------------------
 
-def tokens(cleaned: Column) -> Column:
-    """Space-separated tokens of cleaned text; empty text has none."""
-    return F.when(cleaned == "", empty_strings()).otherwise(F.split(cleaned, " "))
-
-
 def sentiment_sum(cleaned: Column, positive: Sequence[str], negative: Sequence[str],
                   negations: Sequence[str]) -> Column:
     """Sum of +1 per positive and -1 per negative token, the sign flipped right after a negation.
@@ -297,7 +286,8 @@ def preview(text: Column, n: int) -> Column:
 
 __all__ = [
     "WORD", "SPACE", "clean_text", "fold_accents", "fold_python", "match_terms", "has_any_term",
-    "find_patterns", "labels_present", "tokens", "sentiment_sum", "sentiment_thousandths",
-    "sentiment_label", "polarization_thousandths", "polarization_label", "toxicity_thousandths",
-    "preview", "scaled", "empty_strings", "normalize_term", "quote_regex",
+    "find_patterns", "labels_by_words", "match_terms_by_words", "labels_by_word_terms",
+    "sentiment_sum", "token_count", "sentiment_thousandths", "sentiment_label",
+    "polarization_thousandths", "polarization_label", "toxicity_thousandths", "preview", "scaled",
+    "empty_strings", "normalize_term", "quote_regex",
 ]

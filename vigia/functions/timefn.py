@@ -26,7 +26,3 @@ def us_to_ms(us: Column, decimals: int = 2) -> Column:
     """Microseconds as milliseconds rounded half away from zero to ``decimals`` places."""
     scale = 10 ** decimals
     return scaled(div_round(us, 1000 // scale if scale <= 1000 else 1), scale)
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
