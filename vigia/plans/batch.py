@@ -13,72 +13,90 @@ from vigia.plans import inputs
 
 
 def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
+    """One delivery per post id: the earliest by broker time, partition and offset."""
     return H.dedup_posts(inputs.table(spark, root, "raw_posts"))
 
 
 def history_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline totals of the deduplicated classified history."""
     return H.history_totals(inputs.history(spark, root, columns=()))
 
 
 def history_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, hate posts and mean toxicity per platform."""
     return H.history_by_source(inputs.history(spark, root, columns=("source",)))
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, hate posts and mean toxicity per UTC processing date."""
     return H.daily_trend(inputs.history(spark, root, columns=()))
 
 
 def hourly_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and hate posts per hour of day."""
     return H.hourly_distribution(inputs.history(spark, root, columns=()))
 
 
 def historical_report(spark: SparkSession, root: str) -> DataFrame:
+    """The historical hate report document (totals, per platform, per day, per hour)."""
     return H.historical_report(inputs.history(spark, root, columns=("source",)))
 
 
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 most frequent raw words of hate posts (stop words and short words excluded)."""
     return R.top_keywords(inputs.history(spark, root, columns=()))
 
 
 def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-term TF-IDF of every hate post, IDF fitted on all hate posts."""
     return R.tfidf_features(inputs.history(spark, root, columns=()))
 
 
 def tfidf_hashed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Hashed 2,000-feature TF-IDF vectors of hate posts from the MLlib pipeline."""
     return R.tfidf_hashed_vectors(inputs.history(spark, root, columns=()))
 
 
 def keyword_report(spark: SparkSession, root: str) -> DataFrame:
+    """The keyword report document: corpus size, hate documents, top keywords."""
     return R.keyword_report(inputs.history(spark, root, columns=()))
 
 
 def cooccurrence_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per pair of target terms found together."""
     return R.cooccurrence_edges(inputs.history(spark, root, columns=()))
 
 
 def cooccurrence_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Target terms of the co-occurrence graph with weighted degree."""
     return R.cooccurrence_nodes(R.cooccurrence_edges(inputs.history(spark, root, columns=())))
 
 
 def cooccurrence_report(spark: SparkSession, root: str) -> DataFrame:
+    """The co-occurrence graph document (nodes and weighted edges)."""
     return R.cooccurrence_report(R.cooccurrence_edges(inputs.history(spark, root, columns=())))
 
 
 def term_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of terms in the co-occurrence graph."""
     edges = R.cooccurrence_edges(inputs.history(spark, root, columns=()))
     return R.term_graph_components(edges)
 
 
 def party_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per post and party it mentions, with sentiment label and toxicity."""
     return R.party_mentions(inputs.history(spark, root, columns=())).drop("toxicity_th", "processed_at")
 
 
 def party_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per-party mention counts by sentiment, mean toxicity and negativity rate, most toxic first."""
     return R.party_sentiment(R.party_mentions(inputs.history(spark, root, columns=())))
 
 
 def party_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.party_sentiment_report(R.party_sentiment(R.party_mentions(inputs.history(spark, root, columns=()))))
+    """The sentiment-by-party document."""
+    mentions = R.party_mentions(inputs.history(spark, root, columns=()))
+    return R.party_sentiment_report(R.party_sentiment(mentions))
 
 
 def party_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -87,15 +105,19 @@ def party_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per-author activity and toxicity profile."""
     return R.user_profiles(inputs.history(spark, root, columns=("author", "source"))).drop("_tox_th")
 
 
 def user_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per-author risk score from toxicity and the shares of hate and terror-branding posts."""
     return R.user_risk_scores(R.user_profiles(inputs.history(spark, root, columns=("author", "source"))))
 
 
 def high_risk_users(spark: SparkSession, root: str) -> DataFrame:
-    return R.high_risk_users(R.user_risk_scores(R.user_profiles(inputs.history(spark, root, columns=("author", "source")))))
+    """The 100 highest-risk authors above 0.4 with their global rank."""
+    history = inputs.history(spark, root, columns=("author", "source"))
+    return R.high_risk_users(R.user_risk_scores(R.user_profiles(history)))
 
 
 def gold_label_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +166,7 @@ def persisted_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def five_reports(history: DataFrame) -> dict[str, DataFrame]:
+    """The five report documents from one classified history."""
     profiles = R.user_risk_scores(R.user_profiles(history))
     return {
         "historical": H.historical_report(history),

@@ -19,71 +19,87 @@ def _manifest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_manifest_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Every manifest dataset's text column with its source tag and optional label."""
     return _manifest_rows(spark, root)
 
 
 def prepare_text(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest texts with white space collapsed, short ones dropped and long ones cut at a word."""
     return K.prepare_text(_manifest_rows(spark, root))
 
 
 def filter_spanish(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared texts that look Spanish, with their marker counts."""
     return K.filter_spanish(K.prepare_text(_manifest_rows(spark, root)))
 
 
 def dedup_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Spanish manifest texts deduplicated ignoring case, earliest in manifest order first."""
     return K.dedup_texts(K.filter_spanish(K.prepare_text(_manifest_rows(spark, root))))
 
 
 def cap_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated manifest texts with each entry's row cap applied in manifest order."""
     rows = K.filter_spanish(K.prepare_text(_manifest_rows(spark, root)))
     caps = K.manifest_entries(inputs.table(spark, root, "dataset_manifest"))
     return K.cap_per_source(rows, caps)
 
 
 def corpus_records(spark: SparkSession, root: str) -> DataFrame:
+    """Capped manifest texts as corpus records with hash-derived ids and stand-in authors."""
     return K.corpus_records(cap_per_source(spark, root))
 
 
 def reddit_bulk_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk Reddit comments as Spanish corpus records, first copy of each text only."""
     return K.reddit_bulk_corpus(inputs.table(spark, root, "reddit_pages")).drop("text_hash")
 
 
 def reddit_bulk_corpus_lax(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-deleted bulk Reddit comment with its score."""
     return K.reddit_bulk_corpus_lax(inputs.table(spark, root, "reddit_pages"))
 
 
 def corpus_build(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated Spanish corpus from the manifest datasets and bulk comments."""
     return K.build_corpus(inputs.table(spark, root, "dataset_manifest"),
                           inputs.table(spark, root, "seed_texts"),
                           inputs.table(spark, root, "reddit_pages"))
 
 
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Kept corpus records per origin and in total."""
     return K.corpus_summary(corpus_build(spark, root))
 
 
 def corpus_replay(spark: SparkSession, root: str, rounds: int = 1) -> DataFrame:
+    """The corpus replayed as raw posts, one message per record and round."""
     return K.corpus_replay(corpus_build(spark, root), rounds)
 
 
 def html_to_text(spark: SparkSession, root: str) -> DataFrame:
+    """Mastodon status HTML as plain text."""
     statuses = inputs.table(spark, root, "mastodon_statuses", spread_out=True)
     return I.html_to_text(statuses).select("status_id", "fetched_at", "text")
 
 
 def mastodon_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Polled Mastodon statuses as raw posts, each status once."""
     return I.mastodon_to_posts(inputs.table(spark, root, "mastodon_statuses", spread_out=True))
 
 
 def reddit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched Reddit comment pages as raw posts, comments already sent suppressed."""
     return I.reddit_to_posts(inputs.table(spark, root, "reddit_pages"))
 
 
 def chat_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Chat-server lines as raw posts, one per channel message."""
     return I.chat_to_posts(inputs.table(spark, root, "chat_lines"))
 
 
 def read_labelled_tsv(spark: SparkSession, root: str) -> DataFrame:
+    """Annotated tweets as corpus rows with hate and aggressiveness flags."""
     return I.labelled_tweets_to_corpus(inputs.table(spark, root, "labelled_tweets"))
 
 

@@ -24,63 +24,78 @@ def _with_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Flag counts per one-minute window sliding every ten seconds."""
     return M.sliding_trends(_flagged(spark, root))
 
 
 def detect_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Trend windows whose total jumps above twice the recent mean."""
     return M.detect_peaks(M.sliding_trends(_flagged(spark, root)))
 
 
 def burst_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for 30-second windows where hate plus terror-branding flags reach five."""
     return M.burst_alerts(_flagged(spark, root))
 
 
 def burst_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The authors behind each burst window and their share of its flags."""
     return M.burst_authors(_flagged(spark, root))
 
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime counters of processed posts and of each flag."""
     return M.running_totals(_flagged(spark, root))
 
 
 def volume_by_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """Post counts per platform and per dataset of origin."""
     return M.volume_by_provenance(inputs.table(spark, root, "raw_posts"))
 
 
 def throughput_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per processing minute."""
     return M.throughput_per_minute(inputs.table(spark, root, "raw_posts"), "broker_ts")
 
 
 def rates_per_second(spark: SparkSession, root: str) -> DataFrame:
+    """Per-second counts of posts and of each flag."""
     return M.rates_per_second(_flagged(spark, root))
 
 
 def live_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 newest hate or terror-branding posts."""
     return M.live_feed(_flagged(spark, root))
 
 
 def topic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per campaign topic, every topic shown."""
     return M.topic_counts(C.classify_topics(inputs.posts(spark, root)))
 
 
 def recent_by_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 newest posts per campaign topic."""
     posts = C.classify_topics(inputs.posts(spark, root))
     return M.recent_by_topic(posts, time_col="broker_ts")
 
 
 def sla_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per post whose ingestion latency exceeds two seconds."""
     return M.sla_alerts(_with_latency(spark, root))
 
 
 def latency_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Running latency snapshot per event: mean and p95 of the last 1,000, violations so far."""
     return M.latency_stats(_with_latency(spark, root))
 
 
 def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly latency median, p95 and p99 from quantile sketches."""
     return M.latency_quantiles(_with_latency(spark, root))
 
 
 def distinct_authors_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct authors per day and platform."""
     return M.distinct_authors(inputs.table(spark, root, "raw_posts"), "broker_ts")
 
 
@@ -92,12 +107,14 @@ def event_time_watermark(spark: SparkSession, root: str, delay: str = "5 seconds
 
 
 def dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Posts with already-emitted ids suppressed (bounded form of the stream de-duplicator)."""
     cols = ["post_id", "text", "source", "author", "timestamp", "topic", "kafka_partition",
             "kafka_offset", "broker_ts"]
     return M.dedup_first_delivery(inputs.table(spark, root, "raw_posts"), columns=cols)
 
 
 def route_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The raw topic of each post by platform."""
     return M.route_posts(inputs.table(spark, root, "raw_posts"))
 
 
@@ -117,6 +134,7 @@ def _serving_input(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_snapshot(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Dashboard headline figures at the newest processing time in the data (or ``as_of``)."""
     posts = _serving_input(spark, root)
     at = as_of or _latest(inputs.table(spark, root, "raw_posts"))
     return S.kpi_snapshot(posts, at)
@@ -128,17 +146,20 @@ def _now_seconds(spark: SparkSession, root: str) -> int:
 
 
 def timeline(spark: SparkSession, root: str, now: int | None = None, window: int = 60) -> DataFrame:
+    """Per-second rates of the last minute before ``now``, bucketed to about forty points."""
     rates = M.rates_per_second(_flagged(spark, root))
     return S.timeline(rates, now if now is not None else _now_seconds(spark, root), window)
 
 
 def timeline_trend(spark: SparkSession, root: str, now: int | None = None,
                    window: int = 60) -> DataFrame:
+    """Current rate and half-over-half change of each timeline series."""
     rates = M.rates_per_second(_flagged(spark, root))
     return S.timeline_trend(rates, now if now is not None else _now_seconds(spark, root), window)
 
 
 def recent_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten newest burst alerts and the ten newest SLA alerts."""
     bursts = M.burst_alerts(_flagged(spark, root))
     sla = M.sla_alerts(_with_latency(spark, root))
     return S.recent_alerts(bursts, sla)

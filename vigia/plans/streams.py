@@ -59,6 +59,7 @@ def parse_raw_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hate_detector_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The classification stream over the landed broker records, run to completion."""
     _, sinks, _ = _detector(spark, root)
     return J.read_table(spark, sinks, "classified").drop("batch")
 
@@ -70,6 +71,7 @@ def write_classified_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trend_counter_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sliding trends over the classified stream, run to completion."""
     run, sinks, _ = _detector(spark, root)
     trend_sinks = J.Sinks(out=f"{run}/trend_out", store=f"{run}/trend_topics")
     classified = J.classified_stream(spark, sinks, f"{run}/trend_source")
@@ -80,6 +82,7 @@ def trend_counter_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def burst_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Burst alerts over the classified stream, run to completion."""
     run, sinks, _ = _detector(spark, root)
     burst_sinks = J.Sinks(out=f"{run}/burst_out", store=f"{run}/burst_topics")
     classified = J.classified_stream(spark, sinks, f"{run}/burst_source")
@@ -90,6 +93,7 @@ def burst_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latency_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
+    """SLA alerts of the latency stream over every landed broker record."""
     apply_recommended(spark)
     run = work_path(spark, "streams", "latency_monitor", unique=True)
     sinks = J.Sinks(out=f"{run}/out", store=f"{run}/topics")
@@ -99,6 +103,7 @@ def latency_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_classifier_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Topic events of the topic stream over the landed broker records."""
     apply_recommended(spark)
     run = work_path(spark, "streams", "topic_classifier", unique=True)
     sinks = J.Sinks(out=f"{run}/out", store=f"{run}/topics")
