@@ -184,3 +184,33 @@ def test_mastodon_ingest_stream_emits_each_status_once_across_restarts(spark, od
     ids = [r["post_id"] for r in emitted.collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == {r["post_id"] for r in I.mastodon_to_posts(statuses).collect()}
+
+
+def test_trend_stream_over_many_batches_keeps_peaks_exact(spark, odd, scratch_dir):
+    store = f"{scratch_dir}/store"
+    records = _store_from(spark, odd, store, parts=4)
+    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/topics")
+    stream = TP.read_topics(spark, TP.RAW_TOPICS, True, store=store, checkpoint=f"{scratch_dir}/src")
+    J.hate_detector(spark, stream, sinks, f"{scratch_dir}/cp", trigger=ONCE).awaitTermination()
+    # Land the classified topic again in time order, so a multi-batch run sees windows in order.
+    classified_rows = J.read_table(spark, sinks, "classified")
+    ordered = f"{scratch_dir}/ordered"
+    bucket = F.floor(F.unix_seconds("processed_at") / (3 * 86400))
+    for b in sorted(r[0] for r in classified_rows.select(bucket).distinct().collect()):
+        part = classified_rows.filter(bucket == b).select(*CLASSIFIED_FIELDS)
+        part.select(F.lit(TP.CLASSIFIED_TOPIC).alias("topic"), F.lit(0).alias("kafka_partition"),
+                    F.lit(0).cast("long").alias("kafka_offset"), F.col("processed_at").alias("broker_ts"),
+                    F.lit(None).cast("string").alias("msg_key"),
+                    TP.json_value(CLASSIFIED_FIELDS).alias("value")).coalesce(1).write.mode(
+            "append").parquet(ordered)
+    trend_sinks = J.Sinks(out=f"{scratch_dir}/trend_out")
+    src = TP.read_topics(spark, [TP.CLASSIFIED_TOPIC], True, store=ordered,
+                         checkpoint=f"{scratch_dir}/tsrc", max_files_per_trigger=1)
+    from vigia.sources.files import decode_classified
+
+    J.trend_counter(spark, decode_classified(src), trend_sinks, f"{scratch_dir}/tcp",
+                    trigger=ONCE).awaitTermination()
+    flagged = M.flagged(TP.parse_posts(records.filter(F.col("topic").isin(*TP.RAW_TOPICS))))
+    expected_peaks = _rows(M.detect_peaks(M.sliding_trends(flagged)), ["detected_at", "current_count"])
+    got = J.latest_versions(J.read_table(spark, trend_sinks, "peaks"), ["detected_at"])
+    assert _rows(got, ["detected_at", "current_count"]) == expected_peaks

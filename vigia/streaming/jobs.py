@@ -10,6 +10,7 @@ each partial result is already aggregated.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -199,18 +200,34 @@ def latest_versions(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).agg(newest.alias("_r")).select(*key, *[F.col("_r")[c].alias(c) for c in cols])
 
 
+def _newest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The partition of the newest batch before ``batch_id`` (a replayed batch never reads its own
+    earlier attempt)."""
+    table = read_batches(spark, path)
+    if table is None:
+        return None
+    older = table.filter(F.col("batch") < batch_id)
+    newest = older.agg(F.max("batch")).first()[0]
+    return None if newest is None else older.filter(F.col("batch") == newest)
+
+
 def trend_counter(spark: SparkSession, classified: DataFrame, sinks: Sinks, checkpoint: str,
-                  size_s: int = 60, slide_s: int = 10, watermark: str = "10 minutes",
+                  size_s: int = 60, slide_s: int = 10, watermark_s: int = 600,
                   history: int = 12, trigger: dict | None = None) -> StreamingQuery:
-    """Sliding flag trends with peak alerts. Windows are upserted per batch (update mode), and the
-    peaks of the windows a batch touched are recomputed from the trend table with the last
-    ``history`` emitted windows before them."""
-    flagged = _flags(classified).withWatermark("processed_at", watermark)
+    """Sliding flag trends with peak alerts.
+
+    Windows are upserted per batch (update mode). Peaks need the emitted windows before the updated
+    ones, so each batch also writes a bounded tail: the windows a later batch can still update
+    (within the watermark horizon) plus the ``history - 1`` windows before them. A batch reads only
+    the previous tail, never the whole trend table.
+    """
+    flagged = _flags(classified).withWatermark("processed_at", f"{watermark_s} seconds")
     win = F.window("processed_at", f"{size_s} seconds", f"{slide_s} seconds")
     counts = flagged.groupBy(win.alias("w")).agg(
         F.count_if("f_hate").alias("hate_count"), F.count_if("f_terruco").alias("terruco_count"),
         F.count_if("f_discrimination").alias("discrimination_count"),
         F.count_if("f_political").alias("political_count"))
+    horizon = dt.timedelta(seconds=watermark_s + size_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -221,15 +238,26 @@ def trend_counter(spark: SparkSession, classified: DataFrame, sinks: Sinks, chec
              + F.col("political_count")).alias("total")).persist()
         write_batch(rows, sinks.table("trends"), batch_id)
         _publish(rows, TP.METRICS_TOPIC, sinks, batch_id)
-        first = rows.agg(F.min("window_end")).first()[0]
+        bounds = rows.agg(F.min("window_end"), F.max("window_end")).first()
+        first, last = bounds[0], bounds[1]
         if first is not None:
-            table = latest_versions(read_table(spark, sinks, "trends"), ["window_start"])
-            before = table.filter(F.col("window_end") < F.lit(first)).orderBy(
+            staged = rows.withColumn("batch", F.lit(int(batch_id)).cast("long"))
+            tail = _newest_before(spark, sinks.table("trend_tail"), batch_id)
+            if tail is not None:
+                staged = tail.unionByName(staged)
+            merged = latest_versions(staged, ["window_start"]).persist()
+            before = merged.filter(F.col("window_end") < F.lit(first)).orderBy(
                 F.col("window_end").desc()).limit(history - 1)
-            recent = table.filter(F.col("window_end") >= F.lit(first)).unionByName(before)
+            recent = merged.filter(F.col("window_end") >= F.lit(first)).unionByName(before)
             peaks = M.detect_peaks(recent).filter(F.col("detected_at") >= F.lit(first))
             write_batch(peaks, sinks.table("peaks"), batch_id)
             _publish(peaks, TP.METRICS_TOPIC, sinks, batch_id)
+            edge = last - horizon
+            live = merged.filter(F.col("window_end") >= F.lit(edge))
+            older = merged.filter(F.col("window_end") < F.lit(edge)).orderBy(
+                F.col("window_end").desc()).limit(history - 1)
+            write_batch(live.unionByName(older), sinks.table("trend_tail"), batch_id)
+            merged.unpersist()
         rows.unpersist()
 
     return start(counts, "trend_counter", checkpoint, handle, trigger, output_mode="update")
@@ -240,11 +268,11 @@ def trends(spark: SparkSession, sinks: Sinks) -> DataFrame:
 
 
 def burst_detector(spark: SparkSession, classified: DataFrame, sinks: Sinks, checkpoint: str,
-                   size_s: int = 30, threshold: int = 5, watermark: str = "10 minutes",
+                   size_s: int = 30, threshold: int = 5, watermark_s: int = 600,
                    trigger: dict | None = None) -> StreamingQuery:
     """Tumbling-window burst alerts; a window is published once, when it first reaches the
     threshold, and its alert row keeps the window's latest counts."""
-    flagged = _flags(classified).withWatermark("processed_at", watermark)
+    flagged = _flags(classified).withWatermark("processed_at", f"{watermark_s} seconds")
     counts = flagged.groupBy(F.window("processed_at", f"{size_s} seconds").alias("w")).agg(
         F.count_if("f_hate").alias("hate_count"), F.count_if("f_terruco").alias("terruco_count"))
 
