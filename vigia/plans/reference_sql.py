@@ -528,3 +528,26 @@ BY_JOB.update({
     "timeline_trend": TIMELINE_TREND,
     "reddit_bulk_corpus": REDDIT_BULK_CORPUS,
 })
+
+TERM_GRAPH_COMPONENTS = f"""WITH RECURSIVE e AS ({COOCCURRENCE_EDGES}),
+u AS (SELECT word1 AS a, word2 AS b FROM e UNION SELECT word2, word1 FROM e),
+r(id, reach) AS (SELECT DISTINCT a, a FROM u UNION SELECT r.id, u.b FROM r JOIN u ON r.reach = u.a),
+c AS (SELECT id, min(reach) AS component FROM r GROUP BY id)
+SELECT id, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM c"""
+
+LIVE_FEED = f"""{_FLAGGED}
+SELECT row_number() OVER (ORDER BY broker_ts DESC)::BIGINT AS rank, substring(coalesce(text, ''), 1, 100) AS text,
+       toxicity_score::DOUBLE AS toxicity, discrimination_types AS types, is_terruco, source, origin,
+       t AS processed_at
+FROM fl WHERE is_hate_speech OR is_terruco QUALIFY rank <= 100"""
+
+RECENT_BY_TOPIC = f"""WITH t AS (SELECT unnest({_TOPICS}) AS topic, substring(coalesce(text, ''), 1, 80) AS text,
+                          coalesce(source, '') AS source, timezone('UTC', broker_ts) AS timestamp FROM raw_posts)
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY timestamp DESC)::BIGINT AS rank, text, source,
+       timestamp FROM t QUALIFY rank <= 20"""
+
+BY_JOB.update({
+    "term_graph_components": TERM_GRAPH_COMPONENTS,
+    "live_feed": LIVE_FEED,
+    "recent_by_topic": RECENT_BY_TOPIC,
+})
