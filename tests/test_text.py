@@ -6,8 +6,10 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import textmodel
+from vigia.functions import text as T
 from vigia.operators import classify as C
 from vigia.sources.tables import read_table
 
@@ -55,6 +57,14 @@ def test_folding_is_idempotent_and_handles_decomposed_accents(spark):
     assert folded[3] == "łodz ª ﬁ"
 
 
+def test_folding_decomposes_hangul_and_multi_character_signs(spark):
+    texts = ["한국어 perú", "각 힣", "ௌ ொ 𝅗𝅥 𝅘𝅥", "가😡", "x\U0001134by"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = df.select(T.fold_accents(F.col("text")).alias("f")).collect()
+    assert [r["f"] for r in got] == [textmodel.fold(t) for t in texts]
+    assert got[1]["f"] == "\u1100\u1161\u11a8 \u1112\u1175\u11c2"
+
+
 @pytest.mark.parametrize("text,score,label", [
     ("no bueno", -1.0, "negativo"),
     ("no es bueno", 0.667, "positivo"),

@@ -88,15 +88,84 @@ def fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def _is_hangul_syllable(cp: int) -> bool:
+    return HANGUL_FIRST <= cp <= HANGUL_LAST
+
+
+@functools.lru_cache(maxsize=1)
+def multi_fold_table() -> dict[str, str]:
+    """Characters (other than Hangul syllables) that fold to two or more characters.
+
+    A few dozen vowel signs and symbols, e.g. Tamil ``ௌ -> ொ ள``; characters that fold to nothing
+    are nonspacing marks themselves and are dropped by the mark removal.
+    """
+    table = {}
+    for cp in range(0x110000):
+        if 0xD800 <= cp <= 0xDFFF or _is_hangul_syllable(cp):
+            continue
+        c = chr(cp)
+        if unicodedata.decomposition(c) == "" or unicodedata.decomposition(c).startswith("<"):
+            continue
+        d = _fold_char(c)
+        if d != c and len(d) > 1:
+            table[c] = d
+    return table
+
+
+# Precomposed Hangul syllables decompose by arithmetic (Unicode standard, section 3.12): the
+# syllable index splits into a leading consonant, a vowel and an optional trailing consonant.
+HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
+HANGUL_L_BASE, HANGUL_V_BASE, HANGUL_T_BASE = 0x1100, 0x1161, 0x11A7
+HANGUL_V_COUNT, HANGUL_T_COUNT = 21, 28
+HANGUL_SYLLABLE = "[가-힣]"
+
+
+def _bmp_char(code_point: Column) -> Column:
+    """The character of a code point below U+10000."""
+    return F.decode(F.unhex(F.lpad(F.hex(code_point), 4, "0")), "UTF-16BE")
+
+
+def _decompose_hangul(text: Column) -> Column:
+    """Hangul syllables replaced by their conjoining jamo; other text unchanged.
+
+    The text is cut into single syllables and runs of anything else (so surrogate pairs stay
+    whole), each syllable is decomposed arithmetically and the pieces are joined again.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(f"{HANGUL_SYLLABLE}|[^가-힣]+"), 0)
+
+    def piece(p: Column) -> Column:
+        index = F.ascii(p) - F.lit(HANGUL_FIRST)
+        per_lead = HANGUL_V_COUNT * HANGUL_T_COUNT
+        lead = _bmp_char(F.floor(index / per_lead) + HANGUL_L_BASE)
+        vowel = _bmp_char(F.floor((index % per_lead) / HANGUL_T_COUNT) + HANGUL_V_BASE)
+        trail = index % HANGUL_T_COUNT
+        tail = F.when(trail > 0, _bmp_char(trail + HANGUL_T_BASE)).otherwise(F.lit(""))
+        return F.when(p.rlike(f"^{HANGUL_SYLLABLE}$"), F.concat(lead, vowel, tail)).otherwise(p)
+
+    return F.array_join(F.transform(pieces, piece), "")
+
+
 def fold_python(s: str) -> str:
     """The same folding for driver-side literals (vocabulary terms)."""
     return "".join(_fold_char(c) for c in s)
 
 
 def fold_accents(text: Column) -> Column:
-    """Canonical decomposition with nonspacing marks (Mn) removed, so ``ñ`` becomes ``n``."""
+    """Canonical decomposition with nonspacing marks (Mn) removed, so ``ñ`` becomes ``n``.
+
+    One-to-one foldings are a ``translate``; the rare characters that fold to several characters
+    and Hangul syllables are rewritten only on rows that contain them.
+    """
     src, dst = fold_table()
-    return F.regexp_replace(F.translate(text, src, dst), r"\p{Mn}", "")
+    folded = F.translate(text, src, dst)
+    multi = multi_fold_table()
+    rewritten = folded
+    for c, d in multi.items():
+        rewritten = F.regexp_replace(rewritten, quote_regex(c), d.replace("\\", "\\\\").replace("$", "\\$"))
+    folded = F.when(folded.rlike("[" + "".join(quote_regex(c) for c in multi) + "]"), rewritten) \
+        .otherwise(folded)
+    folded = F.when(folded.rlike(HANGUL_SYLLABLE), _decompose_hangul(folded)).otherwise(folded)
+    return F.regexp_replace(folded, r"\p{Mn}", "")
 
 
 def normalize_term(term: str) -> str:
