@@ -37,3 +37,8 @@ def test_topic_explode_does_not_repeat_matching_below_the_shuffle(spark, sf001):
     plan = plan_of(monitors.topic_counts(spark, sf001))
     scan_side = plan.split("RoundRobinPartitioning")[-1]
     assert "RLIKE" not in scan_side.upper() and "arrays_overlap" not in scan_side
+
+
+def test_filters_on_the_analysis_clean_the_text_once(spark, sf001):
+    plan = plan_of(batch.top_keywords(spark, sf001))
+    assert plan.count("translate(") == 1 and plan.count("(?:http|www)") == 1

@@ -125,13 +125,20 @@ def _bmp_char(code_point: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(code_point), 4, "0")), "UTF-16BE")
 
 
-def _decompose_hangul(text: Column) -> Column:
-    """Hangul syllables replaced by their conjoining jamo; other text unchanged.
+def _rare_class() -> str:
+    """A regex class of the characters :func:`_decompose_rare` rewrites."""
+    return "[" + "".join(quote_regex(c) for c in multi_fold_table()) + "가-힣]"
 
-    The text is cut into single syllables and runs of anything else (so surrogate pairs stay
-    whole), each syllable is decomposed arithmetically and the pieces are joined again.
+
+def _decompose_rare(text: Column) -> Column:
+    """Hangul syllables replaced by their conjoining jamo and multi-character foldings applied.
+
+    The text is cut into single rare characters and runs of anything else (so surrogate pairs stay
+    whole); each rare character is rewritten and the pieces are joined again.
     """
-    pieces = F.regexp_extract_all(text, F.lit(f"{HANGUL_SYLLABLE}|[^가-힣]+"), 0)
+    rare = _rare_class()
+    pieces = F.regexp_extract_all(text, F.lit(f"{rare}|[^{rare[1:]}+"), 0)
+    table = F.create_map(*[F.lit(x) for kv in multi_fold_table().items() for x in kv])
 
     def piece(p: Column) -> Column:
         index = F.ascii(p) - F.lit(HANGUL_FIRST)
@@ -140,7 +147,9 @@ def _decompose_hangul(text: Column) -> Column:
         vowel = _bmp_char(F.floor((index % per_lead) / HANGUL_T_COUNT) + HANGUL_V_BASE)
         trail = index % HANGUL_T_COUNT
         tail = F.when(trail > 0, _bmp_char(trail + HANGUL_T_BASE)).otherwise(F.lit(""))
-        return F.when(p.rlike(f"^{HANGUL_SYLLABLE}$"), F.concat(lead, vowel, tail)).otherwise(p)
+        syllable = F.concat(lead, vowel, tail)
+        return F.when(p.rlike(f"^{HANGUL_SYLLABLE}$"), syllable).otherwise(
+            F.coalesce(F.try_element_at(table, p), p))
 
     return F.array_join(F.transform(pieces, piece), "")
 
@@ -154,18 +163,12 @@ def fold_accents(text: Column) -> Column:
     """Canonical decomposition with nonspacing marks (Mn) removed, so ``ñ`` becomes ``n``.
 
     One-to-one foldings are a ``translate``; the rare characters that fold to several characters
-    and Hangul syllables are rewritten only on rows that contain them.
+    (Hangul syllables, a few vowel signs) are rewritten only on rows that contain them. ``text`` is
+    read up to three times, so pass a column reference rather than a computed expression.
     """
     src, dst = fold_table()
-    folded = F.translate(text, src, dst)
-    multi = multi_fold_table()
-    rewritten = folded
-    for c, d in multi.items():
-        rewritten = F.regexp_replace(rewritten, quote_regex(c), d.replace("\\", "\\\\").replace("$", "\\$"))
-    folded = F.when(folded.rlike("[" + "".join(quote_regex(c) for c in multi) + "]"), rewritten) \
-        .otherwise(folded)
-    folded = F.when(folded.rlike(HANGUL_SYLLABLE), _decompose_hangul(folded)).otherwise(folded)
-    return F.regexp_replace(folded, r"\p{Mn}", "")
+    expanded = F.when(text.rlike(_rare_class()), _decompose_rare(text)).otherwise(text)
+    return F.regexp_replace(F.translate(expanded, src, dst), r"\p{Mn}", "")
 
 
 def normalize_term(term: str) -> str:

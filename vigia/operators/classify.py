@@ -27,12 +27,23 @@ def clean_posts(df: DataFrame, text_col: str = "text", out: str = "cleaned") ->
 
 def fold_posts(df: DataFrame, text_col: str = "text", out: str = "folded") -> DataFrame:
     """Add the cleaned text with accents removed."""
-    return df.withColumn(out, T.fold_accents(T.clean_text(F.col(text_col))))
+    cleaned = df.withColumn("_cleaned", T.clean_text(F.col(text_col)))
+    return cleaned.withColumn(out, T.fold_accents(F.col("_cleaned"))).drop("_cleaned")
+
+
+def _bound(df: DataFrame, value, name: str) -> DataFrame:
+    """Add ``value`` as column ``name`` through a one-row generator.
+
+    A filter on a column derived from a projection is rewritten by the optimizer in terms of the
+    projection's expressions, so every reference would recompute the text cleaning. A generator's
+    output is a plain column to the filters above it, so the cleaning runs once per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
 def with_text_forms(df: DataFrame, text_col: str = "text") -> DataFrame:
-    cleaned = clean_posts(df, text_col, "cleaned")
-    return cleaned.withColumn("folded", T.fold_accents(F.col("cleaned")))
+    cleaned = _bound(df, T.clean_text(F.col(text_col)), "cleaned")
+    return _bound(cleaned, T.fold_accents(F.col("cleaned")), "folded")
 
 
 def match_terms(df: DataFrame, terms, text_col: str = "text", out: str = "matched") -> DataFrame:
@@ -142,8 +153,8 @@ def classify_topics(df: DataFrame, lexicon: Lexicon = DEFAULT, text_col: str = "
 
     URLs and mentions are not removed and no plural ending is allowed.
     """
-    folded = T.fold_accents(F.lower(F.coalesce(F.col(text_col), F.lit(""))))
-    staged = df.withColumn("_topic_text", folded).withColumn(
+    lowered = df.withColumn("_topic_text", F.lower(F.coalesce(F.col(text_col), F.lit(""))))
+    staged = lowered.withColumn("_topic_text", T.fold_accents(F.col("_topic_text"))).withColumn(
         "_topic_words", F.split(F.col("_topic_text"), f"[^{T.WORD}]+"))
     found = staged.withColumn(
         "_topics_found", T.labels_by_words(F.col("_topic_words"), F.col("_topic_text"), lexicon.topics))
