@@ -123,6 +123,42 @@ def test_components_of_a_small_graph(spark):
                    "m": ("m", 2), "z": ("m", 2)}
 
 
+def _components_by_search(edges):
+    """Smallest reachable vertex of every endpoint, by breadth-first search."""
+    adjacent = {}
+    for a, b in edges:
+        if a is None or b is None:
+            continue
+        adjacent.setdefault(a, set()).add(b)
+        adjacent.setdefault(b, set()).add(a)
+    result = {}
+    for start in adjacent:
+        seen, frontier = {start}, [start]
+        while frontier:
+            frontier = [n for v in frontier for n in adjacent[v] if n not in seen]
+            seen.update(frontier)
+        result[start] = min(seen)
+    return result
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_match_search_on_long_paths_and_random_graphs(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    names = [f"t{i:03d}" for i in range(300)]
+    rng.shuffle(names)
+    path = list(zip(names[:120], names[1:121]))  # diameter 119, vertex order scrambled
+    loose = [(rng.choice(names[121:]), rng.choice(names[121:])) for _ in range(150)]
+    odd = [("t999", "t999"), (None, "t001"), (path[0][1], path[0][0]), path[3]]
+    edges = path + loose + odd
+    df = spark.createDataFrame([(a, b, 1) for a, b in edges], "word1 string, word2 string, count bigint")
+    got = {r["id"]: (r["component"], r["size"]) for r in R.term_graph_components(df).collect()}
+    expected = _components_by_search(edges)
+    sizes = Counter(expected.values())
+    assert got == {v: (c, sizes[c]) for v, c in expected.items()}
+
+
 def test_party_mentions_and_sentiment(spark, history, expected_history):
     rows = []
     for _, r in expected_history[expected_history["text"].notna()].iterrows():
