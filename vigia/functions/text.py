@@ -130,6 +130,13 @@ def _rare_class() -> str:
     return "[" + "".join(quote_regex(c) for c in multi_fold_table()) + "가-힣]"
 
 
+def _rare_test() -> str:
+    """A regex finding a rare character; one range test rejects every other character first
+    (a class of single characters is tested one by one)."""
+    rare = [ord(c) for c in multi_fold_table()] + [HANGUL_FIRST, HANGUL_LAST]
+    return f"(?=[{chr(min(rare))}-{chr(max(rare))}]){_rare_class()}"
+
+
 def _decompose_rare(text: Column) -> Column:
     """Hangul syllables replaced by their conjoining jamo and multi-character foldings applied.
 
@@ -167,7 +174,7 @@ def fold_accents(text: Column) -> Column:
     read up to three times, so pass a column reference rather than a computed expression.
     """
     src, dst = fold_table()
-    expanded = F.when(text.rlike(_rare_class()), _decompose_rare(text)).otherwise(text)
+    expanded = F.when(text.rlike(_rare_test()), _decompose_rare(text)).otherwise(text)
     return F.regexp_replace(F.translate(expanded, src, dst), r"\p{Mn}", "")
 
 
