@@ -204,3 +204,20 @@ def test_high_risk_ranks(spark):
         "current_timestamp() as last_seen")
     got = [(r["author"], r["risk_rank"]) for r in R.high_risk_users(scores).collect()]
     assert got == [("a", 1), ("b", 1), ("c", 3)]
+
+
+def test_report_cycle_writes_each_report_once(spark, sf001, scratch_dir):
+    import json
+    import os
+
+    from vigia.plans import batch
+
+    got = {r["report"]: (r["file"], r["records"])
+           for r in batch.batch_report_cycle(spark, sf001, scratch_dir).collect()}
+    assert got == {name: (file, 1) for name, file in batch.REPORT_FILES.items()}
+    folder = os.path.join(scratch_dir, batch.REPORT_FILES["keywords"])
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    with open(os.path.join(folder, parts[0])) as fh:
+        written = json.loads(fh.readline())
+    ranked = [(r["word"], r["count"]) for r in batch.top_keywords(spark, sf001).orderBy("rank").collect()]
+    assert [(w["word"], w["count"]) for w in written["top_hate_keywords"]] == ranked

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,10 +187,15 @@ def batch_report_cycle(spark: SparkSession, root: str, out: str | None = None) -
 
     folder = out or work_path(spark, "reports")
     reports = five_reports(persisted_history(spark, root))
-    rows = []
-    for name, doc in reports.items():
-        path = write_report(doc, folder, REPORT_FILES[name])
-        rows.append((name, REPORT_FILES[name], spark.read.json(path).count()))
+
+    def publish(name: str) -> tuple[str, str, int]:
+        path = write_report(reports[name], folder, REPORT_FILES[name])
+        return name, REPORT_FILES[name], spark.read.json(path).count()
+
+    # The reports are independent small jobs over the shared history; submitting them together
+    # lets the scheduler fill the cluster instead of running one narrow job at a time.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        rows = list(pool.map(publish, list(reports)))
     return spark.createDataFrame(rows, "report string, file string, records bigint")
 
 
