@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,13 @@ def read_table(spark: SparkSession, sinks: Sinks, name: str) -> DataFrame:
     return df
 
 
+def run_together(tasks: list[Callable[[], None]]) -> None:
+    """Run independent Spark writes as concurrent jobs; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
           trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
     writer = (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
@@ -131,20 +139,29 @@ def hate_detector(spark: SparkSession, records: DataFrame, sinks: Sinks, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(TP.quarantine(batch), sinks.table("quarantine"), batch_id)
         scored = C.flags(C.with_scores(TP.parse_posts(batch), lexicon)).withColumn(
             "processed_at", processing_time(clock)).persist()
         classified = classified_from_scored(scored, clock)
+        # The first write classifies the batch and fills the cache; the other outputs only read
+        # the cached rows and are written together.
         write_batch(classified, sinks.table("classified"), batch_id)
-        _publish(classified.select(*CLASSIFIED_FIELDS), TP.CLASSIFIED_TOPIC, sinks, batch_id)
+        writes = [
+            lambda: write_batch(TP.quarantine(batch), sinks.table("quarantine"), batch_id),
+            lambda: _publish(classified.select(*CLASSIFIED_FIELDS), TP.CLASSIFIED_TOPIC, sinks,
+                             batch_id),
+            lambda: write_batch(M.running_totals(scored), sinks.table("running_totals"), batch_id),
+            lambda: write_batch(M.volume_by_provenance(scored), sinks.table("volume_by_provenance"),
+                                batch_id),
+            lambda: write_batch(M.throughput_per_minute(scored), sinks.table("throughput_per_minute"),
+                                batch_id),
+            lambda: write_batch(M.rates_per_second(scored), sinks.table("rates_per_second"), batch_id),
+            lambda: write_batch(M.live_feed(scored, feed_size), sinks.table("live_feed"), batch_id),
+        ]
         if jsonl:
-            write_jsonl(classified.select(*CLASSIFIED_FIELDS),
-                        f"{jsonl.rstrip('/')}/batch={int(batch_id)}", mode="overwrite")
-        write_batch(M.running_totals(scored), sinks.table("running_totals"), batch_id)
-        write_batch(M.volume_by_provenance(scored), sinks.table("volume_by_provenance"), batch_id)
-        write_batch(M.throughput_per_minute(scored), sinks.table("throughput_per_minute"), batch_id)
-        write_batch(M.rates_per_second(scored), sinks.table("rates_per_second"), batch_id)
-        write_batch(M.live_feed(scored, feed_size), sinks.table("live_feed"), batch_id)
+            writes.append(lambda: write_jsonl(classified.select(*CLASSIFIED_FIELDS),
+                                              f"{jsonl.rstrip('/')}/batch={int(batch_id)}",
+                                              mode="overwrite"))
+        run_together(writes)
         scored.unpersist()
         batch.unpersist()
 
