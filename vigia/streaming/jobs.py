@@ -404,16 +404,18 @@ def topic_classifier(spark: SparkSession, records: DataFrame, sinks: Sinks, chec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(TP.quarantine(batch), sinks.table("quarantine"), batch_id)
         posts = C.classify_topics(TP.parse_posts(batch), lexicon).persist()
         events = posts.select("post_id", "topics", F.col("broker_ts").alias("classified_at"))
         write_batch(events, sinks.table("topic_events"), batch_id)
-        _publish(events, TP.METRICS_TOPIC, sinks, batch_id)
         counts = explode_present(posts, F.col("topics"), "topic").groupBy("topic").agg(
             F.count(F.lit(1)).alias("posts"))
-        write_batch(counts, sinks.table("topic_counts"), batch_id)
-        write_batch(M.recent_by_topic(posts, recent, time_col="broker_ts"),
-                    sinks.table("recent_by_topic"), batch_id)
+        run_together([
+            lambda: write_batch(TP.quarantine(batch), sinks.table("quarantine"), batch_id),
+            lambda: _publish(events, TP.METRICS_TOPIC, sinks, batch_id),
+            lambda: write_batch(counts, sinks.table("topic_counts"), batch_id),
+            lambda: write_batch(M.recent_by_topic(posts, recent, time_col="broker_ts"),
+                                sinks.table("recent_by_topic"), batch_id),
+        ])
         posts.unpersist()
         batch.unpersist()
 
