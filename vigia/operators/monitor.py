@@ -43,16 +43,32 @@ def _count(flag: str) -> Column:
 
 def sliding_trends(df: DataFrame, size_s: int = 60, slide_s: int = 10,
                    time_col: str = "processed_at") -> DataFrame:
-    """Flag counts per sliding window; ``total`` is the sum of the four counts, not the post count."""
-    win = F.window(time_col, f"{size_s} seconds", f"{slide_s} seconds")
-    agg = df.groupBy(win.alias("w")).agg(
+    """Flag counts per sliding window; ``total`` is the sum of the four counts, not the post count.
+
+    Windows start at multiples of ``slide_s`` since the epoch and cover ``size_s`` (a multiple of
+    ``slide_s``); a window is present when a post falls in it. Posts are counted once per
+    ``slide_s`` bucket, and each bucket's counts are added to the ``size_s / slide_s`` windows that
+    cover it, so no post is copied once per window.
+    """
+    if size_s % slide_s:
+        raise ValueError("size_s must be a multiple of slide_s")
+    flags = ["hate_count", "terruco_count", "discrimination_count", "political_count"]
+    slide_us, size_us = slide_s * 1_000_000, size_s * 1_000_000
+    us = F.unix_micros(F.col(time_col))
+    buckets = df.filter(F.col(time_col).isNotNull()).groupBy(
+        (us - F.pmod(us, F.lit(slide_us))).alias("_bucket")).agg(
         _count("is_hate_speech").alias("hate_count"),
         _count("is_terruco").alias("terruco_count"),
         _count("is_discrimination").alias("discrimination_count"),
         _count("is_political").alias("political_count"),
     )
+    covering = buckets.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))).alias("_k"))
+    agg = covering.groupBy((F.col("_bucket") - F.col("_k") * slide_us).alias("_start")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in flags])
     return agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + size_us).alias("window_end"),
         F.lit(size_s).cast("long").alias("window_seconds"),
         "hate_count", "terruco_count", "discrimination_count", "political_count",
         (F.col("hate_count") + F.col("terruco_count") + F.col("discrimination_count")
