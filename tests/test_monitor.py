@@ -96,6 +96,39 @@ def test_burst_alerts_examples(spark):
     assert [(s["author"], s["toxic_points"], s["share"]) for s in shares] == [("a", 6, 1.0)]
 
 
+def _recurrence_by_loop(rows, size_s=30, threshold=5, min_windows=2):
+    points = Counter()
+    for author, ts, hate, terruco in rows:
+        end = (int(ts.timestamp()) // size_s + 1) * size_s * 1000
+        points[(end, author or "")] += int(hate) + int(terruco)
+    totals = Counter()
+    for (end, _), p in points.items():
+        totals[end] += p
+    per = {}
+    for (end, author), p in points.items():
+        if p > 0 and totals[end] >= threshold:
+            w, tp, share, first, last = per.get(author, (0, 0, 0.0, end, end))
+            per[author] = (w + 1, tp + p, max(share, p / totals[end]), min(first, end), max(last, end))
+    kept = sorted(((a, *v) for a, v in per.items() if v[0] >= min_windows),
+                  key=lambda r: (-r[1], -r[2], r[0]))
+    return [(i + 1, *r) for i, r in enumerate(kept)]
+
+
+def test_author_burst_recurrence_matches_a_loop(spark, flagged_odd):
+    rng = np.random.default_rng(11)
+    authors = ["ana", "ben", None, "", "cruz"]  # made-up authors; None and '' both count as ''
+    rows = [(authors[int(rng.integers(0, 5))], T0 + dt.timedelta(seconds=int(rng.integers(0, 600))),
+             bool(rng.integers(0, 2)), bool(rng.integers(0, 3) == 0)) for _ in range(400)]
+    rows += rows[:20]  # repeated posts count again
+    df = spark.createDataFrame(rows, "author string, processed_at timestamp, is_hate_speech boolean, "
+                                     "is_terruco boolean")
+    got = [tuple(r) for r in M.author_burst_recurrence(M.burst_authors(df)).collect()]
+    assert sorted(got) == _recurrence_by_loop(rows)
+    landed = flagged_odd.select("author", "processed_at", "is_hate_speech", "is_terruco").collect()
+    got = [tuple(r) for r in M.author_burst_recurrence(M.burst_authors(flagged_odd)).collect()]
+    assert sorted(got) == _recurrence_by_loop([tuple(r) for r in landed])
+
+
 def test_window_counts_match_brute_force(flagged_odd):
     pdf = flagged_odd.select("processed_at", "is_hate_speech", "is_terruco", "is_discrimination",
                              "is_political").toPandas()

@@ -145,6 +145,27 @@ def burst_authors(df: DataFrame, size_s: int = 30, threshold: int = 5,
         (F.col("toxic_points").cast("double") / F.col("_total").cast("double")).alias("share"))
 
 
+def author_burst_recurrence(bursts: DataFrame, min_windows: int = 2) -> DataFrame:
+    """Authors who drive toxic bursts again and again, from :func:`burst_authors` rows.
+
+    Per author with at least ``min_windows`` burst windows: the number of windows, the toxic points
+    over them, the largest share held in one window and the first and last window end. ``rank``
+    orders by windows, then points (descending), then author; it is a distributed row position, so
+    the ranking never gathers the authors into one task.
+    """
+    per = bursts.groupBy("author").agg(
+        F.count(F.lit(1)).alias("burst_windows"),
+        F.sum("toxic_points").cast("long").alias("toxic_points"),
+        F.max("share").alias("max_share"),
+        F.min("window_end").alias("first_window_end"),
+        F.max("window_end").alias("last_window_end"),
+    ).filter(F.col("burst_windows") >= min_windows)
+    order = [F.col("burst_windows").desc(), F.col("toxic_points").desc(), F.col("author").asc()]
+    return with_position(per, order, "rank").select(
+        "rank", "author", "burst_windows", "toxic_points", "max_share", "first_window_end",
+        "last_window_end")
+
+
 def running_totals(df: DataFrame) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("processed"),

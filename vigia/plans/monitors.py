@@ -43,6 +43,11 @@ def burst_authors(spark: SparkSession, root: str) -> DataFrame:
     return M.burst_authors(_flagged(spark, root))
 
 
+def author_burst_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Authors behind two or more burst windows, ranked by windows and toxic points."""
+    return M.author_burst_recurrence(M.burst_authors(_flagged(spark, root)))
+
+
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime counters of processed posts and of each flag."""
     return M.running_totals(_flagged(spark, root))

@@ -471,6 +471,14 @@ b AS (SELECT *, sum(toxic_points) OVER (PARTITION BY end_s) AS total FROM a WHER
 SELECT end_s * 1000 AS window_end, author, toxic_points, toxic_points::DOUBLE / total AS share
 FROM b WHERE total >= 5"""
 
+AUTHOR_BURST_RECURRENCE = f"""WITH ba AS ({BURST_AUTHORS}),
+per AS (SELECT author, count(*)::BIGINT AS burst_windows, sum(toxic_points)::BIGINT AS toxic_points,
+               max(share) AS max_share, min(window_end) AS first_window_end,
+               max(window_end) AS last_window_end
+        FROM ba GROUP BY author HAVING count(*) >= 2)
+SELECT row_number() OVER (ORDER BY burst_windows DESC, toxic_points DESC, author)::BIGINT AS rank, *
+FROM per"""
+
 _TIMELINE = f"""{_FLAGGED},
 n AS (SELECT floor(max(epoch(t)))::BIGINT + 2 AS now FROM fl),
 p AS (SELECT now - 30 * 2 - 1 AS start FROM n),
@@ -524,6 +532,7 @@ BY_JOB.update({
     "detect_peaks": DETECT_PEAKS,
     "latency_stats": LATENCY_STATS,
     "burst_authors": BURST_AUTHORS,
+    "author_burst_recurrence": AUTHOR_BURST_RECURRENCE,
     "timeline": TIMELINE,
     "timeline_trend": TIMELINE_TREND,
     "reddit_bulk_corpus": REDDIT_BULK_CORPUS,
