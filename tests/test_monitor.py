@@ -189,3 +189,29 @@ def test_timeline_and_trend(spark):
     trend = {r["series"]: r for r in S.timeline_trend(rates, now, 60).collect()}
     assert trend["total"]["trend"] == 200.0 and trend["total"]["current"] == 3
     assert trend["hate"]["trend"] == 0.0 and trend["terruco"]["trend"] == 0.0
+
+
+def _within_rank(values, q, got, tolerance=0.01):
+    ordered = sorted(values)
+    n = len(ordered)
+    target = max(1, -(-int(q * 1000) * n // 1000))
+    ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
+    return any(abs(r - target) <= tolerance * n + 1e-9 for r in ranks)
+
+
+def test_latency_quantiles_per_platform_match_sorted_values(spark, odd):
+    from pyspark.sql import functions as F
+
+    posts = read_table(spark, odd, "raw_posts").withColumn("processed_at", F.col("broker_ts"))
+    lat = M.with_latency(posts)
+    platform = F.coalesce(F.col("source"), F.lit("unknown")).alias("source")
+    got = M.latency_quantiles(lat, by=[platform]).collect()
+    pdf = lat.select(F.coalesce("source", F.lit("unknown")).alias("source"),
+                     F.date_trunc("hour", "processed_at").alias("hour"), "latency_us").toPandas()
+    groups = {k: [v / 1000.0 for v in g["latency_us"]] for k, g in pdf.groupby(["source", "hour"])}
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r["source"], r["hour_start"])]
+        assert r["posts"] == len(values)
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            assert _within_rank(values, q, r[col]), (r["source"], r["hour_start"], col)

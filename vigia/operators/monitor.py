@@ -355,14 +355,20 @@ def latency_stats(df: DataFrame, last: int = 1000, sla_ms: int = 2000, small: in
 # Approximate reporting at scale
 # ---------------------------------------------------------------------------------------------
 
-def latency_quantiles(df: DataFrame, time_col: str = "processed_at", accuracy: int = 10_000) -> DataFrame:
+def latency_quantiles(df: DataFrame, time_col: str = "processed_at", accuracy: int = 10_000,
+                      by: Sequence[Column] = ()) -> DataFrame:
     """Hourly p50/p95/p99 latency (ms) from mergeable quantile sketches; relative rank error
-    ``1 / accuracy``."""
+    ``1 / accuracy``. ``by`` adds grouping columns before the hour (e.g. the platform).
+
+    Each task keeps one bounded sketch per group and the shuffle merges sketches, so a group that
+    holds most of the posts costs no more memory than a small one.
+    """
     ms = F.col("latency_us").cast("double") / 1000.0
     q = F.percentile_approx(ms, [0.5, 0.95, 0.99], accuracy)
-    agg = df.groupBy(F.date_trunc("hour", F.col(time_col)).alias("hour_start")).agg(
+    agg = df.groupBy(*by, F.date_trunc("hour", F.col(time_col)).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("posts"), q.alias("q"))
-    return agg.select("hour_start", "posts", F.col("q")[0].alias("p50_ms"),
+    keys = [c for c in agg.columns if c not in ("posts", "q")]
+    return agg.select(*keys, "posts", F.col("q")[0].alias("p50_ms"),
                       F.col("q")[1].alias("p95_ms"), F.col("q")[2].alias("p99_ms"))
 
 

@@ -99,6 +99,12 @@ def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return M.latency_quantiles(_with_latency(spark, root))
 
 
+def source_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Latency median, p95 and p99 per platform and hour, to tell which producer lags."""
+    platform = F.coalesce(F.col("source"), F.lit("unknown")).alias("source")
+    return M.latency_quantiles(_with_latency(spark, root), by=[platform])
+
+
 def distinct_authors_approx(spark: SparkSession, root: str) -> DataFrame:
     """Distinct authors per day and platform."""
     return M.distinct_authors(inputs.table(spark, root, "raw_posts"), "broker_ts")
