@@ -263,7 +263,10 @@ def find_patterns(cleaned: Column, patterns: Sequence[str]) -> Column:
         return empty_strings()
     bounded = [NOT_WORD_BEFORE + "(?:" + p + ")" + NOT_WORD_AFTER for p in patterns]
     found = F.concat(*[F.regexp_extract_all(cleaned, F.lit(p), 0) for p in bounded])
-    return F.when(cleaned.rlike("|".join(bounded)), found).otherwise(empty_strings())
+    # One boundary test around the alternation finds the same rows as the alternation of bounded
+    # patterns (backtracking still tries every pattern) at half the cost.
+    any_bounded = NOT_WORD_BEFORE + "(?:" + "|".join(patterns) + ")" + NOT_WORD_AFTER
+    return F.when(cleaned.rlike(any_bounded), found).otherwise(empty_strings())
 
 
 def labels_by_words(words: Column, text: Column, groups: Sequence[tuple[str, Sequence[str]]]) -> Column:
@@ -295,20 +298,30 @@ def sentiment_sum(cleaned: Column, positive: Sequence[str], negative: Sequence[s
     """Sum of +1 per positive and -1 per negative token, the sign flipped right after a negation.
 
     Counted with four non-consuming regex scans over the space-padded cleaned text (tokens are
-    exact, so boundaries are spaces): ``P - 2*P_negated - N + 2*N_negated``.
+    exact, so boundaries are spaces): ``P - 2*P_negated - N + 2*N_negated``. A scan runs only when
+    the tokens include one of its words (and a negation, for the negated counts), a hash-set test
+    that skips it for most posts.
     """
     padded = F.concat(F.lit(" "), cleaned, F.lit(" "))
+    tokens = F.split(cleaned, " ")
 
     def words(ws: Sequence[str]) -> str:
         return "(?:" + "|".join(quote_regex(w) for w in ws) + ")"
 
+    def present(ws: Sequence[str]) -> Column:
+        if any(" " in w for w in ws):
+            return F.lit(True)
+        return F.arrays_overlap(tokens, F.array(*[F.lit(w) for w in ws]))
+
     def count(ws: Sequence[str], negated: bool) -> Column:
         if not ws:
             return F.lit(0)
         before = f"(?<= {words(negations)} )" if negated and negations else "(?<= )"
         if negated and not negations:
             return F.lit(0)
-        return F.regexp_count(padded, F.lit(before + words(ws) + "(?= )"))
+        need = present(ws) & present(negations) if negated else present(ws)
+        scan = F.regexp_count(padded, F.lit(before + words(ws) + "(?= )"))
+        return F.when(need, scan).otherwise(F.lit(0))
 
     return (count(positive, False) - count(positive, True) * 2
             - count(negative, False) + count(negative, True) * 2)
