@@ -228,10 +228,25 @@ def _word_test(words: Column, folded: Column, terms: Sequence[str], plural: bool
         spellings = list(dict.fromkeys(v for t in single for v in _variants(t, plural)))
         test = F.arrays_overlap(words, F.array(*[F.lit(v) for v in spellings]))
     if phrases:
-        test = test | has_any_term(folded, phrases, plural)
+        test = test | (_first_words_present(words, phrases) & has_any_term(folded, phrases, plural))
     return test
 
 
+def _first_words_present(words: Column, phrases: Sequence[str]) -> Column:
+    """A necessary condition for a phrase match: some phrase's first word is one of ``words``.
+
+    Folded text is words and single spaces, so a phrase of words occurs only where its first word
+    is a whole word. Phrases of other shapes give no condition.
+    """
+    firsts = []
+    for phrase in phrases:
+        parts = normalize_term(phrase).split(" ")
+        if not all(part and _is_word(part) for part in parts):
+            return F.lit(True)
+        firsts.append(parts[0])
+    return F.arrays_overlap(words, F.array(*[F.lit(w) for w in dict.fromkeys(firsts)]))
+
+
 def match_terms_by_words(words: Column, folded: Column, terms: Sequence[str]) -> Column:
     """The same result as :func:`match_terms`, for text whose word runs are ``words``.
 
