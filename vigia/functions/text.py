@@ -299,7 +299,8 @@ def labels_by_words(words: Column, text: Column, groups: Sequence[tuple[str, Seq
         if single:
             test = F.arrays_overlap(words, F.array(*[F.lit(t) for t in single]))
         if phrases:
-            test = test | has_any_term(text, phrases, plural=False)
+            test = test | (_first_words_present(words, phrases)
+                           & has_any_term(text, phrases, plural=False))
         checks.append(F.when(test, F.lit(label)))
     return present(checks)
 
