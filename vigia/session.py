@@ -22,6 +22,13 @@ RECOMMENDED_CONF: dict[str, str] = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Settings fixed when the session starts: concurrent jobs (the report cycle, per-batch stream
+# outputs) share executors fairly instead of queueing behind the first one.
+STARTUP_CONF: dict[str, str] = {
+    "spark.scheduler.mode": "FAIR",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "vigia",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -29,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "vigia",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **STARTUP_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_recommended(spark)
