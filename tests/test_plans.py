@@ -42,3 +42,11 @@ def test_topic_explode_does_not_repeat_matching_below_the_shuffle(spark, sf001):
 def test_filters_on_the_analysis_clean_the_text_once(spark, sf001):
     plan = plan_of(batch.top_keywords(spark, sf001))
     assert plan.count("translate(") == 1 and plan.count("(?:http|www)") == 1
+
+
+def test_sliding_windows_do_not_copy_posts_per_window(spark, sf001):
+    plan = plan_of(monitors.sliding_trends(spark, sf001))
+    assert "Expand" not in plan
+    # The only generator spreads bucket counts: the bucket aggregation (partial and final) is below it.
+    below_generator = plan.split("Generate explode")[1]
+    assert plan.count("Generate explode") == 1 and below_generator.count("HashAggregate") >= 2
