@@ -50,3 +50,8 @@ def test_sliding_windows_do_not_copy_posts_per_window(spark, sf001):
     # The only generator spreads bucket counts: the bucket aggregation (partial and final) is below it.
     below_generator = plan.split("Generate explode")[1]
     assert plan.count("Generate explode") == 1 and below_generator.count("HashAggregate") >= 2
+
+
+def test_component_rounds_read_checkpointed_edges(spark, sf001):
+    plan = plan_of(batch.term_graph_components(spark, sf001))
+    assert "translate(" not in plan and "FileScan parquet" not in plan
