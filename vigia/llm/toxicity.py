@@ -205,7 +205,7 @@ def _calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(texts: list[str], labels: np.ndarray, steps: int = 320, rate: float = 0.01, seed: int = 7) -> Network:
+def train(texts: list[str], labels: np.ndarray, steps: int = 320, rate: float = 0.01, decay: float = 1e-4, seed: int = 7) -> Network:
     """Fit the network: one half of the texts sets the inputs' priors, the other half trains the weights
     on each text's most suspicious window and random clean ones, then calibrates whole-text scores. At the
     end all texts set the priors.
@@ -232,10 +232,16 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 320, rate: float =
     worst = ranked[first]
     spare = np.flatnonzero(target[owner] == 0)
     chosen = np.concatenate([worst, rng.choice(spare, min(len(spare), 3 * len(worst)), replace=False)])
+    # One harmless word over and over is harmless too.
+    harmless = np.setdiff1d(at[spare], np.append(at[target[owner] == 1], -1))
+    dull = np.repeat(rng.choice(harmless, (len(worst), 1)) if len(harmless) else np.zeros((0, 1), np.int64), WINDOW, axis=1)
+    at = np.concatenate([at[chosen], dull.reshape(-1, WINDOW)])
+    wanted = np.concatenate([target[owner[chosen]], np.zeros(len(at) - len(chosen), np.float32)])
+    start = {k: net.w[k].copy() for k in priors}
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.w.items()}
-    batches = max(1, len(chosen) // 128)
+    batches = max(1, len(at) // 128)
     for epoch in range(-(-steps // batches)):
-        for step, part in enumerate(np.array_split(rng.permutation(chosen), batches), epoch * batches + 1):
+        for step, part in enumerate(np.array_split(rng.permutation(len(at)), batches), epoch * batches + 1):
             used, inverse = np.unique(at[part], return_inverse=True)
             inverse = inverse.reshape(at[part].shape)
             pad = used[0] == -1
@@ -245,8 +251,9 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 320, rate: float =
             begin = np.concatenate(([0], np.cumsum(counts)))[:-1]
             runs = b.runs[np.repeat(ends[words] - begin, counts) + np.arange(counts.sum())]
             small = Batch(b.words[words], runs, begin, b.flat, b.sizes)
-            for k, g in net.gradient(small, inverse - pad, target[owner[part]]).items():
+            for k, g in net.gradient(small, inverse - pad, wanted[part]).items():
                 m, v = moments[k]
+                g += decay * net.w[k] if k not in priors else decay * (net.w[k] - start[k])
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 net.w[k] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
