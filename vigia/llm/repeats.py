@@ -174,13 +174,14 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     (``id``, ``text``) that repeats an earlier one for at least ``window`` words."""
     ship_python_code()
     blocks = stored(_blocks(docs, window), "blocks")
-    shared = blocks.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter(
-        "low < high").select("anchor")
+    # Keys found by an aggregation are stored before they are joined, so that a join can split a hot key.
+    shared = stored(blocks.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter(
+        "low < high").select("anchor"), "shared-anchors")
     shared = stored(blocks.join(shared, "anchor"), "shared-blocks")
     # Copies of a block follow from its first document, so each different block is matched once.
-    distinct = shared.groupBy("anchor", "digest").agg(F.min(F.struct("id", "start", "n")).alias("b"))
-    crowded = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > CROWD).select(
-        "anchor", F.lit(True).alias("crowded"))
+    distinct = stored(shared.groupBy("anchor", "digest").agg(F.min(F.struct("id", "start", "n")).alias("b")), "distinct-blocks")
+    crowded = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > CROWD).select(
+        "anchor", F.lit(True).alias("crowded")), "crowded-anchors")
     wanted = distinct.join(crowded, "anchor", "left").select("anchor", "digest", "b.*", "crowded").groupBy("id").agg(
         F.collect_list(F.struct("anchor", "digest", "start", "n", "crowded")).alias("blocks"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
