@@ -186,31 +186,37 @@ def test_mastodon_ingest_stream_emits_each_status_once_across_restarts(spark, od
     assert set(ids) == {r["post_id"] for r in I.mastodon_to_posts(statuses).collect()}
 
 
-def test_trend_stream_over_many_batches_keeps_peaks_exact(spark, odd, scratch_dir):
-    store = f"{scratch_dir}/store"
-    records = _store_from(spark, odd, store, parts=4)
-    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/topics")
-    stream = TP.read_topics(spark, TP.RAW_TOPICS, True, store=store, checkpoint=f"{scratch_dir}/src")
-    J.hate_detector(spark, stream, sinks, f"{scratch_dir}/cp", trigger=ONCE).awaitTermination()
-    # Land the classified topic again in time order, so a multi-batch run sees windows in order.
-    classified_rows = J.read_table(spark, sinks, "classified")
-    ordered = f"{scratch_dir}/ordered"
-    bucket = F.floor(F.unix_seconds("processed_at") / (3 * 86400))
-    for b in sorted(r[0] for r in classified_rows.select(bucket).distinct().collect()):
-        part = classified_rows.filter(bucket == b).select(*CLASSIFIED_FIELDS)
-        part.select(F.lit(TP.CLASSIFIED_TOPIC).alias("topic"), F.lit(0).alias("kafka_partition"),
-                    F.lit(0).cast("long").alias("kafka_offset"), F.col("processed_at").alias("broker_ts"),
-                    F.lit(None).cast("string").alias("msg_key"),
-                    TP.json_value(CLASSIFIED_FIELDS).alias("value")).coalesce(1).write.mode(
-            "append").parquet(ordered)
-    trend_sinks = J.Sinks(out=f"{scratch_dir}/trend_out")
-    src = TP.read_topics(spark, [TP.CLASSIFIED_TOPIC], True, store=ordered,
-                         checkpoint=f"{scratch_dir}/tsrc", max_files_per_trigger=1)
+def test_late_records_count_in_trends_peaks_and_bursts(spark, odd, scratch_dir):
     from vigia.sources.files import decode_classified
 
-    J.trend_counter(spark, decode_classified(src), trend_sinks, f"{scratch_dir}/tcp",
-                    trigger=ONCE).awaitTermination()
-    flagged = M.flagged(TP.parse_posts(records.filter(F.col("topic").isin(*TP.RAW_TOPICS))))
-    expected_peaks = _rows(M.detect_peaks(M.sliding_trends(flagged)), ["detected_at", "current_count"])
-    got = J.latest_versions(J.read_table(spark, trend_sinks, "peaks"), ["detected_at"])
-    assert _rows(got, ["detected_at", "current_count"]) == expected_peaks
+    records = read_table(spark, odd, "wire_messages").filter(F.col("topic").isin(*TP.RAW_TOPICS))
+    posts = J.classify_records(TP.parse_posts(records)).select(*CLASSIFIED_FIELDS).cache()
+    low, high = posts.agg(F.min("processed_at"), F.max("processed_at")).first()
+    quarter = F.floor((F.unix_micros("processed_at") - int(low.timestamp() * 1e6)) * 4 / ((high - low).total_seconds() * 1e6 + 1))
+    store = f"{scratch_dir}/newest_first"
+    for part in (3, 2, 1, 0):
+        # Half of each quarter comes with the next batch, so that windows fill up from several batches.
+        posts.filter(F.greatest(F.lit(0), quarter - (F.hash("post_id") % 2 == 0).cast("int")) == part).select(
+            F.lit(TP.CLASSIFIED_TOPIC).alias("topic"), F.lit(0).alias("kafka_partition"), F.lit(0).cast("long").alias("kafka_offset"),
+            F.col("processed_at").alias("broker_ts"), F.lit(None).cast("string").alias("msg_key"),
+            TP.json_value(CLASSIFIED_FIELDS).alias("value")).coalesce(1).write.mode("append").parquet(store)
+    landed = decode_classified(spark.read.parquet(store)).cache()
+    assert landed.select("processed_at").exceptAll(posts.select("processed_at")).count() == 0
+    assert landed.count() == posts.count()
+    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/published")
+    for name, job in (("trends", J.trend_counter), ("bursts", J.burst_detector)):
+        source = TP.read_topics(spark, [TP.CLASSIFIED_TOPIC], True, store=store, checkpoint=f"{scratch_dir}/{name}",
+                                max_files_per_trigger=1)
+        job(spark, decode_classified(source), sinks, f"{scratch_dir}/{name}_cp", trigger=ONCE).awaitTermination()
+    flagged = J._flags(landed)
+    assert J.read_table(spark, sinks, "trend_counts").select("batch").distinct().count() >= 4
+    cols = ["window_start", "total", "hate_count"]
+    assert _rows(J.trends(spark, sinks), cols) == _rows(M.sliding_trends(flagged), cols)
+    cols = ["detected_at", "current_count", "average"]
+    assert _rows(J.peaks(spark, sinks), cols) == _rows(M.detect_peaks(M.sliding_trends(flagged)), cols)
+    cols = ["window_end", "total_toxic"]
+    expected = _rows(M.burst_alerts(flagged), cols)
+    assert _rows(J.bursts(spark, sinks), cols) == expected
+    published = TP.read_topics_bounded(spark, [TP.ALERTS_TOPIC], store=f"{scratch_dir}/published").select(
+        F.get_json_object("value", "$.window_end").cast("long").alias("window_end")).collect()
+    assert sorted(r[0] for r in published) == sorted(r[0] for r in expected)

@@ -41,41 +41,48 @@ def _count(flag: str) -> Column:
 # Windowed counts
 # ---------------------------------------------------------------------------------------------
 
-def sliding_trends(df: DataFrame, size_s: int = 60, slide_s: int = 10,
-                   time_col: str = "processed_at") -> DataFrame:
-    """Flag counts per sliding window; ``total`` is the sum of the four counts, not the post count.
+TREND_COUNTS = ("hate_count", "terruco_count", "discrimination_count", "political_count")
 
-    Windows start at multiples of ``slide_s`` since the epoch and cover ``size_s`` (a multiple of
-    ``slide_s``); a window is present when a post falls in it. Posts are counted once per
-    ``slide_s`` bucket, and each bucket's counts are added to the ``size_s / slide_s`` windows that
-    cover it, so no post is copied once per window.
+
+def slide_counts(df: DataFrame, slide_s: int = 10, time_col: str = "processed_at") -> DataFrame:
+    """Flag counts per ``slide_s`` bucket (``bucket``: its start in microseconds since the epoch).
+
+    Counts of separate parts of the input can be added up.
     """
+    us = F.unix_micros(F.col(time_col))
+    return df.filter(F.col(time_col).isNotNull()).groupBy(
+        (us - F.pmod(us, F.lit(slide_s * 1_000_000))).alias("bucket")).agg(
+        *[_count(flag).alias(name) for flag, name in zip(FLAG_COLUMNS, TREND_COUNTS, strict=True)])
+
+
+def trends_from_counts(buckets: DataFrame, size_s: int = 60, slide_s: int = 10) -> DataFrame:
+    """Sliding windows from bucket counts: each bucket is added to the windows that cover it."""
     if size_s % slide_s:
         raise ValueError("size_s must be a multiple of slide_s")
-    flags = ["hate_count", "terruco_count", "discrimination_count", "political_count"]
-    slide_us, size_us = slide_s * 1_000_000, size_s * 1_000_000
-    us = F.unix_micros(F.col(time_col))
-    buckets = df.filter(F.col(time_col).isNotNull()).groupBy(
-        (us - F.pmod(us, F.lit(slide_us))).alias("_bucket")).agg(
-        _count("is_hate_speech").alias("hate_count"),
-        _count("is_terruco").alias("terruco_count"),
-        _count("is_discrimination").alias("discrimination_count"),
-        _count("is_political").alias("political_count"),
-    )
     covering = buckets.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))).alias("_k"))
-    agg = covering.groupBy((F.col("_bucket") - F.col("_k") * slide_us).alias("_start")).agg(
-        *[F.sum(c).cast("long").alias(c) for c in flags])
+    agg = covering.groupBy((F.col("bucket") - F.col("_k") * slide_s * 1_000_000).alias("_start")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in TREND_COUNTS])
     return agg.select(
         F.timestamp_micros("_start").alias("window_start"),
-        F.timestamp_micros(F.col("_start") + size_us).alias("window_end"),
-        F.lit(size_s).cast("long").alias("window_seconds"),
-        "hate_count", "terruco_count", "discrimination_count", "political_count",
+        F.timestamp_micros(F.col("_start") + size_s * 1_000_000).alias("window_end"),
+        F.lit(size_s).cast("long").alias("window_seconds"), *TREND_COUNTS,
         (F.col("hate_count") + F.col("terruco_count") + F.col("discrimination_count")
          + F.col("political_count")).alias("total"),
     )
 
 
+def sliding_trends(df: DataFrame, size_s: int = 60, slide_s: int = 10,
+                   time_col: str = "processed_at") -> DataFrame:
+    """Flag counts per sliding window; ``total`` is the sum of the four counts, not the post count.
+
+    Windows start at multiples of ``slide_s`` since the epoch and cover ``size_s`` (a multiple of
+    ``slide_s``); a window is present when a post falls in it. Posts are counted once per
+    ``slide_s`` bucket, so no post is copied once per window.
+    """
+    return trends_from_counts(slide_counts(df, slide_s, time_col), size_s, slide_s)
+
+
 def detect_peaks(trends: DataFrame, history: int = 12, min_total: int = 5,
                  bucket_rows: int = 100_000) -> DataFrame:
     """Trend windows whose total exceeds twice the mean of the last ``history`` emitted windows
@@ -110,9 +117,13 @@ def burst_windows(df: DataFrame, size_s: int = 30, time_col: str = "processed_at
 def burst_alerts(df: DataFrame, size_s: int = 30, threshold: int = 5,
                  time_col: str = "processed_at") -> DataFrame:
     """``BURST_DETECTED`` per tumbling window where hate + terruco flags reach ``threshold``."""
-    agg = burst_windows(df, size_s, time_col)
+    return alerts_from_windows(burst_windows(df, size_s, time_col), size_s, threshold)
+
+
+def alerts_from_windows(windows: DataFrame, size_s: int = 30, threshold: int = 5) -> DataFrame:
+    """The alert of each window (``w``, ``hate_count``, ``terruco_count``) that reaches ``threshold``."""
     total = F.col("hate_count") + F.col("terruco_count")
-    return agg.filter(total >= threshold).select(
+    return windows.filter(total >= threshold).select(
         F.lit("BURST_DETECTED").alias("type"),
         F.unix_millis(F.col("w.end")).alias("window_end"),
         "hate_count", "terruco_count",
@@ -257,8 +268,7 @@ def sla_alerts(df: DataFrame, sla_ms: int = 2000, time_col: str = "processed_at"
     over = df.filter(F.col("latency_us") > F.lit(sla_ms * 1000))
     return over.select(
         F.lit("SLA_VIOLATION").alias("type"), us_to_ms(F.col("latency_us")).alias("latency_ms"),
-        F.lit(sla_ms).cast("long").alias("sla_ms"), F.coalesce(F.col("post_id"), F.lit("")).alias(
-            "post_id"), F.col(time_col).alias("timestamp"))
+        F.lit(sla_ms).cast("long").alias("sla_ms"), "post_id", F.col(time_col).alias("timestamp"))
 
 
 LATENCY_STATS_SCHEMA = T.StructType([

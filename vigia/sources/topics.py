@@ -54,8 +54,7 @@ def read_topics(spark: SparkSession, topics: Sequence[str] = RAW_TOPICS, from_ea
     if bootstrap:
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
                   .option("subscribe", ",".join(topics))
-                  .option("startingOffsets", "earliest" if from_earliest else "latest")
-                  .option("failOnDataLoss", "false"))
+                  .option("startingOffsets", "earliest" if from_earliest else "latest"))
         return _from_kafka(reader.load())
     if store is None:
         raise ValueError("give Kafka bootstrap servers or an offline topic store")
@@ -146,8 +145,9 @@ def quarantine(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def json_value(columns: Sequence[str]) -> Column:
-    """One JSON object of the given columns, null fields written as JSON null."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    """One JSON object of the given columns: null fields as JSON null, times to the microsecond."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def post_records(posts: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ each partial result is already aggregated.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -89,14 +88,15 @@ def start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFram
     return writer.start()
 
 
-def _publish(df: DataFrame, topic: str, sinks: Sinks, batch_id: int, key: str | None = None) -> None:
+def _publish(df: DataFrame, topic: str, sinks: Sinks, batch_id: int, key: str | None = None,
+             also: DataFrame | None = None) -> None:
+    """Publish a micro-batch's rows as JSON, those of ``also`` with them: a batch writes a topic once."""
     if not (sinks.bootstrap or sinks.store):
         return
-    value_cols = [c for c in df.columns if c != "batch"]
-    records = df.select(F.lit(topic).alias("topic"),
-                        (F.col(key) if key else F.lit(None)).cast("string").alias("msg_key"),
-                        TP.json_value(value_cols).alias("value"))
-    TP.publish(records, sinks.bootstrap, sinks.store, batch_id)
+    parts = [part.select(F.lit(topic).alias("topic"), (F.col(key) if key else F.lit(None)).cast("string").alias("msg_key"),
+                         TP.json_value([c for c in part.columns if c != "batch"]).alias("value"))
+             for part in (df, also) if part is not None]
+    TP.publish(parts[0] if also is None else parts[0].union(parts[1]), sinks.bootstrap, sinks.store, batch_id)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -200,121 +200,84 @@ def classified_stream(spark: SparkSession, sinks_in: Sinks, checkpoint: str,
 
 
 def _flags(classified: DataFrame) -> DataFrame:
+    """The processing time and the four monitor flags of classified records."""
     return classified.select(
-        "*",
-        F.coalesce(F.col("is_hate_speech"), F.lit(False)).alias("_h"),
-        F.coalesce(F.col("is_terruco"), F.lit(False)).alias("_t"),
-        (F.coalesce(F.size("discrimination_types"), F.lit(0)) > 0).alias("_d"),
-        (F.coalesce(F.col("political_classification.polarization_index"), F.lit(0.0)) > 0.3).alias("_p"),
-    ).select(*classified.columns, F.col("_h").alias("f_hate"), F.col("_t").alias("f_terruco"),
-             F.col("_d").alias("f_discrimination"), F.col("_p").alias("f_political"))
-
-
-def latest_versions(df: DataFrame, key: list[str]) -> DataFrame:
-    """The row of the highest batch per key (update-mode rows re-emitted by later batches)."""
-    cols = [c for c in df.columns if c not in key and c != "batch"]
-    newest = F.max_by(F.struct(*cols), F.col("batch"))
-    return df.groupBy(*key).agg(newest.alias("_r")).select(*key, *[F.col("_r")[c].alias(c) for c in cols])
-
-
-def _newest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The partition of the newest batch before ``batch_id`` (a replayed batch never reads its own
-    earlier attempt)."""
-    table = read_batches(spark, path)
-    if table is None:
-        return None
-    older = table.filter(F.col("batch") < batch_id)
-    newest = older.agg(F.max("batch")).first()[0]
-    return None if newest is None else older.filter(F.col("batch") == newest)
+        "processed_at",
+        F.coalesce(F.col("is_hate_speech"), F.lit(False)).alias("is_hate_speech"),
+        F.coalesce(F.col("is_terruco"), F.lit(False)).alias("is_terruco"),
+        (F.coalesce(F.size("discrimination_types"), F.lit(0)) > 0).alias("is_discrimination"),
+        (F.coalesce(F.col("political_classification.polarization_index"), F.lit(0.0)) > 0.3).alias("is_political"))
 
 
 def trend_counter(spark: SparkSession, classified: DataFrame, sinks: Sinks, checkpoint: str,
-                  size_s: int = 60, slide_s: int = 10, watermark_s: int = 600,
-                  history: int = 12, trigger: dict | None = None) -> StreamingQuery:
+                  size_s: int = 60, slide_s: int = 10, look_back_s: int = 3600,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Sliding flag trends with peak alerts.
 
-    Windows are upserted per batch (update mode). Peaks need the emitted windows before the updated
-    ones, so each batch also writes a bounded tail: the windows a later batch can still update
-    (within the watermark horizon) plus the ``history - 1`` windows before them. A batch reads only
-    the previous tail, never the whole trend table.
+    Each batch writes its own counts per ``slide_s`` bucket, and :func:`trends` and :func:`peaks` add them up
+    on read, so a record counts however late it comes. The batch also publishes the windows it changed,
+    and the peaks among them as seen over the last ``look_back_s``.
     """
-    flagged = _flags(classified).withWatermark("processed_at", f"{watermark_s} seconds")
-    win = F.window("processed_at", f"{size_s} seconds", f"{slide_s} seconds")
-    counts = flagged.groupBy(win.alias("w")).agg(
-        F.count_if("f_hate").alias("hate_count"), F.count_if("f_terruco").alias("terruco_count"),
-        F.count_if("f_discrimination").alias("discrimination_count"),
-        F.count_if("f_political").alias("political_count"))
-    horizon = dt.timedelta(seconds=watermark_s + size_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            F.lit(size_s).cast("long").alias("window_seconds"), "hate_count", "terruco_count",
-            "discrimination_count", "political_count",
-            (F.col("hate_count") + F.col("terruco_count") + F.col("discrimination_count")
-             + F.col("political_count")).alias("total")).persist()
-        write_batch(rows, sinks.table("trends"), batch_id)
-        _publish(rows, TP.METRICS_TOPIC, sinks, batch_id)
-        bounds = rows.agg(F.min("window_end"), F.max("window_end")).first()
-        first, last = bounds[0], bounds[1]
-        if first is not None:
-            staged = rows.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-            tail = _newest_before(spark, sinks.table("trend_tail"), batch_id)
-            if tail is not None:
-                staged = tail.unionByName(staged)
-            merged = latest_versions(staged, ["window_start"]).persist()
-            before = merged.filter(F.col("window_end") < F.lit(first)).orderBy(
-                F.col("window_end").desc()).limit(history - 1)
-            recent = merged.filter(F.col("window_end") >= F.lit(first)).unionByName(before)
-            peaks = M.detect_peaks(recent).filter(F.col("detected_at") >= F.lit(first))
-            write_batch(peaks, sinks.table("peaks"), batch_id)
-            _publish(peaks, TP.METRICS_TOPIC, sinks, batch_id)
-            edge = last - horizon
-            live = merged.filter(F.col("window_end") >= F.lit(edge))
-            older = merged.filter(F.col("window_end") < F.lit(edge)).orderBy(
-                F.col("window_end").desc()).limit(history - 1)
-            write_batch(live.unionByName(older), sinks.table("trend_tail"), batch_id)
-            merged.unpersist()
-        rows.unpersist()
-
-    return start(counts, "trend_counter", checkpoint, handle, trigger, output_mode="update")
-
-
-def trends(spark: SparkSession, sinks: Sinks) -> DataFrame:
-    return latest_versions(read_table(spark, sinks, "trends"), ["window_start"])
+        write_batch(M.slide_counts(_flags(batch), slide_s), sinks.table("trend_counts"), batch_id)
+        counts = read_batches(spark, sinks.table("trend_counts"))
+        if counts is None:
+            return
+        counts = counts.filter(F.col("batch") <= batch_id)
+        first, last = counts.filter(F.col("batch") == batch_id).agg(F.min("bucket"), F.max("bucket")).first()
+        if first is None:
+            return
+        span = size_s * 1_000_000
+        near = counts.filter(F.col("bucket").between(first - span - look_back_s * 1_000_000, last + span))
+        recent = M.trends_from_counts(near, size_s, slide_s)
+        changed = (F.unix_micros("window_end") > first) & (F.unix_micros("window_start") <= last)
+        at = F.unix_micros("detected_at")
+        found = M.detect_peaks(recent).filter((at > first) & (at <= last + span))
+        _publish(recent.filter(changed), TP.METRICS_TOPIC, sinks, batch_id, also=found)
+
+    return start(classified, "trend_counter", checkpoint, handle, trigger)
+
+
+def trends(spark: SparkSession, sinks: Sinks, size_s: int = 60, slide_s: int = 10) -> DataFrame:
+    """All trend windows of the records processed so far."""
+    return M.trends_from_counts(read_table(spark, sinks, "trend_counts"), size_s, slide_s)
+
+
+def peaks(spark: SparkSession, sinks: Sinks, size_s: int = 60, slide_s: int = 10) -> DataFrame:
+    """All peaks among the trend windows of the records processed so far."""
+    return M.detect_peaks(trends(spark, sinks, size_s, slide_s))
+
+
+def _burst_sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("w").agg(F.sum("hate_count").alias("hate_count"), F.sum("terruco_count").alias("terruco_count"))
 
 
 def burst_detector(spark: SparkSession, classified: DataFrame, sinks: Sinks, checkpoint: str,
-                   size_s: int = 30, threshold: int = 5, watermark_s: int = 600,
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Tumbling-window burst alerts; a window is published once, when it first reaches the
-    threshold, and its alert row keeps the window's latest counts."""
-    flagged = _flags(classified).withWatermark("processed_at", f"{watermark_s} seconds")
-    counts = flagged.groupBy(F.window("processed_at", f"{size_s} seconds").alias("w")).agg(
-        F.count_if("f_hate").alias("hate_count"), F.count_if("f_terruco").alias("terruco_count"))
+                   size_s: int = 30, threshold: int = 5, trigger: dict | None = None) -> StreamingQuery:
+    """Tumbling-window burst alerts.
+
+    Each batch writes its own counts per window. A window is published once, by the batch whose
+    records lift it to the threshold, however late they come; :func:`bursts` has its latest counts.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        total = F.col("hate_count") + F.col("terruco_count")
-        alerts = batch.filter(total >= threshold).select(
-            F.lit("BURST_DETECTED").alias("type"), F.unix_millis(F.col("w.end")).alias("window_end"),
-            "hate_count", "terruco_count", total.alias("total_toxic"),
-            F.lit(threshold).cast("long").alias("threshold"),
-            F.lit(size_s).cast("long").alias("window_seconds"),
-            F.col("w.end").alias("detected_at")).persist()
-        earlier = read_batches(spark, sinks.table("bursts"))
-        fresh = alerts
-        if earlier is not None:
-            fresh = alerts.join(earlier.filter(F.col("batch") != batch_id).select("window_end"),
-                                "window_end", "left_anti")
-        write_batch(alerts, sinks.table("bursts"), batch_id)
-        _publish(fresh, TP.ALERTS_TOPIC, sinks, batch_id)
-        alerts.unpersist()
-
-    return start(counts, "burst_detector", checkpoint, handle, trigger, output_mode="update")
-
-
-def bursts(spark: SparkSession, sinks: Sinks) -> DataFrame:
-    return latest_versions(read_table(spark, sinks, "bursts"), ["window_end"])
+        write_batch(M.burst_windows(_flags(batch), size_s), sinks.table("burst_counts"), batch_id)
+        counts = read_batches(spark, sinks.table("burst_counts"))
+        if counts is None:
+            return
+        touched = counts.filter(F.col("batch") == batch_id).select("w")
+        counts = counts.filter(F.col("batch") <= batch_id).join(touched, "w", "left_semi")
+        before = M.alerts_from_windows(_burst_sums(counts.filter(F.col("batch") < batch_id)), size_s, threshold)
+        now = M.alerts_from_windows(_burst_sums(counts), size_s, threshold)
+        _publish(now.join(before.select("window_end"), "window_end", "left_anti"), TP.ALERTS_TOPIC, sinks, batch_id)
+
+    return start(classified, "burst_detector", checkpoint, handle, trigger)
+
+
+def bursts(spark: SparkSession, sinks: Sinks, size_s: int = 30, threshold: int = 5) -> DataFrame:
+    """The alert of every burst window of the records processed so far."""
+    return M.alerts_from_windows(_burst_sums(read_table(spark, sinks, "burst_counts")), size_s, threshold)
 
 
 # ---------------------------------------------------------------------------------------------
