@@ -7,6 +7,7 @@ temporary folder by itself; callers that run locally (tests, the command line) s
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,14 @@ def apply_recommended(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``).
 
-    When the session names none, a ``_checkpoints`` folder inside the session's warehouse folder
-    (the cluster's shared table storage) is named instead and recorded in the session.
+    A local session that names none uses a folder inside its warehouse folder; on a cluster that is
+    an error, since executors could not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
