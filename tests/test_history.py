@@ -172,7 +172,7 @@ def test_party_mentions_and_sentiment(spark, history, expected_history):
         assert g["total_mentions"] == len(mine)
         assert g["negative"] == sum(1 for x in mine if x[1] == "negativo")
         mean = sum(Fraction(str(x[2])) for x in mine) / len(mine)
-        assert g["avg_toxicity"] == textmodel.half_away(mean * 1000) / 1000
+        assert g["avg_toxicity"] == textmodel.to_thousandths(mean) / 1000
     assert [g["rank"] for g in got] == list(range(1, len(got) + 1))
     tiny = spark.createDataFrame([("p1", "por whatsapp"), ("p2", "Perú Libre")], "post_id string, text string")
     tiny = tiny.selectExpr("*", "'neutro' as sentiment_label", "0.0 as toxicity_score", "0 as toxicity_th",
@@ -191,7 +191,7 @@ def test_user_profiles_and_risk(history, expected_history):
         tox = sum(Fraction(str(x)) for x in g["toxicity_score"])
         risk = Fraction(4, 10) * tox / n + Fraction(35, 100) * int(g["is_hate_speech"].sum()) / n \
             + Fraction(25, 100) * int(g["is_terruco"].sum()) / n
-        assert got[author]["risk_score"] == textmodel.half_away(risk * 1000) / 1000
+        assert got[author]["risk_score"] == textmodel.to_thousandths(risk) / 1000
         assert got[author]["platforms_used"] == g["source"].dropna().nunique()
 
 
