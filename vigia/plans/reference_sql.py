@@ -303,7 +303,7 @@ SLA_ALERTS = f"""WITH l AS (SELECT post_id, broker_ts,
        CASE WHEN {_EVENT_TIME} IS NULL THEN 0
             ELSE epoch_us(broker_ts) - epoch_us({_EVENT_TIME}) END AS lat_us FROM raw_posts)
 SELECT 'SLA_VIOLATION' AS type, ({_div_round('lat_us', '10')}) / 100.0 AS latency_ms, 2000::BIGINT AS sla_ms,
-       coalesce(post_id, '') AS post_id, timezone('UTC', broker_ts) AS timestamp
+       post_id, timezone('UTC', broker_ts) AS timestamp
 FROM l WHERE lat_us > 2000000"""
 
 EVENT_TIME_WATERMARK = f"""
