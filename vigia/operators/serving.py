@@ -8,6 +8,8 @@ before any aggregation, and nothing unbounded is collected.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from vigia.functions.numeric import div_round, scaled
 from vigia.operators import monitor as M
 from vigia.operators.common import one_row, top_n_per_group
+from vigia.session import reliable_checkpoint
 
 SERIES = ("total", "hate", "terruco", "discrim", "political")
 
@@ -23,6 +26,28 @@ def _ts(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def _newest_latencies(posts: DataFrame, last: int) -> DataFrame:
+    """The newest ``last`` latencies in one row: their number, sum, sorted values and newest event."""
+    event = ("broker_ts", "kafka_partition", "kafka_offset")
+    recent = posts.select(*event, "latency_us").orderBy(*[F.col(c).desc() for c in event]).limit(last)
+    return recent.agg(
+        F.count(F.lit(1)).alias("_w"), F.sum("latency_us").alias("_sum"),
+        F.sort_array(F.collect_list("latency_us")).alias("_sorted"),
+        F.max_by(F.struct("latency_us", "broker_ts"), F.struct(*event)).alias("_newest"))
+
+
+def _latency_figures(violations: Column, sla_ms: int, small: int) -> dict[str, Column]:
+    """Mean, p95 and violations before the newest event, from a :func:`_newest_latencies` row."""
+    w, cur = F.col("_w"), F.col("_newest.latency_us")
+    k = F.call_function("div", w * 95, F.lit(100))
+    p95_us = F.when(w <= small, cur).otherwise(F.get(F.col("_sorted"), k.cast("int")))
+    return {
+        "avg_latency_ms": scaled(div_round(F.col("_sum"), w * 10), 100),
+        "p95_latency_ms": scaled(div_round(p95_us, 10), 100),
+        "sla_violations": violations - F.when(cur > F.lit(sla_ms * 1000), 1).otherwise(0),
+    }
+
+
 def kpi_snapshot(flagged_posts: DataFrame, as_of: dt.datetime, last: int = 1000,
                  sla_ms: int = 2000, small: int = 20, latency_ttl_s: int = 60,
                  trend_ttl_s: int = 120) -> DataFrame:
@@ -42,31 +67,17 @@ def kpi_snapshot(flagged_posts: DataFrame, as_of: dt.datetime, last: int = 1000,
         F.count_if(F.col("is_discrimination")).alias("discrimination_count"),
         F.count_if(F.col("latency_us") > F.lit(sla_ms * 1000)).alias("_violations"),
     )
-    order = [F.col("broker_ts").desc(), F.col("kafka_partition").desc(), F.col("kafka_offset").desc()]
-    recent = upto.select("broker_ts", "kafka_partition", "kafka_offset", "latency_us").orderBy(
-        *order).limit(last)
-    newest = F.max_by(F.struct("latency_us", "broker_ts"),
-                      F.struct("broker_ts", "kafka_partition", "kafka_offset"))
-    lat = recent.agg(
-        F.count(F.lit(1)).alias("_w"), F.sum("latency_us").alias("_sum"),
-        F.sort_array(F.collect_list("latency_us")).alias("_sorted"),
-        newest.alias("_newest"))
-    doc = one_row({"c": counters, "l": lat})
-    w = F.col("_w")
-    cur = F.col("_newest.latency_us")
-    k = F.call_function("div", w * 95, F.lit(100))
-    p95_us = F.when(w <= small, cur).otherwise(F.get(F.col("_sorted"), k.cast("int")))
+    doc = one_row({"c": counters, "l": _newest_latencies(upto, last)})
+    latency = _latency_figures(F.col("_violations"), sla_ms, small)
     alive = F.col("_newest.broker_ts") > _ts(as_of - dt.timedelta(seconds=latency_ttl_s))
-    viol_before = F.col("_violations") - F.when(cur > F.lit(sla_ms * 1000), 1).otherwise(0)
     total = F.col("total_processed")
     snap = doc.select(
         "total_processed", "hate_count", "terruco_count", "discrimination_count",
         scaled(div_round(F.col("hate_count") * 10000, F.greatest(total, F.lit(1))), 100).alias("hate_rate"),
         scaled(div_round(F.col("terruco_count") * 10000, F.greatest(total, F.lit(1))), 100).alias(
             "terruco_rate"),
-        F.when(alive, scaled(div_round(F.col("_sum"), w * 10), 100)).otherwise(0.0).alias("avg_latency_ms"),
-        F.when(alive, scaled(div_round(p95_us, 10), 100)).otherwise(0.0).alias("p95_latency_ms"),
-        F.when(alive, viol_before).otherwise(0).cast("long").alias("sla_violations"),
+        *[F.when(alive, value).otherwise(0).cast("long" if name == "sla_violations" else "double").alias(name)
+          for name, value in latency.items()],
     )
     lo = as_of - dt.timedelta(seconds=trend_ttl_s + 60)
     window_posts = flagged_posts.filter((F.col("processed_at") >= _ts(lo))
@@ -197,12 +208,66 @@ def report_digest(historical: DataFrame | None, keywords: DataFrame | None,
                         for c, t in columns.items()])
 
 
-def serving_table(values: DataFrame, key_col: str, time_col: str, ttl_s: int,
-                  as_of: dt.datetime) -> DataFrame:
-    """The newest value per key that has not expired at ``as_of`` (written at most ``ttl_s`` ago)."""
-    alive = values.filter((F.col(time_col) <= _ts(as_of))
-                          & (F.col(time_col) > _ts(as_of - dt.timedelta(seconds=ttl_s))))
-    cols = [c for c in values.columns if c != key_col]
-    newest = alive.groupBy(key_col).agg(F.max_by(F.struct(*cols), F.col(time_col)).alias("_v"))
-    return newest.select(key_col, *[F.col("_v")[c].alias(c) for c in cols])
+#: Seconds for which a served value lives after it was written.
+LIFETIMES = {"latency": 60, "trends": 120, "throughput": 120, "peak": 300, "burst": 300, "rate": 400}
+
+
+def serving_values(posts: DataFrame, as_of: dt.datetime, last: int = 1000, sla_ms: int = 2000,
+                   small: int = 20, keep: int = 50) -> DataFrame:
+    """What the dashboard reads at ``as_of``: ``key``, ``written_at``, ``value`` (JSON) and ``ttl_s``.
+
+    ``latency``, ``trends``, ``peak`` and ``burst`` hold the newest snapshot of their kind,
+    ``throughput:<minute>`` and ``rate:<second>`` one value per minute and second (epoch seconds).
+    A value is gone ``ttl_s`` seconds after it was written (:data:`LIFETIMES`). ``bursts`` and
+    ``sla_violations`` list the newest ``keep`` alerts and never expire. Kinds without data have no row.
+
+    ``posts`` carry the monitor flags and ``latency_us``. They are classified once, into counts per
+    second, and every windowed value is added up from those.
+    """
+    upto = posts.filter(F.col("processed_at") <= _ts(as_of))
+    seconds = reliable_checkpoint(M.rates_per_second(upto))
+    second = F.col("second_start")
+
+    def value(kind: str, rows: DataFrame, written: Column, fields: Sequence[str], part: Column | None = None) -> DataFrame:
+        key = F.lit(kind) if part is None else F.concat(F.lit(f"{kind}:"), F.unix_seconds(part).cast("string"))
+        return rows.select(key.alias("key"), written.alias("written_at"), F.to_json(F.struct(*fields)).alias("value"),
+                           F.lit(LIFETIMES.get(kind)).cast("long").alias("ttl_s"))
+
+    def alive(rows: DataFrame, kind: str, written: Column) -> DataFrame:
+        return rows.filter((written <= _ts(as_of)) & (written > _ts(as_of - dt.timedelta(seconds=LIFETIMES[kind]))))
+
+    def newest(rows: DataFrame, time_col: str, n: int = 1) -> DataFrame:
+        return rows.orderBy(F.col(time_col).desc()).limit(n)
+
+    micros = F.unix_micros(second)
+    slides = seconds.select((micros - F.pmod(micros, F.lit(10_000_000))).alias("bucket"), *[
+        F.col(a).alias(b) for a, b in zip(SERIES[1:], M.TREND_COUNTS, strict=True)])
+    trends = M.trends_from_counts(slides).filter(F.col("window_end") <= _ts(as_of))
+    # A peak is judged against the eleven windows before it; a window ends every ten seconds.
+    peaks = M.detect_peaks(newest(trends, "window_end", LIFETIMES["peak"] // 10 + 11))
+    windows = seconds.groupBy(F.window(second, "30 seconds").alias("w")).agg(
+        F.sum("hate").alias("hate_count"), F.sum("terruco").alias("terruco_count"))
+    bursts = M.alerts_from_windows(windows).filter(F.col("detected_at") <= _ts(as_of))
+    minutes = seconds.groupBy(F.date_trunc("minute", second).alias("minute_start")).agg(
+        F.sum("total").alias("posts"), F.max("second_start").alias("written"))
+    violations = upto.agg(F.count_if(F.col("latency_us") > sla_ms * 1000).alias("_violations"))
+    latency = one_row({"v": violations, "l": _newest_latencies(upto, last)}).select(
+        F.col("_newest.broker_ts").alias("written"),
+        *[c.alias(name) for name, c in _latency_figures(F.col("_violations"), sla_ms, small).items()])
 
+    trend_fields = ["window_end", "window_seconds", *M.TREND_COUNTS, "total"]
+    burst_fields = ["window_end", "hate_count", "terruco_count", "total_toxic", "threshold"]
+    parts = [
+        value("latency", alive(latency, "latency", F.col("written")), F.col("written"), list(latency.columns[1:])),
+        value("trends", newest(alive(trends, "trends", F.col("window_end")), "window_end"), F.col("window_end"), trend_fields),
+        value("peak", newest(alive(peaks, "peak", F.col("detected_at")), "detected_at"), F.col("detected_at"), peaks.columns),
+        value("burst", newest(alive(bursts, "burst", F.col("detected_at")), "detected_at"), F.col("detected_at"), burst_fields),
+        value("throughput", alive(minutes, "throughput", F.col("written")), F.col("written"), ["posts"], F.col("minute_start")),
+        value("rate", alive(seconds, "rate", second), second, list(SERIES), second),
+    ]
+    for name, alerts, time_col in (("bursts", bursts, "detected_at"), ("sla_violations", M.sla_alerts(upto, sla_ms), "timestamp")):
+        listed = newest(alerts, time_col, keep).select(F.struct(
+            F.col(time_col).alias("at"), *[c for c in alerts.columns if c not in ("type", time_col)]).alias("alert"))
+        lists = listed.agg(F.max("alert.at").alias("written"), F.sort_array(F.collect_list("alert"), asc=False).alias("alerts"))
+        parts.append(value(name, lists.filter("written IS NOT NULL"), F.col("written"), ["alerts"]))
+    return reduce(DataFrame.unionByName, parts)

@@ -151,6 +151,11 @@ def kpi_snapshot(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
     return S.kpi_snapshot(posts, at)
 
 
+def serving_snapshot(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Every value the dashboard can read at the newest processing time in the data (or ``as_of``)."""
+    return S.serving_values(_serving_input(spark, root), as_of or _latest(inputs.table(spark, root, "raw_posts")))
+
+
 def _now_seconds(spark: SparkSession, root: str) -> int:
     latest = _latest(inputs.table(spark, root, "raw_posts"))
     return int(latest.timestamp()) + 2

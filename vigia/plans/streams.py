@@ -7,8 +7,6 @@ returns the job's final result read back from its sink.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,27 +115,3 @@ def publish_posts(spark: SparkSession, root: str) -> DataFrame:
     apply_recommended(spark)
     posts = spark.read.parquet(table_path(root, "raw_posts"))
     return TP.post_records(posts)
-
-
-def serving_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest value per serving key after a full run of the stream jobs, with its expiry."""
-    from vigia.operators.serving import serving_table
-
-    run, sinks, _ = _detector(spark, root)
-    rates = J.summed(spark, sinks, "rates_per_second", ["second_start"])
-    minutes = J.summed(spark, sinks, "throughput_per_minute", ["minute_start"])
-    latest = rates.agg(F.max("second_start")).first()[0]
-    values = (rates.select(F.concat(F.lit("rate:"), F.unix_seconds("second_start").cast("string"))
-                           .alias("key"), F.col("second_start").alias("written_at"),
-                           F.to_json(F.struct("total", "hate", "terruco", "discrim", "political"))
-                           .alias("value"), F.lit(400).alias("ttl_s"))
-              .unionByName(minutes.select(
-                  F.concat(F.lit("throughput:"), F.unix_seconds("minute_start").cast("string"))
-                  .alias("key"), F.col("minute_start").alias("written_at"),
-                  F.to_json(F.struct("posts")).alias("value"), F.lit(120).alias("ttl_s"))))
-    if latest is None:
-        return values.limit(0)
-    as_of = latest + dt.timedelta(seconds=1)
-    alive = [serving_table(values.filter(F.col("ttl_s") == ttl), "key", "written_at", ttl, as_of)
-             for ttl in (120, 400)]
-    return alive[0].unionByName(alive[1])

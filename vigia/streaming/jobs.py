@@ -350,12 +350,6 @@ def latency_monitor(spark: SparkSession, records: DataFrame, sinks: Sinks, check
     return start(records, "latency_monitor", checkpoint, handle, trigger)
 
 
-def recent_alerts_list(spark: SparkSession, sinks: Sinks, name: str, time_col: str, keep: int = 50) -> DataFrame:
-    """The newest ``keep`` alerts of one alert table."""
-    parts = read_table(spark, sinks, name).drop("batch")
-    return top_n(parts, [F.col(time_col).desc()], keep)
-
-
 # ---------------------------------------------------------------------------------------------
 # Job 5: topics of every raw post
 # ---------------------------------------------------------------------------------------------
