@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from vigia.operators import corpus
 from vigia.plans import batch, monitors, posts
 
 
@@ -55,3 +56,16 @@ def test_sliding_windows_do_not_copy_posts_per_window(spark, sf001):
 def test_component_rounds_read_checkpointed_edges(spark, sf001):
     plan = plan_of(batch.term_graph_components(spark, sf001))
     assert "translate(" not in plan and "FileScan parquet" not in plan
+
+
+def test_timeline_reads_only_its_time_range(spark, sf001):
+    plan = monitors.timeline(spark, sf001)._jdf.queryExecution().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(broker_ts", plan)
+
+
+def test_large_caps_need_no_single_task_window(spark):
+    texts = spark.range(6000).selectExpr("0L AS entry_order", "'d' AS dataset", "concat('text ', id) AS text", "id AS row_index")
+    caps = spark.createDataFrame([(0, 5000), (1, 0)], "entry_order bigint, max_rows bigint")
+    kept = corpus.cap_per_source(texts, caps)
+    assert "Window" not in plan_of(kept)
+    assert kept.count() == 5000 and kept.agg({"row_index": "max"}).first()[0] == 4999

@@ -46,6 +46,25 @@ def test_every_record_is_parsed_or_quarantined(spark, odd):
         "empty", "malformed", "malformed", "not_object", "not_object"]
 
 
+def test_a_value_must_be_one_whole_object(spark):
+    # Values made up for the test: text or a second object behind the first, a repeated key, white space.
+    values = ['{"post_id": "a"} x', '{} {}', '{},{}', '{}] [', '{"post_id": "a", "post_id": "b"}', ' {"post_id": "c"}\n']
+    made = spark.createDataFrame(
+        [("t", 0, i, None, None, v) for i, v in enumerate(values)],
+        "topic string, kafka_partition int, kafka_offset bigint, broker_ts timestamp, msg_key string, value string")
+    assert sorted(r["post_id"] for r in TP.parse_posts(made).collect()) == ["b", "c"]
+    assert [r["reason"] for r in TP.quarantine(made).collect()] == ["malformed"] * 4
+
+
+def test_raw_posts_job_writes_the_quarantine(spark, odd, scratch_dir):
+    from vigia.plans import streams
+
+    posts = streams.parse_raw_posts(spark, odd, f"{scratch_dir}/quarantine")
+    bad = spark.read.parquet(f"{scratch_dir}/quarantine")
+    assert bad.count() > 0 and bad.filter("reason IS NULL").count() == 0
+    assert posts.count() + bad.count() == read_table(spark, odd, "wire_messages").count()
+
+
 def _store_from(spark, odd, folder, parts: int):
     """Land the odd broker records as ``parts`` files of an offline topic store."""
     records = read_table(spark, odd, "wire_messages").withColumn(

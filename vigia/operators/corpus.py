@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from vigia.functions.text import SPACE
 from vigia.lexicon import ENGLISH_MARKERS, SPANISH_MARKERS
-from vigia.operators.common import join_checked, top_n_per_group
+from vigia.operators.common import join_checked
 from vigia.operators.monitor import route_column
+from vigia.operators.sequence import with_position
 from vigia.session import reliable_checkpoint
 
 # Subreddits assigned round-robin (by source row index) to manifest rows tagged as Reddit.
@@ -107,7 +108,7 @@ def dedup_texts(df: DataFrame) -> DataFrame:
     return first_per_key(base, text_hash(F.col("text")), ENTRY_ORDER, "text_hash")
 
 
-def cap_per_source(df: DataFrame, caps: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def cap_per_source(df: DataFrame, caps: DataFrame) -> DataFrame:
     """Keep at most ``max_rows`` new texts per manifest entry (0 = all), in manifest order.
 
     A row is kept when its hash was not kept before; rows past an entry's cap are not kept and do
@@ -119,6 +120,7 @@ def cap_per_source(df: DataFrame, caps: DataFrame, checkpoint_every: int = 4) ->
     cap_of = {int(r["entry_order"]): int(r["max_rows"] or 0) for r in cap_rows}
     if all(v == 0 for v in cap_of.values()):
         return dedup_texts(df)
+    rows = reliable_checkpoint(df.drop("es_markers", "en_markers").withColumn("text_hash", text_hash(F.col("text"))))
     steps: list[tuple[list[int], int]] = []
     for entry in sorted(cap_of):
         cap = cap_of[entry]
@@ -127,18 +129,16 @@ def cap_per_source(df: DataFrame, caps: DataFrame, checkpoint_every: int = 4) ->
         else:
             steps.append(([entry], cap))
     kept: DataFrame | None = None
-    for i, (entries, cap) in enumerate(steps):
+    for entries, cap in steps:
         part = rows.filter(F.col("entry_order").isin(entries))
         if kept is not None:
             part = part.join(kept.select("text_hash"), "text_hash", "left_anti")
         firsts = first_per_key(part.drop("text_hash"), text_hash(F.col("text")), ENTRY_ORDER,
                                "text_hash")
         if cap > 0:
-            firsts = top_n_per_group(firsts, ["entry_order"], [F.col("row_index").asc()], cap,
-                                     rank_col="_n").drop("_n")
+            firsts = with_position(firsts, [F.col("row_index").asc()]).filter(F.col("_pos") <= cap).drop("_pos")
+        firsts = reliable_checkpoint(firsts)
         kept = firsts if kept is None else kept.unionByName(firsts)
-        if (i + 1) % checkpoint_every == 0:
-            kept = reliable_checkpoint(kept)
     assert kept is not None
     return kept
 

@@ -98,6 +98,13 @@ def timeline_layout(window: int) -> tuple[int, int, int]:
     return w, b, w // b
 
 
+def timeline_span(now: int, window: int = 60) -> tuple[dt.datetime, dt.datetime]:
+    """First instant of the timeline and the first one after it."""
+    _, b, n = timeline_layout(window)
+    start = dt.datetime.fromtimestamp(now - n * b - 1, dt.timezone.utc)
+    return start, start + dt.timedelta(seconds=n * b)
+
+
 def timeline_sums(rates: DataFrame, now: int, window: int = 60) -> DataFrame:
     """Integer sums per bucket of the per-second rates: ``i, t`` and one column per series."""
     w, b, n = timeline_layout(window)

@@ -161,17 +161,24 @@ def _now_seconds(spark: SparkSession, root: str) -> int:
     return int(latest.timestamp()) + 2
 
 
+def _rates_within(spark: SparkSession, root: str, now: int, window: int) -> DataFrame:
+    """Per-second rates of the timeline's posts; the scan reads only their time range."""
+    start, end = S.timeline_span(now, window)
+    posts = inputs.posts(spark, root).filter((F.col("broker_ts") >= F.lit(start)) & (F.col("broker_ts") < F.lit(end)))
+    return M.rates_per_second(M.flagged(posts))
+
+
 def timeline(spark: SparkSession, root: str, now: int | None = None, window: int = 60) -> DataFrame:
     """Per-second rates of the last minute before ``now``, bucketed to about forty points."""
-    rates = M.rates_per_second(_flagged(spark, root))
-    return S.timeline(rates, now if now is not None else _now_seconds(spark, root), window)
+    now = now if now is not None else _now_seconds(spark, root)
+    return S.timeline(_rates_within(spark, root, now, window), now, window)
 
 
 def timeline_trend(spark: SparkSession, root: str, now: int | None = None,
                    window: int = 60) -> DataFrame:
     """Current rate and half-over-half change of each timeline series."""
-    rates = M.rates_per_second(_flagged(spark, root))
-    return S.timeline_trend(rates, now if now is not None else _now_seconds(spark, root), window)
+    now = now if now is not None else _now_seconds(spark, root)
+    return S.timeline_trend(_rates_within(spark, root, now, window), now, window)
 
 
 def recent_alerts(spark: SparkSession, root: str) -> DataFrame:

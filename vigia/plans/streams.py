@@ -49,10 +49,15 @@ def read_raw_topics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/records")
 
 
-def parse_raw_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw messages decoded into typed posts (bounded form; malformed values are quarantined)."""
+def parse_raw_posts(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Raw messages decoded into typed posts.
+
+    Values that are not JSON objects are written with a reason to the new folder ``quarantine``, by
+    default one below the work folder.
+    """
     apply_recommended(spark)
     records = spark.read.parquet(table_path(root, "wire_messages"))
+    TP.quarantine(records).write.parquet(quarantine or work_path(spark, "quarantine", unique=True))
     return TP.parse_posts(records).drop("metadata")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigia.schemas import CLASSIFIED, CLASSIFIED_FIELDS, CORPUS
 from vigia.sources.fs import exists
-from vigia.sources.topics import CLASSIFIED_TOPIC, read_topics_bounded
+from vigia.sources.topics import CLASSIFIED_TOPIC, parse_whole_json, read_topics_bounded
 
 # Timestamps in JSON records: ISO-8601 with offset, fraction of up to six digits optional.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -18,7 +18,7 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 def decode_classified(values: DataFrame, col: str = "value") -> DataFrame:
     """Decode JSON classified records with the fixed schema: unknown fields ignored, wrong-typed
     fields null, values that are not JSON objects dropped."""
-    v = F.try_parse_json(F.col(col))
+    v = parse_whole_json(F.col(col))
     objects = values.filter(F.schema_of_variant(v).startswith("OBJECT"))
     options = {"mode": "PERMISSIVE", "timestampFormat": ISO_TIMESTAMP}
     parsed = objects.select(F.from_json(F.col(col), CLASSIFIED, options).alias("r"))
@@ -106,7 +106,7 @@ def read_corpus_jsonl(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         if not exists(spark, path):
             continue
         raw = spark.read.text(path)
-        v = F.try_parse_json(F.col("value"))
+        v = parse_whole_json(F.col("value"))
         objects = raw.filter(F.schema_of_variant(v).startswith("OBJECT"))
         if objects.isEmpty():
             continue

@@ -97,10 +97,20 @@ def _text_field(v: Column, name: str, default: str | None) -> Column:
     return out.otherwise(F.lit(default)) if default is not None else out
 
 
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as a variant; null unless all of it is one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first of two array elements:
+    anything behind the value then breaks the array or moves its end.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == "end", F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def with_parsed_value(records: DataFrame) -> DataFrame:
     """Add ``_v`` (the value as a variant, null when not JSON) and ``_reason`` (null when the value
     is a JSON object, else why it is quarantined)."""
-    v = F.try_parse_json(F.col("value"))
+    v = parse_whole_json(F.col("value"))
     kind = F.schema_of_variant(v)
     reason = (F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty"))
               .when(v.isNull(), F.lit("malformed"))

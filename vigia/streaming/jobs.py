@@ -286,7 +286,7 @@ def bursts(spark: SparkSession, sinks: Sinks, size_s: int = 30, threshold: int =
 
 def record_latency(records: DataFrame) -> DataFrame:
     """Latency of every broker record (malformed values count, with latency 0)."""
-    v = F.try_parse_json(F.col("value"))
+    v = TP.parse_whole_json(F.col("value"))
     ts = F.try_variant_get(v, "$.timestamp", "string")
     pid = F.coalesce(F.try_variant_get(v, "$.post_id", "string"), F.lit(""))
     event = parse_event_time(ts)
