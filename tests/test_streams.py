@@ -205,6 +205,54 @@ def test_mastodon_ingest_stream_emits_each_status_once_across_restarts(spark, od
     assert set(ids) == {r["post_id"] for r in I.mastodon_to_posts(statuses).collect()}
 
 
+def test_reddit_comments_are_published_once_across_restarts(spark, odd, scratch_dir):
+    from vigia.operators import ingest as I
+
+    pages = read_table(spark, odd, "reddit_pages")
+    folder = f"{scratch_dir}/pages"
+    pages.repartition(2).write.parquet(folder)
+    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/topics")
+    for _ in range(2):
+        stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        posts = I.comments_as_posts(I.qualifying_comments(stream))
+        J.ingest(spark, posts, sinks, f"{scratch_dir}/cp", "raw-comments", trigger=ONCE).awaitTermination()
+    sent = TP.read_topics_bounded(spark, ["raw-comments"], store=sinks.store)
+    keys = [r["msg_key"] for r in sent.collect()]
+    assert len(keys) == len(set(keys)) == I.reddit_to_posts(pages).count()
+    assert sorted(keys) == sorted(r["post_id"] for r in TP.parse_posts(sent).collect())
+    named = {r["id"] for r in I.qualifying_comments(pages).select("id").collect() if r["id"]}
+    assert named <= set(keys)
+
+
+def test_chat_lines_are_published_without_key_or_state(spark, scratch_dir):
+    from vigia.operators import ingest as I
+
+    # Chat-server lines made up for the test; both are the same message.
+    lines = spark.createDataFrame([(":ana!ana@h.tv PRIVMSG #canal :hola a todos",)] * 2, "line string").selectExpr(
+        "timestamp'2026-03-01 12:00:00' AS received_at", "line")
+    lines.write.parquet(f"{scratch_dir}/lines")
+    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/topics")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{scratch_dir}/lines")
+    query = J.ingest(spark, I.chat_to_posts(stream), sinks, f"{scratch_dir}/cp", "raw-comments", keyed=False, trigger=ONCE)
+    query.awaitTermination()
+    sent = TP.read_topics_bounded(spark, ["raw-comments"], store=sinks.store)
+    assert [r["msg_key"] for r in sent.collect()] == [None, None]
+    table = J.read_table(spark, sinks, "ingested_raw-comments")
+    assert {r["post_id"] for r in table.collect()} == {r["post_id"] for r in TP.parse_posts(sent).collect()}
+    assert not query.lastProgress["stateOperators"]
+
+
+def test_replayed_corpus_is_published_by_platform(spark, scratch_dir):
+    rows = [("a1", "hola", "twitter", "ana", "d", "", None), ("b2", "que tal", "reddit", "bo", "d", "", "peru")]
+    made = spark.createDataFrame(rows, "id string, text string, source string, author string, origin string, label string, subreddit string")
+    sinks = J.Sinks(out=f"{scratch_dir}/out", store=f"{scratch_dir}/topics")
+    J.publish_replay(made, sinks, rounds=2)
+    sent = TP.read_topics_bounded(spark, TP.RAW_TOPICS, store=sinks.store)
+    posts = TP.parse_posts(sent, ("topic", "msg_key")).collect()
+    assert sorted((r["topic"], r["text"]) for r in posts) == [("raw-comments", "que tal")] * 2 + [("raw-tweets", "hola")] * 2
+    assert all(r["msg_key"] == r["post_id"] for r in posts) and len({r["post_id"] for r in posts}) == 4
+
+
 def test_late_records_count_in_trends_peaks_and_bursts(spark, odd, scratch_dir):
     from vigia.sources.files import decode_classified
 

@@ -86,21 +86,16 @@ def new_id() -> Column:
     return F.regexp_replace(F.expr("uuid()"), "-", "")
 
 
-def reddit_to_posts(pages: DataFrame, min_len: int = 10) -> DataFrame:
-    """Raw posts from fetched comment pages; a comment id already emitted is skipped (ids that are
-    null or '' are never suppressed and get a fresh id)."""
+def qualifying_comments(pages: DataFrame, min_len: int = 10) -> DataFrame:
+    """Comments of fetched pages that are not deleted and have at least ``min_len`` characters."""
     comments = reddit_comments(pages)
     trimmed = strip_space(F.coalesce(F.col("body"), F.lit("")))
-    ok = comments.filter((F.length(trimmed) >= min_len) & (trimmed != "[deleted]"))
-    has_id = F.col("id").isNotNull() & (F.col("id") != "")
-    cols = ["body", "author", "subreddit", "created_utc", "score", "permalink", "parent_id",
-            "fetched_at"]
-    order = F.struct("fetched_at", "fetch_id", "pos")
-    firsts = ok.filter(has_id).groupBy("id").agg(F.min_by(F.struct(*cols), order).alias("r")).select(
-        "id", "r.*")
-    anonymous = ok.filter(~has_id).select(new_id().alias("id"), *cols)
-    rows = firsts.unionByName(anonymous)
-    return rows.select(
+    return comments.filter((F.length(trimmed) >= min_len) & (trimmed != "[deleted]"))
+
+
+def comments_as_posts(ok: DataFrame) -> DataFrame:
+    """Qualifying comments shaped as raw posts for the raw-comments topic."""
+    return ok.select(
         F.col("id").alias("post_id"), F.col("body").alias("text"), F.lit("reddit").alias("source"),
         F.coalesce(F.col("author"), F.lit("unknown")).alias("author"),
         F.coalesce(F.col("subreddit"), F.lit("")).alias("subreddit"),
@@ -112,6 +107,20 @@ def reddit_to_posts(pages: DataFrame, min_len: int = 10) -> DataFrame:
         F.lit("raw-comments").alias("topic"))
 
 
+def reddit_to_posts(pages: DataFrame, min_len: int = 10) -> DataFrame:
+    """Raw posts from fetched comment pages; a comment id already emitted is skipped (ids that are
+    null or '' are never suppressed and get a fresh id)."""
+    ok = qualifying_comments(pages, min_len)
+    has_id = F.col("id").isNotNull() & (F.col("id") != "")
+    cols = ["body", "author", "subreddit", "created_utc", "score", "permalink", "parent_id",
+            "fetched_at"]
+    order = F.struct("fetched_at", "fetch_id", "pos")
+    firsts = ok.filter(has_id).groupBy("id").agg(F.min_by(F.struct(*cols), order).alias("r")).select(
+        "id", "r.*")
+    anonymous = ok.filter(~F.coalesce(has_id, F.lit(False))).select(new_id().alias("id"), *cols)
+    return comments_as_posts(firsts.unionByName(anonymous))
+
+
 # Chat-server message lines: ':user!ident@host PRIVMSG #channel :message', matched at the start.
 CHAT_LINE = rf"^:([{WORD}]+)![{WORD}]+@[{WORD}.]+ PRIVMSG #([{WORD}]+) :([^\n]*)"
 

@@ -25,6 +25,8 @@ from vigia.lexicon import DEFAULT, Lexicon
 from vigia.operators import classify as C
 from vigia.operators import monitor as M
 from vigia.operators.common import explode_present, top_n, top_n_per_group
+from vigia.operators.corpus import corpus_replay
+from vigia.operators.ingest import new_id
 from vigia.schemas import CLASSIFIED_FIELDS
 from vigia.sources import topics as TP
 from vigia.sources.files import decode_classified, write_jsonl
@@ -417,13 +419,27 @@ def ingest(spark: SparkSession, posts: DataFrame, sinks: Sinks, checkpoint: str,
     """Publish platform posts to their raw topic, each non-empty id at most once across restarts.
 
     The ids already sent live in the checkpointed state store (``dropDuplicates`` without a
-    watermark keeps them for the life of the query); posts without id always pass.
+    watermark keeps them for the life of the query); posts without id always pass and get a fresh one.
+    Posts that are not ``keyed`` (chat lines, whose ids are always new) are published without key and
+    keep no state.
     """
-    once = dedup_stream(posts, key)
+    once = dedup_stream(posts, key) if keyed else posts
+    table = sinks.table(f"ingested_{topic}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sinks.table(f"ingested_{topic}"), batch_id)
-        value_cols = [c for c in batch.columns if c != "topic"]
-        _publish(batch.select(*value_cols), topic, sinks, batch_id, key=key if keyed else None)
+        named = F.when(F.col(key) != "", F.col(key)).otherwise(new_id())
+        write_batch(batch.withColumn(key, named), table, batch_id)
+        # Published from the table, so that both hold the same fresh ids.
+        written = read_batches(spark, table).filter(F.col("batch") == batch_id).drop("batch", "topic")
+        _publish(written, topic, sinks, batch_id, key=key if keyed else None)
 
     return start(once, f"ingest_{topic}", checkpoint, handle, trigger)
+
+
+def publish_replay(corpus: DataFrame, sinks: Sinks, rounds: int = 1) -> None:
+    """Publish the corpus as raw posts, ``rounds`` times over, each to the topic of its platform and
+    keyed by its post id."""
+    posts = corpus_replay(corpus, rounds)
+    records = posts.select("topic", F.col("post_id").alias("msg_key"),
+                           TP.json_value([c for c in posts.columns if c != "topic"]).alias("value"))
+    TP.publish(records, sinks.bootstrap, sinks.store)
