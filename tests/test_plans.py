@@ -58,6 +58,12 @@ def test_component_rounds_read_checkpointed_edges(spark, sf001):
     assert "translate(" not in plan and "FileScan parquet" not in plan
 
 
+def test_term_and_party_search_lower_each_text_once(spark, sf001):
+    for job in (batch.cooccurrence_edges, batch.party_mentions):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("lower(text") == 1
+
+
 def test_timeline_reads_only_its_time_range(spark, sf001):
     plan = monitors.timeline(spark, sf001)._jdf.queryExecution().toString()
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(broker_ts", plan)

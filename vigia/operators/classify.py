@@ -31,7 +31,7 @@ def fold_posts(df: DataFrame, text_col: str = "text", out: str = "folded") -> Da
     return cleaned.withColumn(out, T.fold_accents(F.col("_cleaned"))).drop("_cleaned")
 
 
-def _bound(df: DataFrame, value, name: str) -> DataFrame:
+def bound(df: DataFrame, value, name: str) -> DataFrame:
     """Add ``value`` as column ``name`` through a one-row generator.
 
     A filter on a column derived from a projection is rewritten by the optimizer in terms of the
@@ -42,8 +42,8 @@ def _bound(df: DataFrame, value, name: str) -> DataFrame:
 
 
 def with_text_forms(df: DataFrame, text_col: str = "text") -> DataFrame:
-    cleaned = _bound(df, T.clean_text(F.col(text_col)), "cleaned")
-    return _bound(cleaned, T.fold_accents(F.col("cleaned")), "folded")
+    cleaned = bound(df, T.clean_text(F.col(text_col)), "cleaned")
+    return bound(cleaned, T.fold_accents(F.col("cleaned")), "folded")
 
 
 def match_terms(df: DataFrame, terms, text_col: str = "text", out: str = "matched") -> DataFrame:

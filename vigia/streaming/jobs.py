@@ -439,7 +439,7 @@ def ingest(spark: SparkSession, posts: DataFrame, sinks: Sinks, checkpoint: str,
 def publish_replay(corpus: DataFrame, sinks: Sinks, rounds: int = 1) -> None:
     """Publish the corpus as raw posts, ``rounds`` times over, each to the topic of its platform and
     keyed by its post id."""
-    posts = corpus_replay(corpus, rounds)
+    posts = corpus_replay(corpus, rounds).withColumn("timestamp", F.current_timestamp())
     records = posts.select("topic", F.col("post_id").alias("msg_key"),
                            TP.json_value([c for c in posts.columns if c != "topic"]).alias("value"))
     TP.publish(records, sinks.bootstrap, sinks.store)
