@@ -18,6 +18,7 @@ from vigia.functions.numeric import div_round, scaled
 from vigia.operators import monitor as M
 from vigia.operators.common import one_row, top_n_per_group
 from vigia.session import reliable_checkpoint
+from vigia.sources.topics import json_value
 
 SERIES = ("total", "hate", "terruco", "discrim", "political")
 
@@ -237,7 +238,7 @@ def serving_values(posts: DataFrame, as_of: dt.datetime, last: int = 1000, sla_m
 
     def value(kind: str, rows: DataFrame, written: Column, fields: Sequence[str], part: Column | None = None) -> DataFrame:
         key = F.lit(kind) if part is None else F.concat(F.lit(f"{kind}:"), F.unix_seconds(part).cast("string"))
-        return rows.select(key.alias("key"), written.alias("written_at"), F.to_json(F.struct(*fields)).alias("value"),
+        return rows.select(key.alias("key"), written.alias("written_at"), json_value(fields).alias("value"),
                            F.lit(LIFETIMES.get(kind)).cast("long").alias("ttl_s"))
 
     def alive(rows: DataFrame, kind: str, written: Column) -> DataFrame:

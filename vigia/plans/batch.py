@@ -159,11 +159,12 @@ REPORT_FILES = {
 
 def persisted_history(spark: SparkSession, root: str) -> DataFrame:
     """The classified history loaded once, deduplicated and written to the work folder, so the
-    reports share one scan and one classification and survive the loss of executors."""
+    reports share one scan and one classification and survive the loss of executors. The cleaned forms
+    of the text, which no report reads, are left out."""
     from vigia.session import work_path
 
     path = work_path(spark, "history", unique=True)
-    inputs.history(spark, root).write.parquet(path)
+    inputs.history(spark, root).drop("cleaned", "folded").write.parquet(path)
     return spark.read.parquet(path)
 
 
