@@ -165,7 +165,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     replaced = mentions.join(chosen, ["kind", "core"], "left").select("_a", "_b", F.struct("at", F.when(
         F.col("kind") == "given", _given(F.col("mention"), key)).otherwise(
         _render(F.col("mention"), F.col("kind"), F.col("fake"))).alias("new")).alias("put"))
-    lists = replaced.groupBy("_a", "_b").agg(F.sort_array(F.collect_list("put"))["new"].alias("_new"))
+    # Stored before the join, so that adaptive execution can split the rows of a text with very many copies.
+    lists = stored(replaced.groupBy("_a", "_b").agg(F.sort_array(F.collect_list("put"))["new"].alias("_new")), "replacements")
     joined = named.join(lists, ["_a", "_b"], "left")
     pieces = F.zip_with(F.split(text_col, ANY, -1), F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b))
     text = F.when(F.col("_new").isNull(), F.col(text_col)).otherwise(F.array_join(pieces, ""))
