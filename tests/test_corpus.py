@@ -136,3 +136,15 @@ def test_corpus_job_writes_jsonl(spark, odd, scratch_dir):
     built = plans.corpus_build(spark, odd).count()
     assert summary[None] == built
     assert sum(v for k, v in summary.items() if k is not None) == built
+
+
+def test_replay_by_hand(spark):
+    import hashlib
+
+    from vigia.operators.corpus import corpus_replay
+
+    made = spark.createDataFrame([("a1", "hola", "reddit", "ana", "d", "1", "peru")],
+                                 "id string, text string, source string, author string, origin string, label string, subreddit string")
+    got = sorted(tuple(r) for r in corpus_replay(made, 2).select(
+        "replay_round", "topic", "post_id", "original_id", "text", "lang", "gold_label").collect())
+    assert got == [(n, "raw-comments", hashlib.md5(f"a1\x01{n}".encode()).hexdigest(), "a1", "hola", "es", "1") for n in (1, 2)]

@@ -206,18 +206,30 @@ def test_high_risk_ranks(spark):
     assert got == [("a", 1), ("b", 1), ("c", 3)]
 
 
+def test_hashed_tfidf_by_hand(spark):
+    posts = spark.createDataFrame([("p1", "hola hola perro"), ("p2", "Hola"), ("p3", "gato"), ("p4", "")],
+                                  "post_id string, text string").selectExpr("*", "true AS is_hate_speech")
+    got = {r["post_id"]: r["features"] for r in R.tfidf_hashed_vectors(posts).collect()}
+    idf = math.log(5 / 3)  # four posts, two with "hola"; the other words are too rare to count
+    assert {k: round(float(v.toArray().sum()), 9) for k, v in got.items()} == {
+        "p1": round(2 * idf, 9), "p2": round(idf, 9), "p3": 0, "p4": 0}
+    assert all(v.size == 2000 for v in got.values())
+
+
 def test_report_cycle_writes_each_report_once(spark, sf001, scratch_dir):
     import json
     import os
 
     from vigia.plans import batch
+    from vigia.session import work_path
 
+    stored = work_path(spark, "history")
+    before = set(os.listdir(stored)) if os.path.isdir(stored) else set()
     got = {r["report"]: (r["file"], r["records"])
            for r in batch.batch_report_cycle(spark, sf001, scratch_dir).collect()}
     assert got == {name: (file, 1) for name, file in batch.REPORT_FILES.items()}
-    folder = os.path.join(scratch_dir, batch.REPORT_FILES["keywords"])
-    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
-    with open(os.path.join(folder, parts[0])) as fh:
-        written = json.loads(fh.readline())
+    with open(os.path.join(scratch_dir, batch.REPORT_FILES["keywords"])) as fh:
+        written = json.load(fh)
     ranked = [(r["word"], r["count"]) for r in batch.top_keywords(spark, sf001).orderBy("rank").collect()]
     assert [(w["word"], w["count"]) for w in written["top_hate_keywords"]] == ranked
+    assert set(os.listdir(stored)) <= before  # the shared history is gone

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from vigia.operators import corpus
+from vigia.operators import corpus, reports
 from vigia.plans import batch, monitors, posts
 
 
@@ -75,3 +75,21 @@ def test_large_caps_need_no_single_task_window(spark):
     kept = corpus.cap_per_source(texts, caps)
     assert "Window" not in plan_of(kept)
     assert kept.count() == 5000 and kept.agg({"row_index": "max"}).first()[0] == 4999
+
+
+def test_a_hot_term_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        posts = spark.range(20_000).selectExpr("CAST(id AS string) AS post_id", "concat('terruco w', id) AS text", "true AS is_hate_speech")
+        weights = reports.tfidf_features(posts)
+        assert len(weights.collect()) == 40_000
+        assert "SortMergeJoin(skew=true)" in plan_of(weights)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -57,3 +57,33 @@ def test_a_peak_expires(spark):
 
 def test_nothing_served_without_posts(posts):
     assert served(posts.limit(0), 10) == {}
+
+
+def test_kpi_snapshot_by_hand(posts):
+    got = S.kpi_snapshot(posts, T0 + dt.timedelta(seconds=30)).first()
+    assert (got["total_processed"], got["hate_count"], got["terruco_count"], got["discrimination_count"]) == (6, 6, 0, 0)
+    assert (got["hate_rate"], got["terruco_rate"]) == (100.0, 0.0)
+    assert (got["avg_latency_ms"], got["p95_latency_ms"], got["sla_violations"]) == (583.33, 3000.0, 0)
+    assert got["window_trends"]["hate_count"] == 6
+    later = S.kpi_snapshot(posts, T0 + dt.timedelta(seconds=60)).first()
+    assert (later["total_processed"], later["avg_latency_ms"], later["p95_latency_ms"]) == (6, 0.0, 0.0)
+
+
+def test_recent_alerts_by_hand(spark):
+    at = [T0 + dt.timedelta(seconds=s) for s in range(3)]
+    bursts = spark.createDataFrame([(at[0], 5), (at[2], 9)], "detected_at timestamp, total_toxic bigint")
+    late = spark.createDataFrame([(at[1], 2500.0, None), (at[0], 4000.0, "p")], "timestamp timestamp, latency_ms double, post_id string")
+    got = S.recent_alerts(bursts, late, n=1).orderBy("alert_type").drop("alert_time").collect()
+    assert [tuple(r) for r in got] == [("BURST_DETECTED", 1, 9, None, None), ("SLA_VIOLATION", 1, None, 2500.0, None)]
+
+
+def test_report_digest_by_hand(spark):
+    keywords = spark.range(1).selectExpr(
+        "3L AS hate_docs", "transform(sequence(1, 20), i -> struct(concat('w', i) AS word, CAST(30 - i AS bigint) AS count)) AS top_hate_keywords")
+    graph = spark.range(1).selectExpr(
+        "array('a', 'b', 'c') AS nodes", "transform(sequence(1, 9), i -> struct('a' AS word1, 'b' AS word2, CAST(i AS bigint) AS count)) AS edges")
+    got = S.report_digest(None, keywords, graph, None, None).first()
+    assert (got["reports_ran"], got["hate_docs"], got["n_nodes"], got["n_edges"]) == (2, 3, 3, 9)
+    assert [k["word"] for k in got["keywords"]] == [f"w{i}" for i in range(1, 19)]
+    assert [e["count"] for e in got["top_edges"]] == list(range(1, 9))
+    assert got["total_records"] is None and got["parties"] is None and got["top_risky"] is None

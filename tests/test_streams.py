@@ -287,3 +287,41 @@ def test_late_records_count_in_trends_peaks_and_bursts(spark, odd, scratch_dir):
     published = TP.read_topics_bounded(spark, [TP.ALERTS_TOPIC], store=f"{scratch_dir}/published").select(
         F.get_json_object("value", "$.window_end").cast("long").alias("window_end")).collect()
     assert sorted(r[0] for r in published) == sorted(r[0] for r in expected)
+
+
+def test_one_batch_is_read_without_the_others(spark, scratch_dir):
+    path = f"{scratch_dir}/state"
+    for batch_id in range(6):
+        J.write_batch(spark.range(batch_id).coalesce(1), path, batch_id)
+    assert J.read_batch(spark, path, 0) is None and J.read_batch(spark, path, 9) is None
+    newest = J.read_batch(spark, path, 5)
+    assert newest.columns == ["id"] and newest.count() == 5 and len(newest.inputFiles()) == 1
+
+
+def test_classified_history_comes_from_the_topic_or_the_files(spark, scratch_dir):
+    import pytest
+
+    # Records made up for the test: post "a" was delivered twice.
+    made = spark.createDataFrame([(2, "a"), (1, "a"), (3, "b")], "s int, id string").selectExpr(
+        "'raw-tweets' AS topic", "0 AS kafka_partition", "CAST(s AS bigint) AS kafka_offset",
+        "timestamp_seconds(s) AS broker_ts", "id AS msg_key", "to_json(struct(id AS post_id, 'hola' AS text)) AS value")
+    classified = J.classify_records(TP.parse_posts(made)).select(*CLASSIFIED_FIELDS)
+    FL.write_jsonl(classified, f"{scratch_dir}/files")
+    only_b = classified.filter("post_id = 'b'").select(
+        F.lit(TP.CLASSIFIED_TOPIC).alias("topic"), F.lit(0).alias("kafka_partition"), F.lit(0).cast("long").alias("kafka_offset"),
+        "processed_at", F.lit(None).cast("string").alias("msg_key"), TP.json_value(CLASSIFIED_FIELDS).alias("value")
+    ).withColumnRenamed("processed_at", "broker_ts")
+    only_b.write.parquet(f"{scratch_dir}/topic")
+    only_b.limit(0).write.parquet(f"{scratch_dir}/silent")
+
+    def loaded(mode, **places):
+        rows = FL.load_classified(spark, mode, **places).collect()
+        return sorted((r["data_source"], r["post_id"], r["processed_at"].timestamp()) for r in rows)
+
+    files, in_files = f"{scratch_dir}/files", [("files", "a", 1), ("files", "b", 3)]
+    assert loaded("files", files=files) == loaded("auto", files=files) == in_files
+    assert loaded("auto", files=files, store=f"{scratch_dir}/topic") == [("topic", "b", 3)]
+    assert loaded("auto", files=files, store=f"{scratch_dir}/silent") == in_files
+    assert loaded("topic", files=files) == loaded("files", files=f"{scratch_dir}/missing") == []
+    with pytest.raises(ValueError):
+        loaded("else")

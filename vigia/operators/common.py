@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join without a broadcast hint: adaptive execution measures the materialized size of each
     side and switches to a broadcast join only when that measured size is below
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it stays a sort-merge join whose
-    skewed partitions are split. The decision rests on a proven size, never on an estimate."""
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it stays a sort-merge join. Its
+    skewed partitions are split if neither side is an aggregate by the join key; store such a side first."""
     return big.join(small, on=on, how=how)
 
 

@@ -12,6 +12,9 @@ from vigia.operators import reports as R
 from vigia.operators.classify import classify_topics
 from vigia.operators.common import explode_present
 from vigia.plans import inputs
+from vigia.session import work_path
+from vigia.sources.files import write_report
+from vigia.sources.fs import remove_own
 
 
 def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -157,13 +160,10 @@ REPORT_FILES = {
 }
 
 
-def persisted_history(spark: SparkSession, root: str) -> DataFrame:
-    """The classified history loaded once, deduplicated and written to the work folder, so the
-    reports share one scan and one classification and survive the loss of executors. The cleaned forms
-    of the text, which no report reads, are left out."""
-    from vigia.session import work_path
-
-    path = work_path(spark, "history", unique=True)
+def persisted_history(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """The classified history loaded once, deduplicated and written to ``path``, so the reports share
+    one scan and one classification and survive the loss of executors. The cleaned forms of the text,
+    which no report reads, are left out."""
     inputs.history(spark, root).drop("cleaned", "folded").write.parquet(path)
     return spark.read.parquet(path)
 
@@ -182,28 +182,34 @@ def five_reports(history: DataFrame) -> dict[str, DataFrame]:
 
 def batch_report_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One refresh of the five batch reports from one deduplicated load; each report file is
-    replaced. Returns (report, file, records) for the reports written."""
-    from vigia.session import work_path
-    from vigia.sources.files import write_report
-
+    replaced, and the stored history is deleted once all are written. Returns (report, file, records)
+    for the reports written."""
     folder = out or work_path(spark, "reports")
-    reports = five_reports(persisted_history(spark, root))
+    path = work_path(spark, "history", unique=True)
+    try:
+        rows = write_reports(five_reports(persisted_history(spark, root, path)), folder)
+    finally:
+        remove_own(spark, path)
+    return spark.createDataFrame(rows, "report string, file string, records bigint")
+
+
+def write_reports(reports: dict[str, DataFrame], folder: str) -> list[tuple[str, str, int]]:
+    """Write each report to its file below ``folder``; returns name, file and number of documents."""
 
     def publish(name: str) -> tuple[str, str, int]:
         path = write_report(reports[name], folder, REPORT_FILES[name])
-        return name, REPORT_FILES[name], spark.read.json(path).count()
+        return name, REPORT_FILES[name], reports[name].sparkSession.read.json(path).count()
 
     # The reports are independent small jobs over the shared history; submitting them together
     # lets the scheduler fill the cluster instead of running one narrow job at a time.
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-        rows = list(pool.map(publish, list(reports)))
-    return spark.createDataFrame(rows, "report string, file string, records bigint")
+        return list(pool.map(publish, list(reports)))
 
 
 def report_digest(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard digest of the five report documents."""
     from vigia.operators.serving import report_digest as digest
 
-    reports = five_reports(persisted_history(spark, root))
+    reports = five_reports(persisted_history(spark, root, work_path(spark, "history", unique=True)))
     return digest(reports["historical"], reports["keywords"], reports["graph"], reports["parties"],
                   reports["users"])

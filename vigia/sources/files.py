@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.schemas import CLASSIFIED, CLASSIFIED_FIELDS, CORPUS
-from vigia.sources.fs import exists
-from vigia.sources.topics import CLASSIFIED_TOPIC, parse_whole_json, read_topics_bounded
+from vigia.sources.fs import exists, write_small_text
+from vigia.sources.topics import CLASSIFIED_TOPIC, json_value, parse_whole_json, read_topics_bounded
 
 # Timestamps in JSON records: ISO-8601 with offset, fraction of up to six digits optional.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -124,7 +124,10 @@ def read_labelled_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_report(doc: DataFrame, folder: str, name: str) -> str:
-    """Replace the report document ``name`` (a one-row frame) under ``folder``; returns its path."""
+    """Replace the file ``name`` under ``folder`` by the one row of ``doc`` as a JSON document; returns its path.
+
+    A report holds totals and bounded lists, so it is small however large the history is.
+    """
     path = f"{folder.rstrip('/')}/{name}"
-    write_jsonl(doc.coalesce(1), path, mode="overwrite")
+    write_small_text(doc.sparkSession, path, doc.select(json_value(doc.columns)).first()[0] + "\n")
     return path

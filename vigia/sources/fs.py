@@ -30,6 +30,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that the calling job made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file (metadata such as a table schema) from the driver."""
     fs, p = _fs_path(spark, path)

@@ -67,6 +67,16 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(T.StructType.fromJson(json.loads(text))).parquet(path)
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """One batch of a table written by :func:`write_batch` (None when it has no rows). Only that batch's
+    files are listed and read, however many there are."""
+    part = f"{path}/batch={int(batch_id)}"
+    if not exists(spark, part):
+        return None
+    schema = T.StructType.fromJson(json.loads(read_small_text(spark, f"{path}/_schema.json")))
+    return spark.read.schema(T.StructType([f for f in schema if f.name != "batch"])).parquet(part)
+
+
 def read_table(spark: SparkSession, sinks: Sinks, name: str) -> DataFrame:
     """A job output table, every batch; fails when the job never wrote it."""
     df = read_batches(spark, sinks.table(name))
@@ -311,22 +321,19 @@ def latency_monitor(spark: SparkSession, records: DataFrame, sinks: Sinks, check
             F.col("broker_ts").alias("timestamp"))
         write_batch(alerts, sinks.table("sla_alerts"), batch_id)
         _publish(alerts, TP.ALERTS_TOPIC, sinks, batch_id)
-        prev = read_batches(spark, sinks.table("latency_state"))
+        # Batch ids are consecutive, and every batch after the first event writes a state.
+        state = read_batch(spark, sinks.table("latency_state"), batch_id - 1)
         order = ["broker_ts", "kafka_partition", "kafka_offset"]
         window_cols = [*order, "latency_us"]
         counters = lat.agg(F.count(F.lit(1)).alias("n"),
                            F.count_if(F.col("latency_us") > sla_ms * 1000).alias("v")).first()
         processed, violations = int(counters["n"]), int(counters["v"])
         pool = lat.select(*window_cols)
-        if prev is not None:
-            prev = prev.filter(F.col("batch") < batch_id)
-            newest_batch = prev.agg(F.max("batch")).first()[0]
-            if newest_batch is not None:
-                state = prev.filter(F.col("batch") == newest_batch)
-                head = state.select("processed", "violations").first()
-                processed += int(head["processed"])
-                violations += int(head["violations"])
-                pool = pool.unionByName(state.select(*window_cols))
+        if state is not None:
+            head = state.select("processed", "violations").first()
+            processed += int(head["processed"])
+            violations += int(head["violations"])
+            pool = pool.unionByName(state.select(*window_cols))
         kept = pool.orderBy(*[F.col(c).desc() for c in order]).limit(last).persist()
         snap = kept.agg(
             F.count(F.lit(1)).alias("w"), F.sum("latency_us").alias("s"),
