@@ -185,6 +185,14 @@ def test_license_phrases_equal_brute_force(spark):
     assert got[24].labels == got[27].labels == []
 
 
+def test_short_forms_name_a_license(spark):
+    cases = [("This work is licensed under the GNU General Public License, version 3.", ["gpl"]),
+             ("Licensed under the GNU General Public License.", ["gpl"]), ("Under the GPL. Under the GPL.", ["gpl"]),
+             ("Released under the BSD license", ["bsd"]), ("The general public license office", [])]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, [t for t, _ in cases])).collect()}
+    assert got == {i * 3: labels for i, (_, labels) in enumerate(cases)}
+
+
 def test_documents_match_brute_force(spark, data_root):
     root = f"{data_root}/sf0.001"
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}

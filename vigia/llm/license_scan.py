@@ -24,7 +24,7 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-#: Sentences of license notices, found also when a few words differ.
+#: Sentences of license notices, found also when a few words differ, and short forms that name a license.
 NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
@@ -37,6 +37,16 @@ NOTICES = (
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("gpl", "licensed under the GNU General Public License"),
+    ("gpl", "under the terms of the GNU General Public License"),
+    ("gpl", "under the GNU GPL"),
+    ("gpl", "under the GPL"),
+    ("gpl", "under the GPLv2"),
+    ("gpl", "under the GPLv3"),
+    ("apache-2", "under the Apache 2.0 License"),
+    ("bsd", "under the BSD license"),
+    ("mpl-2", "under the Mozilla Public License, version 2.0"),
+    ("cc-by", "CC BY 4.0"),
     ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced, distributed or "
                             "transmitted in any form or by any means without prior written permission"),
 )
@@ -72,7 +82,9 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
         F.count(F.lit(1)).alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"))
 
     order = Window.partitionBy("id", "row", "template").orderBy("diagonal", "first")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > shift)
+    # A template so short that all its runs must be present has no neighbouring diagonals to merge.
+    whole = F.col("exact") | (F.col("runs") - 1 < coverage * F.col("runs"))
+    apart = whole | (F.col("diagonal") - F.lag("diagonal").over(order) > shift)
     spans = diagonals.withColumn("cut", F.when(apart, 1).otherwise(0)).withColumn("span", F.sum("cut").over(order))
     merged = spans.groupBy("id", "row", "n_words", "template", "label", "exact", "runs", "span").agg(
         F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
