@@ -193,6 +193,19 @@ def test_short_forms_name_a_license(spark):
     assert got == {i * 3: labels for i, (_, labels) in enumerate(cases)}
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License. Commercial use is fine."
+    notice = dict(license_scan.NOTICES[:8])["gpl"]
+    cases = [(work.format(""), ["cc-by"]), (work.format("-NonCommercial"), ["cc-by-nc"]), (work.format("-ShareAlike"), ["cc-by-sa"]),
+             (work.format("-NoDerivatives"), ["cc-by-nd"]), (work.format("-NonCommercial-ShareAlike"), ["cc-by-nc-sa"]),
+             (work.format(" Non-Commercial No Derivatives"), ["cc-by-nc-nd"]), ("CC BY-NC-SA 4.0", ["cc-by-nc-sa"]),
+             ("CC BY-SA 4.0 / CC BY 4.0", ["cc-by", "cc-by-sa"]), (notice, ["gpl"]),
+             (notice.replace("General", "Lesser General"), ["lgpl"]), (notice.replace("General", "Affero General"), ["agpl"]),
+             ("licensed under the GNU Lesser General Public License, version 3", ["lgpl"])]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, [t for t, _ in cases])).collect()}
+    assert got == {i * 3: labels for i, (_, labels) in enumerate(cases)}
+
+
 def test_documents_match_brute_force(spark, data_root):
     root = f"{data_root}/sf0.001"
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
