@@ -30,10 +30,14 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Señor", "Señora",
 _GIVEN = "|".join(n for row in GIVEN_NAMES for n in row)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SURNAME = r"\p{Lu}\p{Ll}+(?!\p{L})"
+#: Digits of a card as printed: unbroken or in fixed groups. No card starts with 19 or 20, so a year before one is left out.
+_CARD = (r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4}(?![ -]?\d))\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?"
+         r"|\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{4}[ -]\d{1,3}|\d{4}[ -]\d{5}|\d{3}[ -]\d{3}[ -]\d{3})"
+         r"|\d{6}[ -]\d{7,13}|\d{8}[ -]\d{8}|\d\d(?:[ -]\d\d){7}")
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?![ -]?\d)",
+    "card": rf"(?<!\d)(?:{_CARD})(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
     "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_GIVEN})(?= {_SURNAME})",
     "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) ){_SURNAME}",
