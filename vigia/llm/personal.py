@@ -14,22 +14,39 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.llm.given_names import GIVEN_NAMES
 from vigia.llm.shared import bound, stored
 from vigia.sources.tables import read_table
 
-#: Given names by script and gender; stand-ins come from the same row.
-GIVEN_NAMES = (
-    ("Anna", "Maria", "Laura", "Sophie", "Julia", "Carmen", "Emma", "Lucia", "Claire", "Elena", "Sarah", "Nina"),
-    ("Peter", "John", "Carlos", "Thomas", "David", "Pierre", "Michael", "Jorge", "Martin", "Paul", "James", "Luis"),
-    ("Анна", "Мария", "Ольга", "Елена", "Ирина", "Наталья"),
-    ("Иван", "Пётр", "Сергей", "Андрей", "Павел", "Дмитрий"),
-)
 #: Default key of the released corpus; another key gives unrelated stand-ins.
 RELEASE_KEY = "corpus-release"
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Señor", "Señora", "Madame", "Monsieur")
-_GIVEN = "|".join(n for row in GIVEN_NAMES for n in row)
+#: Words that often start a sentence and are no surnames.
+NOT_SURNAMES = """The This That These Those And But Or If In On At Of For To From With Is Was Are Has Had He She It We You They
+Der Die Das Den Dem Und Oder Aber Ist War Hat Ein Eine Wir Sie Er Es Ich Im Am Les Un Une Et Mais Est Il Elle Des El Los Las Una
+Pero Que Con Por Para Su И В На Не Он Она Они Но Это""".split()
+
+
+def _one_of(words: list[str]) -> str:
+    """A pattern for any of the words that reads each letter once, however many words there are."""
+    tails: dict[str, list[str]] = {}
+    for word in filter(None, words):
+        tails.setdefault(word[0], []).append(word[1:])
+    found = "|".join(first + _one_of(rest) for first, rest in tails.items())
+    return f"(?:{found}){'?' if '' in words else ''}" if found else ""
+
+
+_GIVEN = _one_of([n for row in GIVEN_NAMES for n in row])
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SURNAME = r"\p{Lu}\p{Ll}+(?!\p{L})"
+#: Stays in front of a surname: "von Weber", "de la Cruz".
+_PARTICLE = r"(?:(?:[Vv][ao]n|[Dd]el?|[Dd][iu]|L[ea])(?: (?:de[rnm]|[Ll]a|[Ll]os|[Ll]as))? )?"
+_PART = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}+)+"
+_SURNAME = rf"(?!{_one_of(NOT_SURNAMES)}(?!\p{{L}})){_PART}(?:-{_PART})*+(?!\p{{L}})"
+#: Numbers as written within a country: French pairs, an area code with 0, Spanish groups, or any number after a word for it.
+_NATIONAL = (r"0[1-9](?<pair>[ .-]?)\d\d(?:\k<pair>\d\d){3}|0[1-9]\d{9}|(?:\(0\d{1,4}\) ?|0\d{1,4}(?: ?[/-] ?| ))"
+             r"(?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d\d(?<gap>[ -])\d\d\k<gap>\d\d(?:\k<gap>\d\d)?)"
+             r"|[6-9]\d\d(?:(?! \d{3} 000)(?<space>[ -])\d{3}\k<space>\d{3}|(?: \d\d){3})|9\d \d{3} \d\d \d\d"
+             r"|(?<=(?:[Tt][eé]l|[Tt]elefon|[Tt]eléfono|[Tt]éléphone|[Pp]hone|[Mm]óvil|[Mm]obile?|[Ff]ax)[.:]{0,2} )\d[\d /.-]{5,14}\d")
 #: Digits of a card as printed: unbroken or in fixed groups. No card starts with 19 or 20, so a year before one is left out.
 _CARD = (r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4}(?![ -]?\d))\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?"
          r"|\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{4}[ -]\d{1,3}|\d{4}[ -]\d{5}|\d{3}[ -]\d{3}[ -]\d{3})"
@@ -38,9 +55,9 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "card": rf"(?<!\d)(?:{_CARD})(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
-    "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_GIVEN})(?= {_SURNAME})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) ){_SURNAME}",
+    "phone": r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}(?:[ .-]\d(?=[ .-]))?(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|" + _NATIONAL + r")(?!\d)",
+    "given": rf"(?=\p{{Lu}})(?<!\p{{L}}){_GIVEN}(?= {_PARTICLE}{_SURNAME})",
+    "surname": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) {_PARTICLE}){_SURNAME}",
 }
 ANY = "|".join(PATTERNS.values())
 _SYLLABLES = {
@@ -66,8 +83,10 @@ def _kind(mention: Column) -> Column:
 
 
 def _core(mention: Column, kind: Column) -> Column:
-    """What all mentions of one entity have in common: a phone's last ten digits, an address in lower case."""
-    return (F.when(kind == "card", _digits(mention)).when(kind == "phone", F.right(_digits(mention), F.lit(10)))
+    """What all mentions of one entity have in common: an address in lower case, and a phone's last ten digits
+    without the country code or the 0 that stands for it."""
+    national = F.regexp_replace(mention, r"^\+(?:3[0-469]|4[013-9])(?:\D*\(0\))?|^\(?0", "")
+    return (F.when(kind == "card", _digits(mention)).when(kind == "phone", F.right(_digits(national), F.lit(10)))
             .when(kind == "email", F.lower(mention)).otherwise(mention))
 
 
@@ -151,6 +170,11 @@ def _render(mention: Column, kind: Column, fake: Column) -> Column:
             .when((kind == "email") & (F.upper(mention) == mention), F.upper(fake)).otherwise(fake))
 
 
+def _put(pieces: Column, new: Column) -> Column:
+    """The pieces of a text with the new strings between them."""
+    return F.array_join(F.zip_with(pieces, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with all personal data in ``text_col`` replaced, and ``n_replaced``, the mentions per row.
 
@@ -166,16 +190,25 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     mentions = bound(mentions, kind=_kind(F.col("mention")))
     mentions = stored(mentions.withColumn("core", _core(F.col("mention"), F.col("kind"))).distinct(), "mentions")
     chosen = choose_stand_ins(mentions.filter("kind != 'given'").select("kind", "core").distinct(), key)
-    replaced = mentions.join(chosen, ["kind", "core"], "left").select("_a", "_b", F.struct("at", F.when(
+    replaced = mentions.join(chosen, ["kind", "core"], "left").select("_a", "_b", "kind", "mention", F.struct("at", F.when(
         F.col("kind") == "given", _given(F.col("mention"), key)).otherwise(
         _render(F.col("mention"), F.col("kind"), F.col("fake"))).alias("new")).alias("put"))
     # Stored before the join, so that adaptive execution can split the rows of a text with very many copies.
-    lists = stored(replaced.groupBy("_a", "_b").agg(F.sort_array(F.collect_list("put"))["new"].alias("_new")), "replacements")
+    lists = stored(replaced.groupBy("_a", "_b").agg(
+        F.sort_array(F.collect_list("put"))["new"].alias("_new"),
+        F.collect_set(F.when(F.col("kind") == "surname", F.struct("mention", "put.new"))).alias("_names")), "replacements")
     joined = named.join(lists, ["_a", "_b"], "left")
-    pieces = F.zip_with(F.split(text_col, ANY, -1), F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b))
-    text = F.when(F.col("_new").isNull(), F.col(text_col)).otherwise(F.array_join(pieces, ""))
+    joined = bound(joined, _text=F.when(F.col("_new").isNull(), F.col(text_col)).otherwise(
+        _put(F.split(text_col, ANY, -1), F.col("_new"))))
+    # Surnames also stand alone later in a text; of two that start alike the longer one is tried first.
+    bare = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.sort_array("_names", False)["mention"], "|"), F.lit(r")(?!\p{L})"))
+    joined = bound(joined, _bare=F.when(F.size("_names") > 0, bare))
+    joined = bound(joined, _found=F.when(F.col("_bare").isNotNull(), F.regexp_extract_all("_text", F.col("_bare"), F.lit(0))))
+    new = F.transform("_found", lambda m: F.element_at(F.map_from_entries("_names"), m))
+    text = F.when(F.coalesce(F.size("_found"), F.lit(0)) > 0, _put(F.split("_text", F.col("_bare"), -1), new)).otherwise(F.col("_text"))
+    count = F.greatest(F.coalesce(F.size("_new"), F.lit(0)), F.lit(0)) + F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0))
     return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("_new"), F.lit(0)).cast("long").alias("n_replaced"))
+                         count.cast("long").alias("n_replaced"))
 
 
 def document_pseudonyms(spark: SparkSession, root: str, key: str = RELEASE_KEY) -> DataFrame:
