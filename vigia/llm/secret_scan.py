@@ -1,6 +1,6 @@
 """Secret scan: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key characters with a digit in it. The forest judges its length, how often
+A candidate is a long run of key characters that has a digit in it or starts like a known kind of key. The forest judges its length, how often
 its characters change class, how much of it is made of dictionary words, the path it was found under
 and the words before it. It learns from labelled findings.
 """
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from vigia.llm.shared import ascii_lower, bound
 
 _KEY = r"[A-Za-z0-9_/+-]"
-#: Up to two words before a candidate, then the candidate.
-CANDIDATE = (rf"(?<!{_KEY})(?:\p{{L}}++[\s\"'=:,.]{{1,6}}+){{0,2}}(?<!{_KEY})"
-             rf"(?=[A-Za-z_/+-]{{0,200}}\d){_KEY}{{12,}}+={{0,2}}")
+#: How the keys of common services start.
+PREFIXES = r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk-|[sr]k_live_|AIza)"
+#: Up to two words before a candidate, then the candidate. Identifiers such as api_key are words joined by "_" or "-".
+CANDIDATE = (rf"(?<!{_KEY})(?:\p{{L}}++(?:[_-]\p{{L}}++){{0,5}}+[\s\"'=:,.]{{1,6}}+){{0,2}}(?<!{_KEY})"
+             rf"(?=[A-Za-z_/+-]{{0,200}}\d|{PREFIXES}){_KEY}{{12,}}+={{0,2}}")
 NUMBERS = ("length", "digits", "changes", "variety", "dictionary")
 WORDS = ("path", "before", "before_that")
 
