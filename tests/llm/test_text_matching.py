@@ -128,6 +128,15 @@ def test_near_copies_of_an_empty_table(spark):
     assert near_copies.one_per_group(none).collect() == []
 
 
+def test_rows_count_by_their_text_not_their_id(spark):
+    a, b, c = ("one two three four five", "red green blue white black", "north south east west up")
+    docs = spark.createDataFrame([(None, a), (1, b), (1, c), (1, c), (None, c)], "doc_id long, text string")
+    kept = near_copies.one_per_group(docs).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (1, b), (1, c)]))
+    clean = leaks.without_leaks(docs, spark.createDataFrame([(1, a), (2, b)], "item_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(map(str, [(1, c), (1, c), (None, c)]))
+
+
 def plain_leaks(text, items, window=10):
     words = NORMAL.findall(ascii_lower(text))
     hit, found = set(), set()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.shared import bound, normal_words, starts
+from vigia.llm.shared import bound, normal_words, starts, stored
 from vigia.sources.tables import read_table
 
 #: Largest number of window hashes shipped with the plan; a larger benchmark is joined instead.
@@ -67,14 +67,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col:
                         "items", (F.size("spans") > 0).alias("contaminated"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
+def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                   text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a benchmark passage.
 
-    Rows that share an id are judged together; rows without an id stay.
+    Each row is judged by its own text, whatever its id.
     """
-    leaks = find_leaks(docs, benchmark, window, id_col, text_col).filter("contaminated").select(id_col)
-    return docs.join(leaks.distinct(), id_col, "left_anti").select(docs.columns)
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows-to-match")
+    leaks = find_leaks(keyed, benchmark, window, "_row", text_col).filter("contaminated").select("_row")
+    return keyed.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -207,12 +207,14 @@ def one_per_group(docs: DataFrame, shingle: int = 3, limit: int = 2, id_col: str
                   text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
-    Rows with a null id are groups of their own kind only through their text and are dropped when a
-    document with an id has a near copy of it. Of rows that repeat the kept id one stays.
+    Each row counts by its own text: different texts under one id all stay, and a row without an id gives way
+    only to a near copy that has one or stands before it.
     """
-    groups = near_copies(docs, shingle, limit, id_col, text_col)
-    kept = groups.groupBy("component").agg(F.min(id_col).alias(id_col)).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows-to-group")
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    groups = near_copies(keyed.select(order.alias("_key"), text_col), shingle, limit, "_key", text_col)
+    kept = groups.filter(F.col("_key.row") == F.col("component.row")).select(F.col("_key.row").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.llm.shared import stored
 from vigia.session import ship_python_code
 from vigia.sources.tables import read_table
 
@@ -304,11 +305,13 @@ def score_toxicity(docs: DataFrame, network: Network, id_col: str = "doc_id", te
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double")
 
 
-def without_toxic(docs: DataFrame, network: Network, limit: float = 0.5, id_col: str = "doc_id",
+def without_toxic(docs: DataFrame, network: Network, limit: float = 0.5,
                   text_col: str = "text") -> DataFrame:
-    """``docs`` without those that score ``limit`` or more. Rows that share an id are judged together."""
-    toxic = score_toxicity(docs, network, id_col, text_col).filter(F.col("score") >= limit).select(id_col)
-    return docs.join(toxic.distinct(), id_col, "left_anti").select(docs.columns)
+    """``docs`` without those that score ``limit`` or more. Each row is judged by its own text, whatever its id."""
+    row = "_row"
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows-to-judge")
+    toxic = score_toxicity(keyed, network, row, text_col).filter(F.col("score") >= limit).select(row)
+    return keyed.join(toxic, row, "left_anti").select(docs.columns)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
