@@ -207,7 +207,7 @@ def test_sibling_licenses_are_told_apart(spark):
     notice = dict(license_scan.NOTICES[:8])["gpl"]
     cases = [(work.format(""), ["cc-by"]), (work.format("-NonCommercial"), ["cc-by-nc"]), (work.format("-ShareAlike"), ["cc-by-sa"]),
              (work.format("-NoDerivatives"), ["cc-by-nd"]), (work.format("-NonCommercial-ShareAlike"), ["cc-by-nc-sa"]),
-             (work.format(" Non-Commercial No Derivatives"), ["cc-by-nc-nd"]), ("CC BY-NC-SA 4.0", ["cc-by-nc-sa"]),
+             (work.format(" Non-Commercial No Derivatives"), ["cc-by-nc-nd"]), ("CC BY-NC-SA 4.0", ["cc-by-nc", "cc-by-nc-sa"]),
              ("CC BY-SA 4.0 / CC BY 4.0", ["cc-by", "cc-by-sa"]), (notice, ["gpl"]),
              (notice.replace("General", "Lesser General"), ["lgpl"]), (notice.replace("General", "Affero General"), ["agpl"]),
              ("licensed under the GNU Lesser General Public License, version 3", ["lgpl"])]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.shared import bound, normal_words, starts, stored
+from vigia.llm.shared import bound, normal_words, numbered, starts
 from vigia.sources.tables import read_table
 
 #: Largest number of window hashes shipped with the plan; a larger benchmark is joined instead.
@@ -73,9 +73,9 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Each row is judged by its own text, whatever its id.
     """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows-to-match")
-    leaks = find_leaks(keyed, benchmark, window, "_row", text_col).filter("contaminated").select("_row")
-    return keyed.join(leaks, "_row", "left_anti").select(docs.columns)
+    rows = numbered(docs, "rows-to-match")
+    found = find_leaks(rows.select("row", F.col("doc")[text_col].alias("text")), benchmark, window, "row", "text")
+    return rows.join(found.filter("contaminated").select("row"), "row", "left_anti").select("doc.*")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -99,8 +99,8 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     Returns the id, ``n_words``, ``places`` (sorted word positions where a phrase starts),
     ``phrase_labels``, ``labels`` (phrases and notices) and ``score``, the largest share of a template found:
     1 for a whole phrase. ``shift`` is the largest step between merged diagonals and ``coverage`` the
-    share of a notice's runs that must be present. A label is given only if the place has the same
-    :data:`TERMS` as the template, so that siblings of a license do not get its label. Null and empty texts have no words and no labels.
+    share of a notice's runs that must be present. A phrase always gives its label, a notice only where the place has
+    the same :data:`TERMS`, so that siblings of a license do not get its label. Null and empty texts have no words and no labels.
     """
     spark = docs.sparkSession
     rows = [(i, label, i < len(phrases), text) for i, (label, text) in enumerate([*phrases, *notices])]
@@ -138,7 +138,7 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     accepted = merged.withColumn("share", F.when(F.col("template").isNull(), 0.0).otherwise(share)).withColumn(
         "found", F.when(F.col("exact"), F.col("votes") == F.col("runs")).otherwise(F.col("share") >= coverage))
     phrase = F.col("found") & F.col("exact")
-    named = F.col("found") & (F.col("near").bitwiseAND(F.col("telling")) == F.col("terms"))
+    named = F.col("found") & (F.col("exact") | (F.col("near").bitwiseAND(F.col("telling")) == F.col("terms")))
     return accepted.groupBy("id", "row").agg(
         F.max("n_words").alias("n_words"),
         F.sort_array(F.collect_list(F.when(phrase, F.col("first")))).alias("places"),

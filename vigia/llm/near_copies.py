@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.shared import stored
+from vigia.llm.shared import numbered, stored
 from vigia.operators.reports import connected_components
 from vigia.session import ship_python_code
 from vigia.sources.tables import read_table
@@ -210,11 +210,12 @@ def one_per_group(docs: DataFrame, shingle: int = 3, limit: int = 2, id_col: str
     Each row counts by its own text: different texts under one id all stay, and a row without an id gives way
     only to a near copy that has one or stands before it.
     """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows-to-group")
-    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    groups = near_copies(keyed.select(order.alias("_key"), text_col), shingle, limit, "_key", text_col)
-    kept = groups.filter(F.col("_key.row") == F.col("component.row")).select(F.col("_key.row").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = numbered(docs, "rows-to-group")
+    own = F.col("doc")[id_col]
+    order = F.struct(own.isNull().alias("missing"), own.alias("id"), "row")
+    groups = near_copies(rows.select(order.alias("key"), F.col("doc")[text_col].alias("text")), shingle, limit, "key", "text")
+    kept = groups.filter(F.col("key.row") == F.col("component.row")).select("key.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -114,13 +114,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     rows = rows.filter(F.size("v") == width)
     asked = clean(queries).filter(F.size("v") == width)
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()
-    index = spark.sparkContext.broadcast(fit_index(_matrix(drawn.column(0)), total, k))
+    index = fit_index(_matrix(drawn.column(0)), total, k)
+    # Plain arrays: a broadcast object of this package could only be read where the package is installed.
+    shared, probed = spark.sparkContext.broadcast((index.centroids, index.rotation)), index.probes
 
     def deal(probes: int | None):
         def run(batches):
             for batch in batches:
                 if batch.num_rows:
-                    near = _unit(_matrix(pa.chunked_array([batch.column(1)]))) @ index.value.centroids.T
+                    near = _unit(_matrix(pa.chunked_array([batch.column(1)]))) @ shared.value[0].T
                     n = min(probes or near.shape[1], near.shape[1])
                     lists = np.argsort(-near, axis=1, kind="stable")[:, :n].astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
@@ -135,9 +137,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
         out: list[tuple[int, int, float]] = []
         if left.num_rows and right.num_rows:
             ids, exact = left.column("id").to_numpy(), _unit(_matrix(left.column("v")))
-            rotated = exact @ index.value.rotation
+            rotated = exact @ shared.value[1]
             for query, q in zip(right.column("id").to_pylist(), _unit(_matrix(right.column("v"))), strict=True):
-                near = scan(rotated, q @ index.value.rotation, k + 1)
+                near = scan(rotated, q @ shared.value[1], k + 1)
                 near = near[ids[near] != query]
                 score = (exact[near] * q).sum(axis=1)
                 best = np.lexsort((ids[near], -score))[:k]
@@ -164,7 +166,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
-    found = stored(search(asked, index.value.probes), "neighbours")
+    found = stored(search(asked, probed), "neighbours")
     full = found.filter(F.col("rank") == min(k, total)).select(F.col("query_id").alias("id"))
     short = asked.join(full, "id", "left_anti")
     if not short.isEmpty():  # their lists held too few vectors: search all lists

@@ -53,14 +53,22 @@ def find_candidates(docs: DataFrame, dictionary: list[str], id_col: str = "doc_i
         F.coalesce(F.try_element_at("context", F.lit(-2)), F.lit("")).alias("before_that"))
 
 
-def train_forest(findings: DataFrame, trees: int = 20, depth: int = 8, seed: int = 7) -> PipelineModel:
-    """Fit the forest on labelled findings: candidates with ``label`` 1 for a real secret, else 0."""
+def train_forest(findings: DataFrame, trees: int = 20, depth: int = 8, seed: int = 7) -> PipelineModel | None:
+    """Fit the forest on labelled findings: candidates with ``label`` 1 for a real secret, else 0. None without findings."""
+    if findings.isEmpty():
+        return None
     hasher = FeatureHasher(inputCols=[*NUMBERS, *WORDS], outputCol="features", numFeatures=512)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird")
     return Pipeline(stages=[hasher, forest]).fit(findings)
 
 
-def score_candidates(candidates: DataFrame, forest: PipelineModel, limit: float = 0.5) -> DataFrame:
-    """Candidates with ``score``, the forest's share of votes for a real secret, and ``is_secret``."""
-    scored = forest.transform(candidates).withColumn("score", vector_to_array("probability")[1])
+def score_candidates(candidates: DataFrame, forest: PipelineModel | None, limit: float = 0.5) -> DataFrame:
+    """Candidates with ``score``, the forest's share of votes for a real secret, and ``is_secret``.
+
+    Findings of one class teach that verdict for everything. Without a forest no candidate can be ruled out:
+    all score 1.
+    """
+    # A forest that has seen no real secret has no votes for one.
+    votes = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    scored = forest.transform(candidates).withColumn("score", votes) if forest else candidates.withColumn("score", F.lit(1.0))
     return scored.select(*candidates.columns, "score", (F.col("score") >= limit).alias("is_secret"))

@@ -42,6 +42,11 @@ def literal_rows(spark: SparkSession, names: Sequence[str], rows: Sequence[Seque
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, stored, as ``doc`` with a number of their own, ``row``. Columns of any name fit in ``doc``."""
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back: later steps neither repeat the
     work behind it nor depend on the executors that did it."""

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.shared import stored
+from vigia.llm.shared import numbered
 from vigia.session import ship_python_code
 from vigia.sources.tables import read_table
 
-WINDOW, STEP = 32, 24
+#: Words in a window, and words from one window to the next: half a window, so that some window holds most of any short passage.
+WINDOW, STEP = 32, 16
 WORD_ROWS, RUN_ROWS, DIM, HIDDEN = 1 << 16, 1 << 15, 6, 8
 #: Labelled texts of each class used for training, and the longest one in characters.
 SAMPLE, SAMPLE_CHARS = 2500, 20_000
@@ -291,14 +292,16 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 def score_toxicity(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``score`` (0 to 1) for every row; null and empty texts get the score of no words."""
     ship_python_code()
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    # Plain arrays: a broadcast object of this package could only be read where the package is installed.
+    shared = docs.sparkSession.sparkContext.broadcast((network.w, network.scale, network.shift))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Network(*shared.value)
         for batch in batches:
             rows = max(1, int(batch.num_rows * (4 << 20) / max(1, batch.nbytes)))
             for i in range(0, batch.num_rows, rows):
                 part = batch.slice(i, rows)
-                scores = shared.value.scores(part.column(1).to_pylist())
+                scores = held.scores(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], [id_col, "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -308,10 +311,9 @@ def score_toxicity(docs: DataFrame, network: Network, id_col: str = "doc_id", te
 def without_toxic(docs: DataFrame, network: Network, limit: float = 0.5,
                   text_col: str = "text") -> DataFrame:
     """``docs`` without those that score ``limit`` or more. Each row is judged by its own text, whatever its id."""
-    row = "_row"
-    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows-to-judge")
-    toxic = score_toxicity(keyed, network, row, text_col).filter(F.col("score") >= limit).select(row)
-    return keyed.join(toxic, row, "left_anti").select(docs.columns)
+    rows = numbered(docs, "rows-to-judge")
+    toxic = score_toxicity(rows.select("row", F.col("doc")[text_col].alias("text")), network, "row", "text").filter(F.col("score") >= limit)
+    return rows.join(toxic, "row", "left_anti").select("doc.*")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
