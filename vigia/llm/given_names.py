@@ -23,6 +23,8 @@ Roberta Rocío Rosa Rosario Rosemarie Ruth Sabine Sabrina Samantha Sandra Sara S
 Sonia Sonja Sophia Stefanie Stephanie Stéphanie Susan Susana Susanne Suzanne Sylvia Sylvie Tanja Tatiana Teresa Theresa Thérèse
 Ulrike Ursula Ute Valentina Valeria Valérie Vanessa Verónica Veronica Veronika Véronique Victoria Violeta Virginia Virginie Viviane
 Waltraud Wendy Ximena Yolanda Yvonne Zoe Zoé
+Aiko Akua Amina Ananya Anjali Ayşe Chiara Deepika Emine Emilia Fatoumata Giulia Grace Hana Haruka Ingeborga Jasmine Kavya Keiko
+Layla Leila Lakshmi Mariam Mei Nadira Naomi Ngozi Noor Priya Sakura Shreya Soo-jin Sunita Yasmin Yuki Zainab
 """
 _MEN = """
 Peter John Carlos Thomas David Pierre Michael Jorge Martin Paul James Luis
@@ -44,6 +46,8 @@ Reiner Reinhard René Ricardo Richard Robert Roberto Rodrigo Roger Roland Rolf R
 Santiago Scott Sean Sébastien Sebastian Sebastián Sergio Siegfried Simon Simón Stefan Stephan Stephen Steven Stéphane Sven Théo Theodor
 Thierry Thorsten Tim Timothy Tobias Tomás Torsten Tyler Udo Ulrich Uwe Vicente Victor Víctor Vincent Volker Walter Wayne Werner Wilhelm
 William Wolfgang Xavier Yann Yves Zachary
+Aarav Amit Arjun Bilal Bill Bob Chidi Dan Dave Ethan Giovanni Giuseppe Greg Haruto Hiroshi Hussein Jim Kenji Khalid Kofi Kwame Liam
+Logan Luca Mahmoud Mason Mehmet Mike Mustafa Nikhil Rahul Raj Rajesh Sanjay Satoshi Steve Takeshi Tariq Tom Vikram Yusuf
 """
 _RUSSIAN_WOMEN = """
 Анна Мария Ольга Елена Ирина Наталья Александра Алина Алла Анастасия Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения

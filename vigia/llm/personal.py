@@ -1,21 +1,22 @@
 """Replace personal data by stand-ins of the same kind.
 
-E-mail addresses, phone numbers, payment cards, IP addresses and names are found by patterns. Each
-distinct entity gets one keyed stand-in for the whole corpus, so that two mentions of one person stay
-one person, and two entities never share a stand-in. A stand-in keeps the format of every mention,
-the check digit of a card, the script of a name and the gender of a given name.
+E-mail addresses, phone numbers, payment cards, IP addresses and names are found by patterns. A keyed
+permutation turns each entity into its stand-in: letters into letters and digits into digits, so that the
+format, the script and the rough sound stay. Two mentions of one person stay one person, two entities never share a
+stand-in, and none keeps its own. This follows from the entity and the key alone: no text meets another one, and
+it holds however many numbers of one length a corpus uses. A card keeps its check digit valid, a given name its gender.
 """
 
 from __future__ import annotations
 
-import string
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.given_names import GIVEN_NAMES
-from vigia.llm.shared import bound, stored
+from vigia.llm.shared import bound
 from vigia.sources.tables import read_table
 
 #: Default key of the released corpus; another key gives unrelated stand-ins.
@@ -51,19 +52,31 @@ _NATIONAL = (r"0[1-9](?<pair>[ .-]?)\d\d(?:\k<pair>\d\d){3}|0[1-9]\d{9}|(?:\(0\d
 _CARD = (r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4}(?![ -]?\d))\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?"
          r"|\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{4}[ -]\d{1,3}|\d{4}[ -]\d{5}|\d{3}[ -]\d{3}[ -]\d{3})"
          r"|\d{6}[ -]\d{7,13}|\d{8}[ -]\d{8}|\d\d(?:[ -]\d\d){7}")
+_HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
+    "ip6": rf"(?=[0-9A-Fa-f]{{1,4}}:)(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f:]*\d)(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}})(?![\w:])",
+    "number": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": rf"(?<!\d)(?:{_CARD})(?!\d)",
     "phone": r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}(?:[ .-]\d(?=[ .-]))?(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|" + _NATIONAL + r")(?!\d)",
     "given": rf"(?=\p{{Lu}})(?<!\p{{L}}){_GIVEN}(?= {_PARTICLE}{_SURNAME})",
     "surname": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) {_PARTICLE}){_SURNAME}",
 }
 ANY = "|".join(PATTERNS.values())
-_SYLLABLES = {
-    "latin": ["ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "te", "vi", "zo", "ran", "lor"],
-    "cyrillic": ["ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ру", "са", "те", "ви", "зо", "ран", "лор"],
-}
+#: Characters that stand in for each other.
+ALPHABETS = (
+    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄÖÜ",
+    "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+)
+#: Rounds of the permutation: backwards, one step on, and forwards again. Whatever the rounds do, the step between them
+#: leaves nothing in its place.
+_ROUNDS = (-4, -3, -2, -1, 0, 1, 2, 3, 4)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _letters(text: Column) -> Column:
@@ -78,6 +91,7 @@ def _kind(mention: Column) -> Column:
     digits = F.length(_digits(mention))
     given = mention.isin([n for row in GIVEN_NAMES for n in row])
     return (F.when(mention.contains("@"), "email").when(mention.rlike(rf"^(?:{PATTERNS['ip']})$"), "ip")
+            .when(mention.contains(":"), "ip6")
             .when(digits == 0, F.when(given, "given").otherwise("surname"))
             .when(~mention.startswith("+") & (digits >= 13), "card").otherwise("phone"))
 
@@ -87,7 +101,7 @@ def _core(mention: Column, kind: Column) -> Column:
     without the country code or the 0 that stands for it."""
     national = F.regexp_replace(mention, r"^\+(?:3[0-469]|4[013-9])(?:\D*\(0\))?|^\(?0", "")
     return (F.when(kind == "card", _digits(mention)).when(kind == "phone", F.right(_digits(national), F.lit(10)))
-            .when(kind == "email", F.lower(mention)).otherwise(mention))
+            .when(kind.isin("email", "ip6"), F.lower(mention)).otherwise(mention))
 
 
 def _luhn(digits: Column) -> Column:
@@ -99,52 +113,53 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b) % 10
 
 
-def _stand_in(kind: Column, core: Column, attempt: Column, key: str) -> Column:
-    """The ``attempt``-th candidate for an entity, drawn from a keyed digest."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), kind, core, attempt.cast("string")), 512)
+def _moved(char: Column, by: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
+    """The character ``by`` places further in its alphabet; others stay."""
+    out = F.when(F.lit(False), char)
+    for letters in alphabets:
+        at = F.position(char, F.lit(letters))
+        out = out.when(at > 0, F.substr(F.lit(letters), F.pmod(at - 1 + by, F.lit(len(letters))) + 1, F.lit(1)))
+    return out.otherwise(char)
+
 
-    def draw(i, n: int):
-        return (F.conv(F.substr(digest, (i * 4) % 128 + 1, F.lit(4)), 16, 10).cast("int") + i) % n
+def _permuted(parts: Column, tag: Column, move: Callable[[Column, Column], Column]) -> Column:
+    """A keyed permutation of all lists of ``parts`` of one shape, without fixed points.
 
-    def swap(c, i):
-        return (F.when(c.rlike("[0-9]"), draw(i, 10).cast("string"))
-                .when(c.rlike("[a-z]"), F.substr(F.lit(string.ascii_lowercase), draw(i, 26) + 1, F.lit(1))).otherwise(c))
+    A Feistel network: in each round, one half is moved by amounts drawn from a digest of the other half.
+    """
+    middle = F.floor(F.size(parts) / 2).cast("int")
+    halves = F.struct(F.slice(parts, F.lit(1), middle).alias("left"), F.slice(parts, middle + 1, F.size(parts)).alias("right"))
 
-    swapped = F.array_join(F.transform(_letters(core), swap), "")
-    # An address keeps its shape below the reserved top-level domain "example".
-    email = F.concat(F.regexp_replace(swapped, r"\.[^.]*$", ""),
-                     F.when(attempt > 3, attempt.cast("string")).otherwise(""), F.lit(".example"))
-    ip = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda i: (draw(i, 254) + 1).cast("string")), ".")
-    number = F.concat(F.when(kind == "card", F.left(core, F.lit(1))).otherwise((draw(F.lit(0), 8) + 2).cast("string")),
-                      F.substr(swapped, F.lit(2)))
-    last = (F.right(number, F.lit(1)).cast("int") + _luhn(core) - _luhn(number) + 10) % 10
-    card = F.concat(F.substr(number, F.lit(1), F.length(number) - 1), last.cast("string"))
-    script = F.when(core.rlike(r"\p{IsCyrillic}"), F.array(*map(F.lit, _SYLLABLES["cyrillic"]))).otherwise(
-        F.array(*map(F.lit, _SYLLABLES["latin"])))
-    surname = F.initcap(F.array_join(F.transform(
-        F.sequence(F.lit(0), attempt + 3), lambda i: F.element_at(script, draw(i, 16) + 1)), ""))
-    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
-            .when(kind == "phone", number).otherwise(surname))
+    def turn(state: Column, number: Column) -> Column:
+        back = number < 0
+        fixed, half = F.when(back, state["left"]).otherwise(state["right"]), F.when(back, state["right"]).otherwise(state["left"])
+        digest = F.sha2(F.concat_ws("|", tag, F.abs(number).cast("string"), F.array_join(fixed, ".")), 256)
 
+        def amount(drawn: Column, i: Column) -> Column:
+            return (F.conv(F.substr(drawn, (i * 4) % 64 + 1, F.lit(4)), 16, 10).cast("int") + i) * F.signum(number).cast("int")
 
-def choose_stand_ins(entities: DataFrame, key: str) -> DataFrame:
-    """One stand-in (``fake``) for every distinct (``kind``, ``core``).
+        new = _let(digest, lambda drawn: F.transform(half, lambda c, i: move(c, amount(drawn, i))))
+        step = F.struct(*[F.transform(state[side], lambda c: move(c, F.lit(1))).alias(side) for side in ("left", "right")])
+        return (F.when(number == 0, step).when(back, F.struct(new.alias("left"), fixed.alias("right")))
+                .otherwise(F.struct(fixed.alias("left"), new.alias("right"))))
 
-    A candidate is taken if no entity of the corpus and no other stand-in looks like it; of several
-    entities that draw the same one the first in order wins. The others draw again, until none is left.
-    """
-    real = entities.select("kind", F.col("core").alias("fake"))
-    pending, chosen, attempt = entities, None, 0
-    while True:
-        drawn = pending.select("kind", "core", _stand_in(F.col("kind"), F.col("core"), F.lit(attempt), key).alias("fake"))
-        taken = real if chosen is None else real.union(chosen.select("kind", "fake"))
-        won = stored(drawn.join(taken, ["kind", "fake"], "left_anti").groupBy("kind", "fake").agg(
-            F.min("core").alias("core")), "stand-ins").select("kind", "core", "fake")
-        chosen = won if chosen is None else chosen.union(won)
-        pending = entities.join(chosen, ["kind", "core"], "left_anti")
-        if pending.isEmpty():
-            return chosen
-        attempt += 1
+    return F.aggregate(F.array(*map(F.lit, _ROUNDS)), halves, turn, lambda s: F.concat(s["left"], s["right"]))
+
+
+def stand_in(kind: Column, core: Column, key: str) -> Column:
+    """The stand-in of an entity. Different entities of one kind have different ones, and none is its own."""
+    first, inner = F.left(core, F.lit(1)), F.substr(core, F.lit(2))
+    inner = F.when(kind == "card", F.left(inner, F.length(inner) - 1)).otherwise(inner)
+    tag = F.concat_ws("|", F.lit(key), kind)
+    number = F.concat(first, F.array_join(_permuted(_letters(inner), F.concat_ws("|", tag, first), _moved), ""))
+    # The last digit of a card makes up for what the others changed in its checksum.
+    card = _let(number, lambda n: F.concat(n, ((20 + _luhn(core) - _luhn(F.concat(n, F.lit("0")))) % 10).cast("string")))
+    ip = F.array_join(_permuted(F.split(core, r"\."), tag, lambda c, by: F.pmod(c.cast("int") + by, F.lit(256)).cast("string")), ".")
+    ip6 = F.array_join(_permuted(_letters(core), tag, lambda c, by: _moved(c, by, ("0123456789abcdef",))), "")
+    word = F.array_join(_permuted(_letters(core), tag, _moved), "")
+    # No address below the top-level domain "example" belongs to anyone.
+    return (F.when(kind == "card", card).when(kind == "phone", number).when(kind == "ip", ip).when(kind == "ip6", ip6)
+            .when(kind == "email", F.concat(word, F.lit(".example"))).otherwise(word))
 
 
 def _given(mention: Column, key: str) -> Column:
@@ -178,37 +193,29 @@ def _put(pieces: Column, new: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with all personal data in ``text_col`` replaced, and ``n_replaced``, the mentions per row.
 
-    The same ``key`` gives the same stand-ins for the same corpus; without it they cannot be traced back.
+    The same ``key`` gives an entity the same stand-in in every text; without it they cannot be traced back.
     Null texts stay null, texts without personal data and all other columns stay as they are, repeated
     rows stay repeated. A column named ``n_replaced`` is overwritten.
     """
-    docs = docs.drop("n_replaced")
-    # Rows with the same text share one list of replacements.
-    named = docs.withColumns({"_a": F.xxhash64(text_col), "_b": F.hash(text_col)})
-    mentions = named.select("_a", "_b", F.posexplode(F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0))).alias(
-        "at", "mention"))
-    mentions = bound(mentions, kind=_kind(F.col("mention")))
-    mentions = stored(mentions.withColumn("core", _core(F.col("mention"), F.col("kind"))).distinct(), "mentions")
-    chosen = choose_stand_ins(mentions.filter("kind != 'given'").select("kind", "core").distinct(), key)
-    replaced = mentions.join(chosen, ["kind", "core"], "left").select("_a", "_b", "kind", "mention", F.struct("at", F.when(
-        F.col("kind") == "given", _given(F.col("mention"), key)).otherwise(
-        _render(F.col("mention"), F.col("kind"), F.col("fake"))).alias("new")).alias("put"))
-    # Stored before the join, so that adaptive execution can split the rows of a text with very many copies.
-    lists = stored(replaced.groupBy("_a", "_b").agg(
-        F.sort_array(F.collect_list("put"))["new"].alias("_new"),
-        F.collect_set(F.when(F.col("kind") == "surname", F.struct("mention", "put.new"))).alias("_names")), "replacements")
-    joined = named.join(lists, ["_a", "_b"], "left")
-    joined = bound(joined, _text=F.when(F.col("_new").isNull(), F.col(text_col)).otherwise(
-        _put(F.split(text_col, ANY, -1), F.col("_new"))))
+    rows = docs.drop("n_replaced").select(F.struct("*").alias("doc"))
+    text = F.col("doc")[text_col]
+    rows = bound(rows, found=F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    rows = bound(rows, named=F.transform("found", lambda m: F.struct(m.alias("mention"), _kind(m).alias("kind"))))
+    rows = bound(rows, new=F.transform("named", lambda m: F.when(m["kind"] == "given", _given(m["mention"], key)).otherwise(
+        _render(m["mention"], m["kind"], stand_in(m["kind"], _core(m["mention"], m["kind"]), key)))))
+    some = F.coalesce(F.size("found"), F.lit(0)) > 0
+    pairs = F.filter(F.arrays_zip("named", "new"), lambda p: p["named"]["kind"] == "surname")
+    rows = bound(rows, replaced=F.when(some, _put(F.split(text, ANY, -1), F.col("new"))).otherwise(text), names=F.array_distinct(
+        F.transform(pairs, lambda p: F.struct(p["named"]["mention"].alias("mention"), p["new"].alias("new")))))
     # Surnames also stand alone later in a text; of two that start alike the longer one is tried first.
-    bare = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.sort_array("_names", False)["mention"], "|"), F.lit(r")(?!\p{L})"))
-    joined = bound(joined, _bare=F.when(F.size("_names") > 0, bare))
-    joined = bound(joined, _found=F.when(F.col("_bare").isNotNull(), F.regexp_extract_all("_text", F.col("_bare"), F.lit(0))))
-    new = F.transform("_found", lambda m: F.element_at(F.map_from_entries("_names"), m))
-    text = F.when(F.coalesce(F.size("_found"), F.lit(0)) > 0, _put(F.split("_text", F.col("_bare"), -1), new)).otherwise(F.col("_text"))
-    count = F.greatest(F.coalesce(F.size("_new"), F.lit(0)), F.lit(0)) + F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                         count.cast("long").alias("n_replaced"))
+    bare = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.sort_array("names", False)["mention"], "|"), F.lit(r")(?!\p{L})"))
+    rows = bound(rows, bare=F.when(F.size("names") > 0, bare))
+    rows = bound(rows, again=F.when(F.col("bare").isNotNull(), F.regexp_extract_all("replaced", F.col("bare"), F.lit(0))))
+    later = F.transform("again", lambda m: F.element_at(F.map_from_entries("names"), m))
+    final = F.when(F.size("again") > 0, _put(F.split("replaced", F.col("bare"), -1), later)).otherwise(F.col("replaced"))
+    count = sum(F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0)) for c in ("found", "again"))
+    return rows.select(*[final.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_replaced"],
+                       count.cast("long").alias("n_replaced"))
 
 
 def document_pseudonyms(spark: SparkSession, root: str, key: str = RELEASE_KEY) -> DataFrame:
