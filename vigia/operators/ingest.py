@@ -36,16 +36,13 @@ def html_to_text(df: DataFrame, col: str = "content", out: str = "text") -> Data
     """Tags become spaces, character references are decoded once (all HTML5 names and numeric
     forms), white-space runs become one space and the ends are trimmed. Null gives ''.
 
-    Only rows that contain '&' pass through the Arrow-batched decoder; the rest stay in the JVM.
+    The Arrow-batched decoder gets the texts that contain '&', and null for all others, which stay in the JVM.
     """
     ship_python_code()
     untagged = df.withColumn("_untagged", F.regexp_replace(F.coalesce(F.col(col), F.lit("")), TAG, " "))
-    has_ref = F.col("_untagged").contains("&")
-    plain = untagged.filter(~has_ref).withColumn("_decoded", F.col("_untagged"))
-    coded = untagged.filter(has_ref).withColumn("_decoded", _unescape(F.col("_untagged")))
-    both = plain.unionByName(coded)
-    collapsed = F.trim(F.regexp_replace(F.col("_decoded"), rf"[{SPACE}]+", " "))
-    return both.withColumn(out, collapsed).drop("_untagged", "_decoded")
+    coded = untagged.withColumn("_decoded", _unescape(F.when(F.col("_untagged").contains("&"), F.col("_untagged"))))
+    plain = F.coalesce("_decoded", "_untagged")
+    return coded.withColumn(out, F.trim(F.regexp_replace(plain, rf"[{SPACE}]+", " "))).drop("_untagged", "_decoded")
 
 
 def qualifying_statuses(statuses: DataFrame, min_len: int = 10) -> DataFrame:

@@ -12,11 +12,27 @@ from vigia.operators import reports as R
 from vigia.operators.classify import classify_topics
 from vigia.operators.common import explode_present
 from vigia.plans import inputs
-from vigia.session import work_path
+from vigia.session import reliable_checkpoint, work_path
 from vigia.sources.files import write_report
 from vigia.sources.fs import remove_own
 
 
+REPORT_FILES = {
+    "historical": "historical_hate_report.json",
+    "keywords": "tfidf_keywords.json",
+    "graph": "cooccurrence_graph.json",
+    "parties": "sentiment_by_party.json",
+    "users": "user_profiles.json",
+}
+
+
+def reported(doc: DataFrame, report: str, out: str | None) -> DataFrame:
+    """Write a report document to its file in ``out``, by default a new folder below the work folder, and return it."""
+    doc = reliable_checkpoint(doc)
+    write_report(doc, out or work_path(doc.sparkSession, "reports", unique=True), REPORT_FILES[report])
+    return doc
+
+
 def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     """One delivery per post id: the earliest by broker time, partition and offset."""
     return H.dedup_posts(inputs.table(spark, root, "raw_posts"))
@@ -42,9 +58,9 @@ def hourly_distribution(spark: SparkSession, root: str) -> DataFrame:
     return H.hourly_distribution(inputs.history(spark, root, columns=()))
 
 
-def historical_report(spark: SparkSession, root: str) -> DataFrame:
-    """The historical hate report document (totals, per platform, per day, per hour)."""
-    return H.historical_report(inputs.history(spark, root, columns=("source",)))
+def historical_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The historical hate report document (totals, per platform, per day, per hour), written to ``historical_hate_report.json`` in ``out``."""
+    return reported(H.historical_report(inputs.history(spark, root, columns=("source",))), "historical", out)
 
 
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -62,9 +78,9 @@ def tfidf_hashed_vectors(spark: SparkSession, root: str) -> DataFrame:
     return R.tfidf_hashed_vectors(inputs.history(spark, root, columns=()))
 
 
-def keyword_report(spark: SparkSession, root: str) -> DataFrame:
-    """The keyword report document: corpus size, hate documents, top keywords."""
-    return R.keyword_report(inputs.history(spark, root, columns=()))
+def keyword_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The keyword report document: corpus size, hate documents, top keywords, written to ``tfidf_keywords.json`` in ``out``."""
+    return reported(R.keyword_report(inputs.history(spark, root, columns=())), "keywords", out)
 
 
 def cooccurrence_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -77,9 +93,9 @@ def cooccurrence_nodes(spark: SparkSession, root: str) -> DataFrame:
     return R.cooccurrence_nodes(R.cooccurrence_edges(inputs.history(spark, root, columns=())))
 
 
-def cooccurrence_report(spark: SparkSession, root: str) -> DataFrame:
-    """The co-occurrence graph document (nodes and weighted edges)."""
-    return R.cooccurrence_report(R.cooccurrence_edges(inputs.history(spark, root, columns=())))
+def cooccurrence_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The co-occurrence graph document (nodes and weighted edges), written to ``cooccurrence_graph.json`` in ``out``."""
+    return reported(R.cooccurrence_report(R.cooccurrence_edges(inputs.history(spark, root, columns=()))), "graph", out)
 
 
 def term_graph_components(spark: SparkSession, root: str) -> DataFrame:
@@ -98,10 +114,10 @@ def party_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return R.party_sentiment(R.party_mentions(inputs.history(spark, root, columns=())))
 
 
-def party_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
-    """The sentiment-by-party document."""
+def party_sentiment_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The sentiment-by-party document, written to ``sentiment_by_party.json`` in ``out``."""
     mentions = R.party_mentions(inputs.history(spark, root, columns=()))
-    return R.party_sentiment_report(R.party_sentiment(mentions))
+    return reported(R.party_sentiment_report(R.party_sentiment(mentions)), "parties", out)
 
 
 def party_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -151,15 +167,6 @@ def topic_toxicity(spark: SparkSession, root: str) -> DataFrame:
         (F.sum("toxicity_th").cast("double") / (n.cast("double") * 1000.0)).alias("avg_toxicity"))
 
 
-REPORT_FILES = {
-    "historical": "historical_hate_report.json",
-    "keywords": "tfidf_keywords.json",
-    "graph": "cooccurrence_graph.json",
-    "parties": "sentiment_by_party.json",
-    "users": "user_profiles.json",
-}
-
-
 def persisted_history(spark: SparkSession, root: str, path: str) -> DataFrame:
     """The classified history loaded once, deduplicated and written to ``path``, so the reports share
     one scan and one classification and survive the loss of executors. The cleaned forms of the text,

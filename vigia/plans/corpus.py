@@ -10,6 +10,10 @@ from vigia.operators import classify as C
 from vigia.operators import corpus as K
 from vigia.operators import ingest as I
 from vigia.plans import inputs
+from vigia.schemas import CORPUS
+from vigia.session import work_path
+from vigia.sources.files import write_jsonl
+from vigia.sources.topics import publish_rows
 
 
 def _manifest_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -60,21 +64,30 @@ def reddit_bulk_corpus_lax(spark: SparkSession, root: str) -> DataFrame:
     return K.reddit_bulk_corpus_lax(inputs.table(spark, root, "reddit_pages"))
 
 
-def corpus_build(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated Spanish corpus from the manifest datasets and bulk comments."""
+def _built(spark: SparkSession, root: str) -> DataFrame:
     return K.build_corpus(inputs.table(spark, root, "dataset_manifest"),
                           inputs.table(spark, root, "seed_texts"),
                           inputs.table(spark, root, "reddit_pages"))
 
 
+def corpus_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The deduplicated Spanish corpus from the manifest datasets and bulk comments.
+
+    It is written as JSON lines to the new folder ``out``, by default below the work folder, and read from there.
+    """
+    path = out or work_path(spark, "corpus", unique=True)
+    write_jsonl(_built(spark, root), path, mode="errorifexists")
+    return spark.read.schema(CORPUS).json(path)
+
+
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """Kept corpus records per origin and in total."""
-    return K.corpus_summary(corpus_build(spark, root))
+    return K.corpus_summary(_built(spark, root))
 
 
-def corpus_replay(spark: SparkSession, root: str, rounds: int = 1) -> DataFrame:
-    """The corpus replayed as raw posts, one message per record and round."""
-    return K.corpus_replay(corpus_build(spark, root), rounds)
+def corpus_replay(spark: SparkSession, root: str, rounds: int = 1, store: str | None = None) -> DataFrame:
+    """The corpus published as raw posts, one message per record and round, each to the topic of its platform."""
+    return publish_rows(K.corpus_replay(_built(spark, root), rounds), store or _topics(spark), key="post_id")
 
 
 def html_to_text(spark: SparkSession, root: str) -> DataFrame:
@@ -83,19 +96,24 @@ def html_to_text(spark: SparkSession, root: str) -> DataFrame:
     return I.html_to_text(statuses).select("status_id", "fetched_at", "text")
 
 
-def mastodon_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Polled Mastodon statuses as raw posts, each status once."""
-    return I.mastodon_to_posts(inputs.table(spark, root, "mastodon_statuses", spread_out=True))
+def _topics(spark: SparkSession) -> str:
+    return work_path(spark, "topics", unique=True)
 
 
-def reddit_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Fetched Reddit comment pages as raw posts, comments already sent suppressed."""
-    return I.reddit_to_posts(inputs.table(spark, root, "reddit_pages"))
+def mastodon_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish polled Mastodon statuses as raw posts, each status once. Those that the topics at ``store`` hold are not sent again."""
+    posts = I.mastodon_to_posts(inputs.table(spark, root, "mastodon_statuses", spread_out=True))
+    return publish_rows(posts, store or _topics(spark), "raw-tweets", "post_id", once=True)
 
 
-def chat_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Chat-server lines as raw posts, one per channel message."""
-    return I.chat_to_posts(inputs.table(spark, root, "chat_lines"))
+def reddit_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish fetched Reddit comments as raw posts. Those that the topics at ``store`` hold are not sent again."""
+    return publish_rows(I.reddit_to_posts(inputs.table(spark, root, "reddit_pages")), store or _topics(spark), "raw-comments", "post_id", once=True)
+
+
+def chat_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish chat-server lines as raw posts, one per channel message, without a key."""
+    return publish_rows(I.chat_to_posts(inputs.table(spark, root, "chat_lines")), store or _topics(spark), "raw-comments")
 
 
 def read_labelled_tsv(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +134,6 @@ def lexicon_gold_agreement(spark: SparkSession, root: str) -> DataFrame:
 def corpus_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Build the corpus, write it as JSON lines to ``out`` (replacing it) and return the kept
     records per origin and in total."""
-    from vigia.sources.files import write_jsonl
-
-    built = corpus_build(spark, root)
+    built = _built(spark, root)
     write_jsonl(built, out, mode="overwrite")
     return K.corpus_summary(spark.read.schema(built.schema).json(out))

@@ -133,7 +133,7 @@ def route_posts(spark: SparkSession, root: str) -> DataFrame:
 # Serving figures. The instant defaults to the newest processing time in the data ("now").
 # ---------------------------------------------------------------------------------------------
 
-def _latest(df: DataFrame, col: str = "broker_ts") -> dt.datetime:
+def latest_time(df: DataFrame, col: str = "broker_ts") -> dt.datetime:
     """The newest time in ``col`` as an aware UTC instant (epoch when the table is empty)."""
     micros = df.agg(F.unix_micros(F.max(col)).alias("m")).first()["m"] or 0
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
@@ -147,17 +147,17 @@ def _serving_input(spark: SparkSession, root: str) -> DataFrame:
 def kpi_snapshot(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Dashboard headline figures at the newest processing time in the data (or ``as_of``)."""
     posts = _serving_input(spark, root)
-    at = as_of or _latest(inputs.table(spark, root, "raw_posts"))
+    at = as_of or latest_time(inputs.table(spark, root, "raw_posts"))
     return S.kpi_snapshot(posts, at)
 
 
 def serving_snapshot(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Every value the dashboard can read at the newest processing time in the data (or ``as_of``)."""
-    return S.serving_values(_serving_input(spark, root), as_of or _latest(inputs.table(spark, root, "raw_posts")))
+    return S.serving_values(_serving_input(spark, root), as_of or latest_time(inputs.table(spark, root, "raw_posts")))
 
 
 def _now_seconds(spark: SparkSession, root: str) -> int:
-    latest = _latest(inputs.table(spark, root, "raw_posts"))
+    latest = latest_time(inputs.table(spark, root, "raw_posts"))
     return int(latest.timestamp()) + 2
 
 

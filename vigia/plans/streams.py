@@ -7,15 +7,23 @@ returns the job's final result read back from its sink.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.operators import classify as C
+from vigia.operators import monitor as M
+from vigia.plans import inputs
+from vigia.plans.monitors import latest_time
 from vigia.schemas import CLASSIFIED_FIELDS
 from vigia.session import apply_recommended, work_path
 from vigia.sources import topics as TP
 from vigia.sources.files import read_classified_files
+from vigia.sources.fs import stream_path
 from vigia.sources.tables import table_path
 from vigia.streaming import jobs as J
+from vigia.streaming import retention
 
 ONCE = {"availableNow": True}
 
@@ -115,8 +123,50 @@ def topic_classifier_stream(spark: SparkSession, root: str) -> DataFrame:
     return J.read_table(spark, sinks, "topic_events").drop("batch")
 
 
-def publish_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw posts as topic records (topic, key, JSON value), as the producers publish them."""
+def publish_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish raw posts to their topics as records (topic, key, JSON value), and read them back from there."""
+    apply_recommended(spark)
+    folder = store or work_path(spark, "topics", unique=True)
+    TP.publish(TP.post_records(spark.read.parquet(table_path(root, "raw_posts"))), store=folder)
+    return TP.read_topics_bounded(spark, TP.RAW_TOPICS, store=folder).select("topic", "msg_key", "value")
+
+
+def live_collection_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses, comments and chat messages published to the raw topics as they arrive, each known id once."""
     apply_recommended(spark)
-    posts = spark.read.parquet(table_path(root, "raw_posts"))
-    return TP.post_records(posts)
+    run = work_path(spark, "streams", "collection", unique=True)
+    sinks = J.Sinks(out=f"{run}/out", store=f"{run}/topics")
+
+    def arriving(name: str) -> DataFrame:
+        path = table_path(root, name)
+        return spark.readStream.schema(spark.read.parquet(path).schema).parquet(stream_path(spark, path))
+
+    _run(J.collect_posts(*map(arriving, ("mastodon_statuses", "reddit_pages", "chat_lines")), sinks, f"{run}/checkpoint", ONCE))
+    return J.read_table(spark, sinks, "collected").drop("batch")
+
+
+def expire_stream_outputs(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Trim the stored monitor outputs to their lifetimes and lengths; returns what is left of each.
+
+    The outputs are those of all posts up to ``as_of``, by default the newest one.
+    """
+    posts = inputs.posts(spark, root)
+    at = as_of or latest_time(posts)
+    sinks = J.Sinks(out=work_path(spark, "streams", "outputs", unique=True))
+    path = sinks.table("posts")
+    M.with_latency(M.flagged(posts.filter(F.col("broker_ts") <= F.lit(at)))).drop("cleaned", "folded").write.parquet(path)
+    flagged = spark.read.parquet(path)
+
+    def with_latest(rows: DataFrame, unit: str) -> DataFrame:
+        start = f"{unit}_start"
+        return rows.join(flagged.groupBy(F.date_trunc(unit, "processed_at").alias(start)).agg(F.max("processed_at").alias("latest")), start)
+
+    outputs = {
+        "rates_per_second": with_latest(M.rates_per_second(flagged), "second"),
+        "throughput_per_minute": with_latest(M.throughput_per_minute(flagged), "minute"),
+        "sliding_trends": M.sliding_trends(flagged), "burst_alerts": M.burst_alerts(flagged), "sla_alerts": M.sla_alerts(flagged),
+        "live_feed": M.live_feed(flagged), "recent_by_topic": M.recent_by_topic(C.classify_topics(flagged)),
+    }
+    J.run_together([lambda name=name, rows=rows: J.write_batch(rows, sinks.table(name), 0) for name, rows in outputs.items()])
+    retention.expire(spark, sinks, at, unsettled=0)
+    return retention.contents(spark, sinks)

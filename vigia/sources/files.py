@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.schemas import CLASSIFIED, CLASSIFIED_FIELDS, CORPUS
@@ -15,24 +15,31 @@ from vigia.sources.topics import CLASSIFIED_TOPIC, json_value, parse_whole_json,
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
-def decode_classified(values: DataFrame, col: str = "value") -> DataFrame:
+def decode_classified(values: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Decode JSON classified records with the fixed schema: unknown fields ignored, wrong-typed
-    fields null, values that are not JSON objects dropped."""
+    fields null, values that are not JSON objects dropped. Columns in ``keep`` come first."""
     v = parse_whole_json(F.col(col))
     objects = values.filter(F.schema_of_variant(v).startswith("OBJECT"))
     options = {"mode": "PERMISSIVE", "timestampFormat": ISO_TIMESTAMP}
-    parsed = objects.select(F.from_json(F.col(col), CLASSIFIED, options).alias("r"))
-    return parsed.select("r.*")
+    parsed = objects.select(*keep, F.from_json(F.col(col), CLASSIFIED, options).alias("r"))
+    return parsed.select(*keep, "r.*")
+
+
+def earliest_record(df: DataFrame, fields: Sequence[str], also: dict[str, Column] | None = None) -> DataFrame:
+    """One whole record per ``post_id``: the one with the earliest ``processed_at``, records without a time last.
+
+    A ``min_by``, which combines before the shuffle, so that an id with very many records is no burden. ``also`` are
+    further aggregates over all records of the post.
+    """
+    order = F.struct(F.col("processed_at").isNull(), F.col("processed_at"))
+    best = F.min_by(F.struct(*fields), order).alias("_r")
+    more = [v.alias(k) for k, v in (also or {}).items()]
+    return df.groupBy("post_id").agg(best, *more).select("post_id", *(also or {}), "_r.*")
 
 
 def latest_per_post(df: DataFrame) -> DataFrame:
-    """Drop null ids and keep one record per post: the earliest ``processed_at`` (a map-side
-    combining ``min_by``)."""
-    keyed = df.filter(F.col("post_id").isNotNull())
-    others = [c for c in df.columns if c != "post_id"]
-    best = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("processed_at"))
-    return keyed.groupBy("post_id").agg(best.alias("_r")).select(
-        "post_id", *[F.col("_r")[c].alias(c) for c in others])
+    """Drop null ids and keep one record per post, see :func:`earliest_record`."""
+    return earliest_record(df.filter(F.col("post_id").isNotNull()), [c for c in df.columns if c != "post_id"])
 
 
 def read_classified_topic(spark: SparkSession, bootstrap: str | None = None, store: str | None = None,

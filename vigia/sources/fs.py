@@ -54,3 +54,17 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its final name, which must be free."""
+    fs, p = _fs_path(spark, source)
+    _, q = _fs_path(spark, target)
+    if fs.exists(q) or not fs.rename(p, q):
+        raise FileExistsError(f"{target} was written by another job")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigia.schemas import BROKER_RECORD, METADATA, RAW_POST_FIELDS
+from vigia.session import reliable_checkpoint
 from vigia.sources.fs import exists, stream_path
 
 RAW_TOPICS = ("raw-tweets", "raw-comments")
@@ -195,3 +196,20 @@ def publish(records: DataFrame, bootstrap: str | None = None, store: str | None
     staged = staged.withColumn("batch", F.lit(int(batch_id)))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "batch").parquet(store))
+
+
+def publish_rows(rows: DataFrame, store: str, topic: str | None = None, key: str | None = None, once: bool = False) -> DataFrame:
+    """Publish each row as one JSON object to ``topic``, or to the topic in its own column ``topic``, and return the rows published.
+
+    With ``once``, rows whose ``key`` the topic store holds already are left out, so a job that runs again sends
+    nothing twice.
+    """
+    if once:
+        held = read_topics_bounded(rows.sparkSession, [topic], store=store).select(F.col("msg_key").alias(key)).filter(F.col(key).isNotNull())
+        rows = rows.join(held.distinct(), key, "left_anti").select(rows.columns)
+    # Fixed first: ids drawn at random must be the same here and in the topic.
+    rows = reliable_checkpoint(rows)
+    name = F.lit(topic) if topic else F.col("topic")
+    value = json_value([c for c in rows.columns if c != "topic"])
+    publish(rows.select(name.alias("topic"), (F.col(key) if key else F.lit(None)).cast("string").alias("msg_key"), value.alias("value")), store=store)
+    return rows

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigia.functions.timefn import latency_us, parse_event_time, us_to_ms
 from vigia.lexicon import DEFAULT, Lexicon
 from vigia.operators import classify as C
+from vigia.operators import ingest as I
 from vigia.operators import monitor as M
 from vigia.operators.common import explode_present, top_n, top_n_per_group
 from vigia.operators.corpus import corpus_replay
@@ -30,7 +31,7 @@ from vigia.operators.ingest import new_id
 from vigia.schemas import CLASSIFIED_FIELDS
 from vigia.sources import topics as TP
 from vigia.sources.files import decode_classified, write_jsonl
-from vigia.sources.fs import exists, read_small_text, write_small_text
+from vigia.sources.fs import exists, list_names, move_new, read_small_text, write_small_text
 
 RECORD_COLUMNS = ("topic", "kafka_partition", "kafka_offset")
 
@@ -59,12 +60,38 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_small_text(df.sparkSession, f"{path}/_schema.json", staged.schema.json())
 
 
+def compacted(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """The folder that stands in for the first batches of a table, and the last of those batches."""
+    names = sorted(n for n in list_names(spark, f"{path}_compacted/_versions") if n.endswith(".json"))
+    if not names:
+        return None, -1
+    newest = json.loads(read_small_text(spark, f"{path}_compacted/_versions/{names[-1]}"))
+    return newest["folder"], newest["upto"]
+
+
+def name_compacted(spark: SparkSession, path: str, folder: str, upto: int) -> None:
+    """Let ``folder`` stand in for all batches up to ``upto``."""
+    versions = f"{path}_compacted/_versions"
+    draft = f"{versions}/_{folder.rsplit('/', 1)[-1]}"
+    write_small_text(spark, draft, json.dumps({"folder": folder, "upto": upto}))
+    count = sum(n.endswith(".json") and not n.startswith("_") for n in list_names(spark, versions))
+    move_new(spark, draft, f"{versions}/{count:012d}.json")
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All batches of a table written by :func:`write_batch` (None when it was never written)."""
+    """All batches of a table written by :func:`write_batch` (None when it was never written).
+
+    Batches that were put together are read from their common folder, and only the later ones one by one.
+    """
     text = read_small_text(spark, f"{path}/_schema.json")
     if text is None:
         return None
-    return spark.read.schema(T.StructType.fromJson(json.loads(text))).parquet(path)
+    reader = spark.read.schema(T.StructType.fromJson(json.loads(text)))
+    folder, upto = compacted(spark, path)
+    if folder is None:
+        return reader.parquet(path)
+    later = [f"{path}/{n}" for n in list_names(spark, path) if n.startswith("batch=") and int(n.removeprefix("batch=")) > upto]
+    return reader.parquet(folder).unionByName(reader.option("basePath", path).parquet(*later)) if later else reader.parquet(folder)
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -443,6 +470,34 @@ def ingest(spark: SparkSession, posts: DataFrame, sinks: Sinks, checkpoint: str,
     return start(once, f"ingest_{topic}", checkpoint, handle, trigger)
 
 
+def collect_posts(statuses: DataFrame, pages: DataFrame, lines: DataFrame, sinks: Sinks, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Publish Mastodon statuses, Reddit comments and chat messages to the raw topics as they arrive, in one job.
+
+    The ids already sent live in the checkpointed state store for the life of the query, so a copy is recognised however
+    late it comes and whatever was restarted. Chat messages and comments without an id always pass. The table
+    ``collected`` holds what was published.
+    """
+    named = I.statuses_as_posts(I.qualifying_statuses(statuses)).unionByName(
+        I.comments_as_posts(I.qualifying_comments(pages)), allowMissingColumns=True)
+    # The few comments without an id get a fresh one. Chat messages all have fresh ids and need no state.
+    named = named.withColumn("post_id", F.when(F.col("post_id") != "", F.col("post_id")).otherwise(new_id()))
+    once = named.dropDuplicates(["source", "post_id"]).unionByName(I.chat_to_posts(lines), allowMissingColumns=True)
+    fields = [c for c in once.columns if c != "topic"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        value = F.to_json(F.struct(*fields), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        key = F.when(F.col("source") != "twitch", F.col("post_id"))
+        rows = batch.select("topic", key.alias("msg_key"), "source", "author", "text", "lang", value.alias("value"))
+        write_batch(rows, sinks.table("collected"), batch_id)
+        # Published from the table, so that both hold the same fresh ids.
+        written = read_batch(rows.sparkSession, sinks.table("collected"), batch_id)
+        if written is not None:
+            TP.publish(written, sinks.bootstrap, sinks.store, batch_id)
+
+    return start(once, "collect_posts", checkpoint, handle, trigger)
+
+
 def publish_replay(corpus: DataFrame, sinks: Sinks, rounds: int = 1) -> None:
     """Publish the corpus as raw posts, ``rounds`` times over, each to the topic of its platform and
     keyed by its post id."""
