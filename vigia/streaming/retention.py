@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.operators.common import top_n_per_group
@@ -20,25 +20,25 @@ from vigia.streaming import jobs as J
 
 
 class Kept(NamedTuple):
-    """What stays of an output: rows younger than ``seconds``, or the ``newest`` ones (of each ``group``). ``time`` is when a
-    row happened, ``fresh`` its latest moment where that is another one. With ``ends``, rows that end later than now don't count yet."""
+    """What stays of an output: rows younger than ``seconds``, or the ``newest`` ones (of each ``group``). ``time`` says
+    when a row happened, as SQL, and ``fresh`` names the column with its latest moment, if there is one. With ``ends``, rows that end later than now don't count yet."""
 
-    time: Column
+    time: str
     seconds: int | None = None
     newest: int | None = None
     group: str | None = None
-    fresh: Column | None = None
+    fresh: str | None = None
     ends: bool = False
 
 
 RULES = {
-    "rates_per_second": Kept(F.col("second_start"), seconds=400, fresh=F.col("latest")),
-    "throughput_per_minute": Kept(F.col("minute_start"), seconds=120, fresh=F.col("latest")),
-    "sliding_trends": Kept(F.col("window_end"), newest=12, ends=True),
-    "burst_alerts": Kept(F.timestamp_millis("window_end"), newest=50, ends=True),
-    "sla_alerts": Kept(F.col("timestamp"), newest=50),
-    "live_feed": Kept(F.col("processed_at"), newest=100),
-    "recent_by_topic": Kept(F.col("timestamp"), newest=20, group="topic"),
+    "rates_per_second": Kept("second_start", seconds=400, fresh="latest"),
+    "throughput_per_minute": Kept("minute_start", seconds=120, fresh="latest"),
+    "sliding_trends": Kept("window_end", newest=12, ends=True),
+    "burst_alerts": Kept("timestamp_millis(window_end)", newest=50, ends=True),
+    "sla_alerts": Kept("timestamp", newest=50),
+    "live_feed": Kept("processed_at", newest=100),
+    "recent_by_topic": Kept("timestamp", newest=20, group="topic"),
 }
 #: Partial counts that the streams add up on read, by their keys. All of them stay, in one row for each key.
 COUNTS = {
@@ -50,17 +50,17 @@ UNSETTLED = 1
 
 def kept_rows(rows: DataFrame, rule: Kept, as_of: dt.datetime) -> DataFrame:
     """The rows of an output that are still wanted at ``as_of``."""
-    now = F.lit(as_of)
+    now, time = F.lit(as_of), F.expr(rule.time)
     if rule.ends:
-        rows = rows.filter(rule.time <= now)
+        rows = rows.filter(time <= now)
     if rule.seconds is not None:
-        fresh = rule.time if rule.fresh is None or "latest" not in rows.columns else rule.fresh
+        fresh = F.col(rule.fresh) if rule.fresh in rows.columns else time
         rows = rows.filter(fresh > now - F.make_dt_interval(secs=F.lit(rule.seconds)))
     if rule.newest is None:
         return rows
     if rule.group is None:
-        return rows.orderBy(rule.time.desc()).limit(rule.newest)
-    return top_n_per_group(rows, [rule.group], [rule.time.desc()], rule.newest, "_nth").drop("_nth")
+        return rows.orderBy(time.desc()).limit(rule.newest)
+    return top_n_per_group(rows, [rule.group], [time.desc()], rule.newest, "_nth").drop("_nth")
 
 
 def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,7 +104,7 @@ def contents(spark: SparkSession, sinks: J.Sinks) -> DataFrame:
     for name, rule in RULES.items():
         rows = J.read_batches(spark, sinks.table(name))
         if rows is not None:
-            part = rows.agg(F.count(F.lit(1)).alias("kept"), F.min(rule.time).alias("oldest"), F.max(rule.time).alias("newest")).select(
+            part = rows.agg(F.count(F.lit(1)).alias("kept"), F.min(F.expr(rule.time)).alias("oldest"), F.max(F.expr(rule.time)).alias("newest")).select(
                 F.lit(name).alias("output"), "*").filter("kept > 0")
             parts = part if parts is None else parts.union(part)
     return parts
