@@ -112,3 +112,28 @@ def test_jobs_write_what_they_return(spark, odd, scratch_dir):
     for job in (corpus.chat_ingest, corpus.corpus_replay, posts.topic_events, streams.publish_posts):
         store = f"{scratch_dir}/{job.__name__}"
         assert job(spark, odd, store=store).count() == spark.read.parquet(store).count() > 0
+
+
+def test_served_values_and_lists_expire(spark, scratch_dir):
+    """Six batches of toxic posts, a minute apart: state, lists and values stay small, and values die."""
+    start = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    sinks, store = J.Sinks(out=f"{scratch_dir}/out"), f"{scratch_dir}/store"
+    for minute in range(6):
+        # Posts made up for the test.
+        rows = [(start + dt.timedelta(minutes=minute, seconds=i % 50), start + dt.timedelta(minutes=minute, seconds=i % 50 - 3)) for i in range(60)]
+        spark.createDataFrame(rows, "processed_at timestamp, sent timestamp").selectExpr(
+            "'classified-hate' AS topic", "0 AS kafka_partition", "unix_micros(processed_at) AS kafka_offset", "processed_at AS broker_ts", "CAST(NULL AS string) AS msg_key",
+            """to_json(struct('p' AS post_id, true AS is_hate_speech, date_format(processed_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") AS processed_at,
+                              date_format(sent, "yyyy-MM-dd'T'HH:mm:ssXXX") AS timestamp)) AS value""").coalesce(1).write.mode("append").parquet(store)
+        for name, job, decode in (("trend", J.trend_counter, True), ("burst", J.burst_detector, True), ("latency", J.latency_monitor, False)):
+            source = TP.read_topics(spark, [TP.CLASSIFIED_TOPIC], True, store=store, checkpoint=f"{scratch_dir}/{name}_source")
+            job(spark, J.decode_classified(source) if decode else source, sinks, f"{scratch_dir}/{name}", trigger=ONCE).awaitTermination()
+    end = start + dt.timedelta(minutes=6)
+    alive = {r.kind: json.loads(r.value) for r in J.served_values(spark, sinks, end).collect()}
+    assert set(alive) >= {"latency", "trend", "burst"} and alive["latency"]["last_latency_ms"] == 3000
+    assert {r.kind for r in J.served_values(spark, sinks, end + dt.timedelta(seconds=200)).collect()} == {"burst"} | ({"peak"} & set(alive))
+    assert J.served_values(spark, sinks, end + dt.timedelta(hours=1)).isEmpty()
+    late = J.newest_batch(spark, sinks.table("recent_sla_alerts"))
+    assert late.count() == 50 and late.agg(F.min("timestamp")).first()[0].replace(tzinfo=dt.timezone.utc) >= start + dt.timedelta(minutes=5)
+    assert J.newest_batch(spark, sinks.table("recent_bursts")).count() == J.bursts(spark, sinks).count() == 12
+    assert len(retention.superseded_batches(spark, sinks.table("burst_state"))) == 4

@@ -10,6 +10,7 @@ each partial result is already aggregated.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -112,6 +113,54 @@ def read_table(spark: SparkSession, sinks: Sinks, name: str) -> DataFrame:
     return df
 
 
+def carry(spark: SparkSession, path: str, batch_id: int, new: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """State that goes from batch to batch: what ``keep`` leaves of the last batch's state and the ``new`` rows.
+
+    Only the batch before is read, however many there were. Batch ids are consecutive, and a batch that is replayed
+    finds the same state and writes the same one.
+    """
+    before = read_batch(spark, path, batch_id - 1)
+    write_batch(keep(new if before is None else before.unionByName(new)), path, batch_id)
+    after = read_batch(spark, path, batch_id)
+    return new.limit(0) if after is None else after
+
+
+def newest_batch(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest batch of a table, such as the current state of :func:`carry`."""
+    ids = [int(n.removeprefix("batch=")) for n in list_names(spark, path) if n.startswith("batch=")]
+    return read_batch(spark, path, max(ids)) if ids else None
+
+
+#: Seconds for which the newest value of each kind is served.
+LIFETIMES = {"latency": 60, "trend": 120, "peak": 300, "burst": 300}
+#: Alerts of each kind that are kept for display.
+ALERTS_KEPT = 50
+
+
+def _serve(spark: SparkSession, sinks: Sinks, batch_id: int, kind: str, rows: DataFrame, time_col: str) -> None:
+    """Store the newest of ``rows`` as the current value of ``kind``, with the end of its lifetime."""
+    value = rows.select(TP.json_value(rows.columns).alias("value"), F.col(time_col).alias("updated_at")).withColumn(
+        "expires_at", F.col("updated_at") + F.make_dt_interval(secs=F.lit(LIFETIMES[kind])))
+    carry(spark, sinks.table(f"served_{kind}"), batch_id, value, lambda held: held.orderBy(F.desc("updated_at"), "value").limit(1))
+
+
+def served_values(spark: SparkSession, sinks: Sinks, as_of: dt.datetime) -> DataFrame:
+    """What a dashboard may show at ``as_of``: ``kind``, JSON ``value``, ``updated_at`` and ``expires_at`` of values still alive."""
+    found = None
+    for kind in LIFETIMES:
+        held = newest_batch(spark, sinks.table(f"served_{kind}"))
+        if held is not None:
+            held = held.select(F.lit(kind).alias("kind"), "*").filter(F.col("expires_at") > F.lit(as_of))
+            found = held if found is None else found.union(held)
+    empty = "kind string, value string, updated_at timestamp, expires_at timestamp"
+    return spark.createDataFrame([], empty) if found is None else found
+
+
+def _list_alerts(spark: SparkSession, sinks: Sinks, batch_id: int, name: str, alerts: DataFrame, time_col: str) -> None:
+    """Keep the newest alerts in the table ``name``."""
+    carry(spark, sinks.table(name), batch_id, alerts, lambda held: held.orderBy(F.desc(time_col)).limit(ALERTS_KEPT))
+
+
 def run_together(tasks: list[Callable[[], None]]) -> None:
     """Run independent Spark writes as concurrent jobs; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
@@ -249,22 +298,22 @@ def _flags(classified: DataFrame) -> DataFrame:
 
 
 def trend_counter(spark: SparkSession, classified: DataFrame, sinks: Sinks, checkpoint: str,
-                  size_s: int = 60, slide_s: int = 10, look_back_s: int = 3600,
+                  size_s: int = 60, slide_s: int = 10, look_back_s: int = 3600, lifetime_s: int = 86_400,
                   trigger: dict | None = None) -> StreamingQuery:
     """Sliding flag trends with peak alerts.
 
     Each batch writes its own counts per ``slide_s`` bucket, and :func:`trends` and :func:`peaks` add them up
     on read, so a record counts however late it comes. The batch also publishes the windows it changed,
-    and the peaks among them as seen over the last ``look_back_s``.
+    and the peaks among them as seen over the last ``look_back_s``. For that it carries the counts of recent buckets along;
+    those that no record has touched for ``lifetime_s`` expire. The newest window and peak are served for a while.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(M.slide_counts(_flags(batch), slide_s), sinks.table("trend_counts"), batch_id)
-        counts = read_batches(spark, sinks.table("trend_counts"))
-        if counts is None:
-            return
-        counts = counts.filter(F.col("batch") <= batch_id)
-        first, last = counts.filter(F.col("batch") == batch_id).agg(F.min("bucket"), F.max("bucket")).first()
+        own = read_batch(spark, sinks.table("trend_counts"), batch_id)
+        new = _no_rows(spark, M.slide_counts(_flags(batch), slide_s)) if own is None else own
+        counts = carry(spark, sinks.table("trend_state"), batch_id, _touched_now(new), lambda held: _alive(held, ["bucket"], lifetime_s))
+        first, last = new.agg(F.min("bucket"), F.max("bucket")).first()
         if first is None:
             return
         span = size_s * 1_000_000
@@ -274,10 +323,28 @@ def trend_counter(spark: SparkSession, classified: DataFrame, sinks: Sinks, chec
         at = F.unix_micros("detected_at")
         found = M.detect_peaks(recent).filter((at > first) & (at <= last + span))
         _publish(recent.filter(changed), TP.METRICS_TOPIC, sinks, batch_id, also=found)
+        _serve(spark, sinks, batch_id, "trend", recent, "window_end")
+        _serve(spark, sinks, batch_id, "peak", found, "detected_at")
 
     return start(classified, "trend_counter", checkpoint, handle, trigger)
 
 
+def _no_rows(spark: SparkSession, like: DataFrame) -> DataFrame:
+    return spark.createDataFrame([], like.schema)
+
+
+def _touched_now(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("touched", F.lit(dt.datetime.now(dt.timezone.utc)))
+
+
+def _alive(held: DataFrame, keys: list[str], lifetime_s: int) -> DataFrame:
+    """Counts added up by ``keys``, without those that nothing has touched for ``lifetime_s``."""
+    values = [c for c in held.columns if c not in (*keys, "touched")]
+    summed_up = held.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values], F.max("touched").alias("touched"))
+    oldest = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=lifetime_s)
+    return summed_up.filter(F.col("touched") > F.lit(oldest))
+
+
 def trends(spark: SparkSession, sinks: Sinks, size_s: int = 60, slide_s: int = 10) -> DataFrame:
     """All trend windows of the records processed so far."""
     return M.trends_from_counts(read_table(spark, sinks, "trend_counts"), size_s, slide_s)
@@ -293,23 +360,26 @@ def _burst_sums(counts: DataFrame) -> DataFrame:
 
 
 def burst_detector(spark: SparkSession, classified: DataFrame, sinks: Sinks, checkpoint: str,
-                   size_s: int = 30, threshold: int = 5, trigger: dict | None = None) -> StreamingQuery:
+                   size_s: int = 30, threshold: int = 5, lifetime_s: int = 86_400, trigger: dict | None = None) -> StreamingQuery:
     """Tumbling-window burst alerts.
 
-    Each batch writes its own counts per window. A window is published once, by the batch whose
-    records lift it to the threshold, however late they come; :func:`bursts` has its latest counts.
+    Each batch writes its own counts per window; :func:`bursts` adds them up. A window is published once, by the batch whose
+    records lift it to the threshold. The batches carry the counts of recent windows along; a window that no record has
+    touched for ``lifetime_s`` is forgotten. ``recent_bursts`` has the newest alerts, and the newest of all is served for a while.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(M.burst_windows(_flags(batch), size_s), sinks.table("burst_counts"), batch_id)
-        counts = read_batches(spark, sinks.table("burst_counts"))
-        if counts is None:
-            return
-        touched = counts.filter(F.col("batch") == batch_id).select("w")
-        counts = counts.filter(F.col("batch") <= batch_id).join(touched, "w", "left_semi")
-        before = M.alerts_from_windows(_burst_sums(counts.filter(F.col("batch") < batch_id)), size_s, threshold)
-        now = M.alerts_from_windows(_burst_sums(counts), size_s, threshold)
-        _publish(now.join(before.select("window_end"), "window_end", "left_anti"), TP.ALERTS_TOPIC, sinks, batch_id)
+        own = read_batch(spark, sinks.table("burst_counts"), batch_id)
+        new = _no_rows(spark, M.burst_windows(_flags(batch), size_s)) if own is None else own
+        before = read_batch(spark, sinks.table("burst_state"), batch_id - 1)
+        counts = carry(spark, sinks.table("burst_state"), batch_id, _touched_now(new), lambda held: _alive(held, ["w"], lifetime_s))
+        alerts = M.alerts_from_windows(counts.join(new.select("w"), "w", "left_semi"), size_s, threshold)
+        if before is not None:
+            alerts = alerts.join(M.alerts_from_windows(before, size_s, threshold).select("window_end"), "window_end", "left_anti")
+        _publish(alerts, TP.ALERTS_TOPIC, sinks, batch_id)
+        _list_alerts(spark, sinks, batch_id, "recent_bursts", alerts, "window_end")
+        _serve(spark, sinks, batch_id, "burst", alerts, "detected_at")
 
     return start(classified, "burst_detector", checkpoint, handle, trigger)
 
@@ -348,6 +418,7 @@ def latency_monitor(spark: SparkSession, records: DataFrame, sinks: Sinks, check
             F.col("broker_ts").alias("timestamp"))
         write_batch(alerts, sinks.table("sla_alerts"), batch_id)
         _publish(alerts, TP.ALERTS_TOPIC, sinks, batch_id)
+        _list_alerts(spark, sinks, batch_id, "recent_sla_alerts", alerts, "timestamp")
         # Batch ids are consecutive, and every batch after the first event writes a state.
         state = read_batch(spark, sinks.table("latency_state"), batch_id - 1)
         order = ["broker_ts", "kafka_partition", "kafka_offset"]
@@ -377,6 +448,7 @@ def latency_monitor(spark: SparkSession, records: DataFrame, sinks: Sinks, check
             viol_before.cast("long").alias("sla_violations"),
             F.lit(processed).cast("long").alias("processed"), "updated_at")
         write_batch(snapshot, sinks.table("latency_snapshot"), batch_id)
+        _serve(spark, sinks, batch_id, "latency", snapshot, "updated_at")
         write_batch(kept.select(*window_cols, F.lit(processed).cast("long").alias("processed"),
                                 F.lit(violations).cast("long").alias("violations")),
                     sinks.table("latency_state"), batch_id)

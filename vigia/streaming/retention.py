@@ -44,6 +44,8 @@ RULES = {
 COUNTS = {
     "running_totals": [], "volume_by_provenance": ["dimension", "value"], "topic_counts": ["topic"], "trend_counts": ["bucket"], "burst_counts": ["w"],
 }
+#: State that goes from batch to batch: only the newest one counts.
+STATES = ("trend_state", "burst_state", "latency_state", "recent_bursts", "recent_sla_alerts", *(f"served_{kind}" for kind in J.LIFETIMES))
 #: The newest batches are left alone: a stream may write them again after a failure.
 UNSETTLED = 1
 
@@ -94,6 +96,8 @@ def expire(spark: SparkSession, sinks: J.Sinks, as_of: dt.datetime, unsettled: i
 def superseded_batches(spark: SparkSession, path: str) -> list[str]:
     """Batch folders and earlier compacted folders of a table that no reader needs any more."""
     folder, upto = J.compacted(spark, path)
+    if path.rsplit("/", 1)[-1] in STATES:
+        upto = max((int(n.removeprefix("batch=")) for n in list_names(spark, path) if n.startswith("batch=")), default=0) - 1 - UNSETTLED
     old = [f"{path}/{n}" for n in list_names(spark, path) if n.startswith("batch=") and int(n.removeprefix("batch=")) <= upto]
     return old + [f"{path}_compacted/{n}" for n in list_names(spark, f"{path}_compacted") if not n.startswith("_") and not (folder or "").endswith(n)]
 
