@@ -151,9 +151,10 @@ def plain_leaks(text, items, window=10):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("limit", [50_000, 1])
-def test_leaks_equal_brute_force(spark, monkeypatch, limit):
+@pytest.mark.parametrize("limit, broadcast", [(50_000, 5_000_000), (1, 5_000_000), (1, 1)])
+def test_leaks_equal_brute_force(spark, monkeypatch, limit, broadcast):
     monkeypatch.setattr(leaks, "SET_LIMIT", limit)
+    monkeypatch.setattr(leaks, "BROADCAST_LIMIT", broadcast)
     texts = some_texts(3, 60)
     items = [(1, None), (2, ""), (3, "W1, w2"), (10, texts[12]), (9, texts[20].upper()), (5, "é É"), (None, texts[30])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from vigia.llm.shared import bound, normal_words, numbered, starts
 from vigia.sources.tables import read_table
 
-#: Largest number of window hashes shipped with the plan; a larger benchmark is joined instead.
+#: Largest number of window hashes shipped inside the plan.
 SET_LIMIT = 50_000
+#: Largest number of window hashes broadcast as a table of two numbers each, some 100 MB. A larger benchmark is joined by shuffle.
+BROADCAST_LIMIT = 5_000_000
 
 
 def _covered(spans: Column) -> Column:
@@ -43,22 +45,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col:
     windows = items.filter(F.size("w") > 0).select("item", F.explode(F.transform(
         starts(F.greatest(F.size("w") - window + 1, F.lit(1))),
         lambda i: F.slice("w", i + 1, window))).alias("passage"))
-    head = windows.agg(F.min(F.size("passage"))).first()[0] or window
-    windows = windows.withColumn("head", F.xxhash64(F.slice("passage", 1, head)))
-    known = [r[0] for r in windows.select("head").distinct().limit(SET_LIMIT + 1).collect()]
+    # A window is looked up by its length and hash, so one short item doesn't make single words suspicious.
+    windows = windows.select("item", "passage", F.size("passage").alias("len"), F.xxhash64("passage").alias("head"))
+    heads = windows.select("len", "head").distinct()
+    lengths = [r[0] for r in heads.select("len").distinct().orderBy("len").collect()]
+    known = heads.limit(SET_LIMIT + 1).collect()
     small = len(known) <= SET_LIMIT
 
     words = bound(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), text_col),
                   w=normal_words(F.col(text_col)))
-    places = starts(F.size("w") - head + 1)
-    if small:
-        places = F.filter(places, lambda i: F.xxhash64(F.slice("w", i + 1, head)).isin(known or [0]))
-    seen = words.select("id", "row", F.size("w").alias("n_words"), F.explode_outer(F.transform(
-        places, lambda i: F.struct(i.alias("pos"), F.slice("w", i + 1, window).alias("seen")))).alias("at"))
-    seen = seen.select("id", "row", "n_words", "at.*").withColumn("head", F.xxhash64(F.slice("seen", 1, head)))
-    hits = seen.join(F.broadcast(windows) if small else windows,
-                     (seen["head"] == windows["head"])
-                     & (F.slice("seen", 1, F.size("passage")) == F.col("passage")), "left")
+
+    def looked_up(length: int) -> Column:
+        """Places of this many words, only those that may match if the hashes fit in the plan."""
+        places = starts(F.size("w") - length + 1)
+        if small:
+            hashes = [r["head"] for r in known if r["len"] == length]
+            places = F.filter(places, lambda i: F.xxhash64(F.slice("w", i + 1, length)).isin(hashes))
+        return F.transform(places, lambda i: F.struct(i.alias("pos"), F.slice("w", i + 1, length).alias("seen")))
+
+    # The last entry stands for the document itself, which stays without a match, too.
+    none = F.array(F.lit(None).cast("struct<pos:int,seen:array<string>>"))
+    seen = words.select("id", "row", F.size("w").alias("n_words"), F.explode(F.concat(*map(looked_up, lengths), none)).alias("at"))
+    seen = seen.select("id", "row", "n_words", "at.*")
+    # Documents have hashes of their own, or they would all meet in one task.
+    seen = seen.withColumns({"len": F.coalesce(F.size("seen"), F.lit(-1)), "head": F.coalesce(F.when(
+        F.col("seen").isNotNull(), F.xxhash64("seen")), F.xxhash64("row"))})
+    if not small:
+        flagged = heads.withColumn("known", F.lit(True))
+        few = heads.count() <= BROADCAST_LIMIT
+        seen = seen.join(F.broadcast(flagged) if few else flagged, ["len", "head"], "left").filter("known or seen is null").drop("known")
+    right = windows.withColumnRenamed("head", "_head").drop("len")
+    hits = seen.join(F.broadcast(right) if small else right, (F.col("head") == F.col("_head")) & (F.col("seen") == F.col("passage")), "left")
     span = F.when(F.col("passage").isNotNull(), F.struct("pos", F.size("passage").alias("len")))
     found = hits.groupBy("id", "row").agg(
         F.max("n_words").alias("n_words"), F.sort_array(F.collect_set(span)).alias("spans"),

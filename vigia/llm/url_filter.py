@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.shared import ascii_lower, literal_rows, starts
+from vigia.llm.shared import ascii_lower, literal_rows, starts, stored
 from vigia.sources.tables import read_table
 
 #: (host, path, action): what the crawl keeps and leaves out.
@@ -73,7 +73,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col:
              .agg(F.max(F.struct(F.length("expression"), "action", "expression")).alias("best")))
     named = found.select("host", "path", F.col("best.expression").alias("rule"),
                          F.col("best.action").alias("verdict"))
-    out = judged.join(named, ["host", "path"], "left").withColumn(
+    # Stored first: a join with an aggregate by its own key could not split the rows of an address with very many pages.
+    out = judged.join(stored(named, "address-verdicts"), ["host", "path"], "left").withColumn(
         "verdict", F.coalesce("verdict", F.lit(default)))
     return out.select(*judged.columns, "rule", "verdict")
 
