@@ -197,8 +197,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     Null texts stay null, texts without personal data and all other columns stay as they are, repeated
     rows stay repeated. A column named ``n_replaced`` is overwritten.
     """
-    rows = docs.drop("n_replaced").select(F.struct("*").alias("doc"))
-    text = F.col("doc")[text_col]
+    docs = docs.drop("n_replaced")
+    # Numbered names, which no helper column can clash with.
+    own = [f"column{i}" for i in range(len(docs.columns))]
+    rows, text = docs.toDF(*own), F.col(own[docs.columns.index(text_col)])
     rows = bound(rows, found=F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     rows = bound(rows, named=F.transform("found", lambda m: F.struct(m.alias("mention"), _kind(m).alias("kind"))))
     rows = bound(rows, new=F.transform("named", lambda m: F.when(m["kind"] == "given", _given(m["mention"], key)).otherwise(
@@ -214,7 +216,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     later = F.transform("again", lambda m: F.element_at(F.map_from_entries("names"), m))
     final = F.when(F.size("again") > 0, _put(F.split("replaced", F.col("bare"), -1), later)).otherwise(F.col("replaced"))
     count = sum(F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0)) for c in ("found", "again"))
-    return rows.select(*[final.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_replaced"],
+    return rows.select(*[(final if c == text_col else F.col(held)).alias(c) for held, c in zip(own, docs.columns, strict=True)],
                        count.cast("long").alias("n_replaced"))
 
 

@@ -310,9 +310,12 @@ def score_toxicity(docs: DataFrame, network: Network, id_col: str = "doc_id", te
 
 def without_toxic(docs: DataFrame, network: Network, limit: float = 0.5,
                   text_col: str = "text") -> DataFrame:
-    """``docs`` without those that score ``limit`` or more. Each row is judged by its own text, whatever its id."""
+    """``docs`` without those that score more than ``limit``. Each row is judged by its own text, whatever its id.
+
+    A network that has seen no labels gives every text one half, and so drops none by default.
+    """
     rows = numbered(docs, "rows-to-judge")
-    toxic = score_toxicity(rows.select("row", F.col("doc")[text_col].alias("text")), network, "row", "text").filter(F.col("score") >= limit)
+    toxic = score_toxicity(rows.select("row", F.col("doc")[text_col].alias("text")), network, "row", "text").filter(F.col("score") > limit)
     return rows.join(toxic, "row", "left_anti").select("doc.*")
 
 
