@@ -168,17 +168,38 @@ def test_campaigns_equal_all_pairs(history):
     assert expected and {frozenset(g) for g in found.values()} == expected
 
 
+def campaign_rows(spark, rows):
+    return spark.createDataFrame(rows, "post_id string, author string, text string").withColumn("processed_at", F.lit(None).cast("timestamp"))
+
+
+# The slogan is made up for the test.
+SLOGAN = "todos juntos contra los corruptos de siempre este domingo en la plaza de armas a las diez".split()
+
+
 def test_a_large_campaign_never_meets_all_pairs(spark):
     """Four thousand variants of one text hang together by a number of links in proportion to them."""
-    # The slogan is made up for the test.
-    slogan = "todos juntos contra los corruptos de siempre este domingo en la plaza de armas a las diez".split()
-    rows = [(f"p{i:05}", f"a{i % 900}", " ".join(slogan[:i % 17] + [f"x{i}"] + slogan[i % 17:])) for i in range(4000)]
+    rows = [(f"p{i:05}", f"a{i % 900}", " ".join(SLOGAN[:i % 17] + [f"x{i}"] + SLOGAN[i % 17:])) for i in range(4000)]
     rows += [(f"q{i}", f"b{i}", f"una frase distinta numero {i} que nadie mas escribe hoy {i * 7}") for i in range(50)]
-    posts = spark.createDataFrame(rows, "post_id string, author string, text string").withColumn("processed_at", F.lit(None).cast("timestamp"))
+    posts = campaign_rows(spark, rows)
     found = campaigns.copy_campaigns(posts)
     assert {(r.campaign, r.posts, r.authors) for r in found.collect()} == {("p00000", 4000, 900)}
     texts = posts.filter("post_id like 'p%'").select(F.col("post_id").alias("id"), campaigns._runs(F.split("text", " ")).alias("runs"))
-    assert campaigns.similar_texts(texts).count() < 4000 * 4000 / 10
+    dealt = campaigns._leading_runs(texts).withColumn("parts", F.ceil(F.col("texts") / campaigns.CROWD)).withColumn(
+        "part", F.pmod(F.xxhash64("id", "run"), F.col("parts")))
+    assert campaigns._first_links(dealt).count() < 4000 * 4000 / 10
+
+
+def test_small_campaigns_within_a_crowd_are_found_whole(spark, monkeypatch):
+    """Many texts share one opening. Those of a small campaign rarely meet by chance, yet none is missed."""
+    monkeypatch.setattr(campaigns, "CROWD", 4)
+    monkeypatch.setattr(campaigns, "SHARED", 1)
+    opening = " ".join(SLOGAN[:6])
+    texts = {f"g{g:02}-{i}": f"{opening} " + " ".join(f"w{g}x{k}" for k in range(4)) + f" y{g}z{i}" for g in range(30) for i in range(3)}
+    expected = {g for g in linked_groups(texts) if len(g) >= 3}
+    found = defaultdict(set)
+    for r in campaigns.copy_campaigns(campaign_rows(spark, [(p, p, t) for p, t in texts.items()])).collect():
+        found[r.campaign].add(r.post_id)
+    assert len(expected) > 1 and {frozenset(g) for g in found.values()} == expected
 
 
 def test_delivery_audit(spark, odd, records, scratch_dir):

@@ -16,8 +16,8 @@ from vigia.operators.reports import connected_components
 from vigia.session import reliable_checkpoint
 
 RUN_WORDS, MIN_WORDS = 3, 8
-#: Texts with one run in common that are all compared with each other. A larger group is dealt at random to groups of
-#: this size, and a few of its texts are in each of them.
+#: Texts with one run in common that are all compared with each other. A larger group is first dealt at random to parts
+#: of this size, with a few of its texts in each of them; then what is still apart is compared with the whole group.
 CROWD = 64
 SHARED = 8
 
@@ -40,25 +40,55 @@ def _leading_runs(texts: DataFrame) -> DataFrame:
     return rows.join(texts, "id")
 
 
-def similar_texts(texts: DataFrame) -> DataFrame:
-    """Links ``a < b`` between texts (``id``, ``runs``) that have half of their runs in common.
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``ra``, ``b``, ``rb``) with half of their runs in common, as links ``a < b``."""
+    n, m = F.size("ra"), F.size("rb")
+    alike = pairs.filter((F.col("a") != F.col("b")) & (n <= m * 2) & (m <= n * 2)).filter(F.size(F.array_intersect("ra", "rb")) * 3 >= n + m)
+    return alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    All of them where up to :data:`CROWD` texts share a run. A larger group yields links in proportion to
-    its size, not all pairs: each text meets a random part of it for every run that they share, and the
-    shared texts, so that the copies of one text still hang together.
-    """
-    rows = _leading_runs(texts)
-    crowds = F.ceil(F.col("texts") / CROWD)
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id", "run"), crowds))
-    # The first texts of a large group by a hash, as many as SHARED on average, go to each of its parts.
+
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    """One side of a join within parts, its columns named after ``name``."""
+    return rows.select("run", "part", *[F.col(c).alias(f"{short}{name}") for c, short in (("id", ""), ("runs", "r"), ("component", "c")) if c in rows.columns])
+
+
+def _first_links(dealt: DataFrame) -> DataFrame:
+    """Links among the texts of each part of a group. A few texts of a large group, chosen by a hash, are in all its
+    parts, so that the copies of one text soon hang together."""
     chosen = F.pmod(F.xxhash64("run", "id", F.lit(1)), F.col("texts")) < SHARED
-    everywhere = dealt.filter((F.col("texts") > CROWD) & chosen).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), crowds - 1)))
+    everywhere = dealt.filter((F.col("parts") > 1) & chosen).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     held = reliable_checkpoint(dealt.select("run", "part", "id", "runs").union(everywhere.select("run", "part", "id", "runs")).distinct())
-    a = held.select("run", "part", F.col("id").alias("a"), F.col("runs").alias("ra"))
-    b = held.select("run", "part", F.col("id").alias("b"), F.col("runs").alias("rb"))
-    n, m = F.size("ra"), F.size("rb")
-    pairs = a.join(b, ["run", "part"]).filter((F.col("a") < F.col("b")) & (n <= m * 2) & (m <= n * 2))
-    return pairs.filter(F.size(F.array_intersect("ra", "rb")) * 3 >= n + m).select("a", "b").distinct()
+    return _compared(_side(held, "a").join(_side(held, "b"), ["run", "part"]).filter("a < b"))
+
+
+def _missing_links(dealt: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between texts of a large group that ``groups`` (``id``, ``component``) does not connect yet.
+
+    Of two such texts one at least lies outside the component that most of the large group belongs to. So only those
+    outside meet the whole group, part by part.
+    """
+    crowded = reliable_checkpoint(dealt.filter("parts > 1").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    sizes = crowded.groupBy("run", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = reliable_checkpoint(sizes.groupBy("run").agg(F.max_by("component", F.struct("size", "component")).alias("main")))
+    outside = crowded.join(main, "run").filter("component != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return _compared(_side(outside, "a").join(_side(crowded, "b"), ["run", "part"]).filter("ca != cb"))
+
+
+def similar_groups(texts: DataFrame) -> DataFrame:
+    """Texts (``id``, ``runs``) connected by links, directly or through others, as ``id`` and ``component``.
+
+    Two texts are linked when they have half of their runs in common. The groups are exact, though not all pairs are
+    compared: in a group of over :data:`CROWD` texts with one run, texts that are connected already need no comparison.
+    A text without links may be missing.
+    """
+    rows = _leading_runs(texts).withColumn("parts", F.ceil(F.col("texts") / CROWD))
+    dealt = reliable_checkpoint(rows.withColumn("part", F.pmod(F.xxhash64("id", "run"), F.col("parts"))))
+    links = reliable_checkpoint(_first_links(dealt))
+    groups = connected_components(links, "a", "b")
+    if dealt.filter("parts > 1").isEmpty():
+        return groups
+    missing = reliable_checkpoint(_missing_links(dealt, groups))
+    return groups if missing.isEmpty() else connected_components(links.union(missing), "a", "b")
 
 
 def copy_campaigns(history: DataFrame, min_authors: int = 3) -> DataFrame:
@@ -74,7 +104,7 @@ def copy_campaigns(history: DataFrame, min_authors: int = 3) -> DataFrame:
     posts = reliable_checkpoint(long_enough.select("post_id", "author", "processed_at", F.sort_array(_runs(F.col("words"))).alias("runs")).withColumn(
         "id", F.sha2(F.array_join("runs", " "), 256)))
     texts = reliable_checkpoint(posts.groupBy("id").agg(F.first("runs").alias("runs")))
-    groups = connected_components(similar_texts(texts), "a", "b")
+    groups = similar_groups(texts)
     named = posts.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).select("group", "post_id", "author", "processed_at")
     sizes = reliable_checkpoint(named.groupBy("group").agg(
         F.min("post_id").alias("campaign"), F.count(F.lit(1)).alias("posts"),
