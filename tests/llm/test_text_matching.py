@@ -72,7 +72,12 @@ def test_repeats_of_odd_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(none).collect() == []
     twice = spark.createDataFrame([(None, "a"), (1, "b"), (1, "b"), (1, "a")], "doc_id long, text string")
-    assert [tuple(r) for r in repeats.remove_repeats(twice).collect()] == [(1, 1, 0, "a")]
+    assert sorted((str(r[0]), *r[1:]) for r in repeats.remove_repeats(twice).collect()) == [
+        ("1", 1, 0, "a"), ("1", 1, 0, "b"), ("1", 1, 0, "b"), ("None", 1, 0, "a")]
+    passage = " ".join(f"w{i}" for i in range(60))
+    shared = spark.createDataFrame([(None, f"x {passage}"), (7, passage), (7, f"{passage} end"), (9, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.n_words, r.n_removed, r.text) for r in repeats.remove_repeats(shared).collect()} == {
+        (7, 60, 0, passage), (7, 61, 60, "end"), (None, 61, 60, "x"), (9, 0, 0, "")}
 
 
 def plain_fingerprint(text):

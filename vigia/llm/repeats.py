@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.shared import starts, stored
+from vigia.operators.sequence import with_position
 from vigia.session import ship_python_code
 from vigia.sources.tables import read_table
 
@@ -224,12 +225,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
 
     Returns the id, ``n_words``, ``n_removed`` and the text with its remaining words joined by single spaces.
     Words are separated by ASCII white space; earlier means a smaller (whole-number) id. Null texts have no
-    words. Rows without an id are left out; of rows that share an id the smallest text counts.
+    words. Every row is returned: rows that share an id come in the order of their texts, rows without an id last.
     """
     ship_python_code()
-    docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    if not docs.groupBy("id").count().filter("count > 1").isEmpty():
-        docs = docs.groupBy("id").agg(F.min("text").alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    if not docs.groupBy("id").count().filter("count > 1 or id is null").isEmpty():
+        placed = stored(with_position(docs.withColumnRenamed("id", "own"), [F.asc_nulls_last("own"), F.col("text")], "id"), "placed-documents")
+        kept = remove_repeats(placed.select("id", "text"), window, "id", "text")
+        return placed.select("id", "own").join(kept, "id").select(F.col("own").alias(id_col), "n_words", "n_removed", F.col("text").alias(text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
