@@ -117,13 +117,6 @@ def event_time_watermark(spark: SparkSession, root: str, delay: str = "5 seconds
     return timed.withWatermark("event_time", delay)
 
 
-def dedup_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Posts with already-emitted ids suppressed (bounded form of the stream de-duplicator)."""
-    cols = ["post_id", "text", "source", "author", "timestamp", "topic", "kafka_partition",
-            "kafka_offset", "broker_ts"]
-    return M.dedup_first_delivery(inputs.table(spark, root, "raw_posts"), columns=cols)
-
-
 def route_posts(spark: SparkSession, root: str) -> DataFrame:
     """The raw topic of each post by platform."""
     return M.route_posts(inputs.table(spark, root, "raw_posts"))

@@ -39,6 +39,12 @@ def _records(spark: SparkSession, root: str, run: str, topics=TP.RAW_TOPICS) ->
                           checkpoint=f"{run}/source")
 
 
+def _arriving(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A landed table as a stream of its files."""
+    path = table_path(root, name)
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(stream_path(spark, path))
+
+
 def _detector(spark: SparkSession, root: str, jsonl: bool = False) -> tuple[str, J.Sinks, str | None]:
     apply_recommended(spark)
     run = work_path(spark, "streams", "hate_detector", unique=True)
@@ -136,13 +142,19 @@ def live_collection_stream(spark: SparkSession, root: str) -> DataFrame:
     apply_recommended(spark)
     run = work_path(spark, "streams", "collection", unique=True)
     sinks = J.Sinks(out=f"{run}/out", store=f"{run}/topics")
+    sources = [_arriving(spark, root, name) for name in ("mastodon_statuses", "reddit_pages", "chat_lines")]
+    _run(J.collect_posts(*sources, sinks, f"{run}/checkpoint", ONCE))
+    return J.read_table(spark, sinks, "collected").drop("batch")
 
-    def arriving(name: str) -> DataFrame:
-        path = table_path(root, name)
-        return spark.readStream.schema(spark.read.parquet(path).schema).parquet(stream_path(spark, path))
 
-    _run(J.collect_posts(*map(arriving, ("mastodon_statuses", "reddit_pages", "chat_lines")), sinks, f"{run}/checkpoint", ONCE))
-    return J.read_table(spark, sinks, "collected").drop("batch")
+def dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Raw posts as they arrive, each known id once across the whole stream history."""
+    apply_recommended(spark)
+    run = work_path(spark, "streams", "deduplicated", unique=True)
+    posts = _arriving(spark, root, "raw_posts").select(
+        "post_id", "text", "source", "author", "timestamp", "topic", "kafka_partition", "kafka_offset", "broker_ts")
+    _run(J.copy_records(J.first_deliveries(posts), f"{run}/posts", f"{run}/checkpoint", ONCE))
+    return spark.read.schema(posts.schema).parquet(f"{run}/posts")
 
 
 def expire_stream_outputs(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

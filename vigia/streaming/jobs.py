@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigia.functions.timefn import latency_us, parse_event_time, us_to_ms
 from vigia.lexicon import DEFAULT, Lexicon
@@ -30,6 +32,7 @@ from vigia.operators.common import explode_present, top_n, top_n_per_group
 from vigia.operators.corpus import corpus_replay
 from vigia.operators.ingest import new_id
 from vigia.schemas import CLASSIFIED_FIELDS
+from vigia.session import ship_python_code
 from vigia.sources import topics as TP
 from vigia.sources.files import decode_classified, write_jsonl
 from vigia.sources.fs import exists, list_names, move_new, read_small_text, write_small_text
@@ -514,6 +517,28 @@ def dedup_stream(posts: DataFrame, key: str = "post_id") -> DataFrame:
     return keyed.unionByName(posts.filter(F.col(key).isNull() | (F.col(key) == "")))
 
 
+def first_deliveries(posts: DataFrame, key: str = "post_id", order: Sequence[str] = ("broker_ts", "kafka_partition", "kafka_offset")) -> DataFrame:
+    """As :func:`dedup_stream`, but of posts with one key that arrive together the first in ``order`` passes.
+
+    The state store holds one flag per key, for the life of the query.
+    """
+    ship_python_code()
+    by = list(order)
+
+    def first_of(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        first = None
+        for rows in chunks:
+            first = pd.concat([first, rows]).sort_values(by).head(1)
+        state.update((True,))
+        yield first
+
+    keyed = posts.filter(F.col(key) != "").groupBy(key).applyInPandasWithState(
+        first_of, posts.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return keyed.unionByName(posts.filter(F.col(key).isNull() | (F.col(key) == "")))
+
+
 def with_event_time(posts: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Attach the parsed send time as ``event_time`` and allow ``delay`` of disorder."""
     return posts.withColumn("event_time", parse_event_time(F.col("timestamp"))).withWatermark(
