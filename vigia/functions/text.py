@@ -24,6 +24,7 @@ SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 NOT_WORD_BEFORE = rf"(?<![{WORD}])"
 NOT_WORD_AFTER = rf"(?![{WORD}])"
 PLURAL = "(?:es|s)?"
+_LINK = rf"(?:http|www)[^{SPACE}]+"
 
 _REGEX_SPECIAL = set("\\.[]{}()*+?^$|-&")
 
@@ -55,7 +56,7 @@ def clean_text(text: Column) -> Column:
     Null text is treated as ``''``.
     """
     t = F.lower(F.coalesce(text, F.lit("")))
-    t = F.regexp_replace(t, rf"(?:http|www)[^{SPACE}]+", "")
+    t = F.regexp_replace(t, _LINK, "")
     t = F.regexp_replace(t, rf"@[{WORD}]+", "")
     t = F.regexp_replace(t, rf"#([{WORD}]+)", "$1")
     t = F.regexp_replace(t, rf"[^{WORD}{SPACE}]", " ")
@@ -63,6 +64,12 @@ def clean_text(text: Column) -> Column:
     return F.trim(t)
 
 
+def mentions(text: Column) -> Column:
+    """The distinct accounts a text mentions: lower-cased word runs after an '@' that no word character precedes."""
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _LINK, "")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(rf"{NOT_WORD_BEFORE}@([{WORD}]+)"), F.lit(1)))
+
+
 def _fold_char(c: str) -> str:
     return "".join(x for x in unicodedata.normalize("NFD", c) if unicodedata.category(x) != "Mn")
 

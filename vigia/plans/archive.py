@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.operators import archive as A
-from vigia.operators import campaigns, delivery
+from vigia.operators import attacks, campaigns, delivery
 from vigia.operators import hate_model as H
+from vigia.operators.history import dedup_posts
 from vigia.plans import inputs
 from vigia.session import work_path
 from vigia.sources.dated import read_dated, replace_dates
@@ -71,6 +72,22 @@ def copy_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.copy_campaigns(_history(spark, root))
 
 
+def emerging_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words and phrases whose use jumps from one day to the next, before any vocabulary lists them."""
+    return attacks.emerging_terms(_history(spark, root))
+
+
+def attacked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that hateful posts mention, to find the people under attack."""
+    posts = inputs.table(spark, root, "raw_posts")
+    return attacks.attacked_accounts(dedup_posts(posts, ("post_id", "text", "author", "broker_ts")))
+
+
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Burst alerts that follow each other joined into incidents, so that a surge is one case."""
+    return attacks.incident_report(inputs.posts(spark, root))
+
+
 def delivery_audit(spark: SparkSession, root: str, replay: str | None = None) -> DataFrame:
     """Received, classified, missing and repeated posts per raw topic and hour.
 
