@@ -146,12 +146,12 @@ def test_first_deliveries_across_restarts(spark, odd, scratch_dir):
     """Batches in delivery order give the same posts as the whole table; a copy in a later run never passes."""
     raw = read_table(spark, odd, "raw_posts").select("post_id", "text", "kafka_partition", "kafka_offset", "broker_ts")
     middle = raw.agg(F.expr("percentile_approx(broker_ts, 0.5)")).first()[0]
-    source, found = f"{scratch_dir}/source", f"{scratch_dir}/found"
+    source, sinks = f"{scratch_dir}/source", J.Sinks(out=f"{scratch_dir}/out")
     for part in (raw.filter(F.col("broker_ts") <= F.lit(middle)), raw.filter(F.col("broker_ts") > F.lit(middle)), raw.filter("post_id != ''")):
         part.write.mode("append").parquet(source)
         posts = spark.readStream.schema(raw.schema).parquet(source)
-        J.copy_records(J.first_deliveries(posts), found, f"{scratch_dir}/checkpoint", ONCE).awaitTermination()
-    assert _rows(spark.read.parquet(found), raw.columns) == _rows(M.dedup_first_delivery(raw), raw.columns)
+        J.deduplicate(posts, sinks, f"{scratch_dir}/checkpoint", trigger=ONCE).awaitTermination()
+    assert _rows(J.read_table(spark, sinks, "deduplicated"), raw.columns) == _rows(M.dedup_first_delivery(raw), raw.columns)
 
 
 def test_stream_classification_columns(spark, odd):

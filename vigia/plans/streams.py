@@ -153,8 +153,9 @@ def dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     run = work_path(spark, "streams", "deduplicated", unique=True)
     posts = _arriving(spark, root, "raw_posts").select(
         "post_id", "text", "source", "author", "timestamp", "topic", "kafka_partition", "kafka_offset", "broker_ts")
-    _run(J.copy_records(J.first_deliveries(posts), f"{run}/posts", f"{run}/checkpoint", ONCE))
-    return spark.read.schema(posts.schema).parquet(f"{run}/posts")
+    sinks = J.Sinks(out=f"{run}/out")
+    _run(J.deduplicate(posts, sinks, f"{run}/checkpoint", trigger=ONCE))
+    return J.read_table(spark, sinks, "deduplicated").drop("batch")
 
 
 def expire_stream_outputs(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -12,16 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigia.functions.timefn import latency_us, parse_event_time, us_to_ms
 from vigia.lexicon import DEFAULT, Lexicon
@@ -32,7 +30,6 @@ from vigia.operators.common import explode_present, top_n, top_n_per_group
 from vigia.operators.corpus import corpus_replay
 from vigia.operators.ingest import new_id
 from vigia.schemas import CLASSIFIED_FIELDS
-from vigia.session import ship_python_code
 from vigia.sources import topics as TP
 from vigia.sources.files import decode_classified, write_jsonl
 from vigia.sources.fs import exists, list_names, move_new, read_small_text, write_small_text
@@ -517,26 +514,21 @@ def dedup_stream(posts: DataFrame, key: str = "post_id") -> DataFrame:
     return keyed.unionByName(posts.filter(F.col(key).isNull() | (F.col(key) == "")))
 
 
-def first_deliveries(posts: DataFrame, key: str = "post_id", order: Sequence[str] = ("broker_ts", "kafka_partition", "kafka_offset")) -> DataFrame:
-    """As :func:`dedup_stream`, but of posts with one key that arrive together the first in ``order`` passes.
+def deduplicate(posts: DataFrame, sinks: Sinks, checkpoint: str, key: str = "post_id",
+                order: Sequence[str] = ("broker_ts", "kafka_partition", "kafka_offset"), trigger: dict | None = None) -> StreamingQuery:
+    """As :func:`dedup_stream`, written to the table ``deduplicated``. Of posts with one key that arrive together the first
+    in ``order`` passes.
 
-    The state store holds one flag per key, for the life of the query.
+    The checkpointed state keeps the first post of every key with the times of the first and last batch that held the key.
+    Copies are combined before they are shuffled, so a key that repeats very often is no burden to one task.
     """
-    ship_python_code()
-    by = list(order)
-
-    def first_of(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        first = None
-        for rows in chunks:
-            first = pd.concat([first, rows]).sort_values(by).head(1)
-        state.update((True,))
-        yield first
-
-    keyed = posts.filter(F.col(key) != "").groupBy(key).applyInPandasWithState(
-        first_of, posts.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return keyed.unionByName(posts.filter(F.col(key).isNull() | (F.col(key) == "")))
+    others = [c for c in posts.columns if c != key]
+    # The time stands still within a batch, and is the same when a batch is repeated.
+    seen = posts.filter(F.col(key) != "").withColumn("_batch", F.current_timestamp()).groupBy(key).agg(
+        F.min_by(F.struct(*others), F.struct(*order)).alias("_first"), F.min("_batch").alias("_since"), F.max("_batch").alias("_until"))
+    new = seen.filter("_since = _until").select(key, "_first.*").select(posts.columns)
+    once = new.unionByName(posts.filter(F.col(key).isNull() | (F.col(key) == "")))
+    return start(once, "deduplicate", checkpoint, lambda batch, batch_id: write_batch(batch, sinks.table("deduplicated"), batch_id), trigger, "update")
 
 
 def with_event_time(posts: DataFrame, delay: str = "5 seconds") -> DataFrame:
