@@ -127,6 +127,13 @@ def test_thresholds_leave_no_pair_out():
             assert len(parts) == 3 or any(len(bits) == 64 for bits, _ in parts)
 
 
+def test_links_are_found_in_small_steps(spark):
+    """One plan over all bit partitions takes much of the driver's memory."""
+    prints = spark.range(3000).select(F.xxhash64("id").alias("fp"))
+    plan = near_copies.links(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 12
+
+
 def test_near_copies_of_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies.near_copies(none).collect() == []

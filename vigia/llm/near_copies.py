@@ -154,18 +154,20 @@ def links(distinct: DataFrame, limit: int) -> DataFrame:
     """Links ``a < b`` between different fingerprints that join the same groups as all pairs within
     ``limit`` bits do."""
     n, both = bit_moments(distinct)
-    found = None
-    for part, (bits, threshold) in enumerate(plan_partitions(n, both, limit)):
+    found = crowded = None
+    for bits, threshold in plan_partitions(n, both, limit):
         whole = F.lit(_mask(bits))
         held = distinct.select("fp", F.col("fp").bitwiseAND(whole).alias("key"))
-        sizes = held.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+        # Stored step by step: one plan over all partitions would need much of the driver's memory.
+        sizes = stored(held.groupBy("key").agg(F.count(F.lit(1)).alias("size")), "probe-keys")
         held = held.join(sizes, "key")
         probes = distinct.select("fp", F.explode(_flipped(F.col("fp").bitwiseAND(whole), _flips(bits, threshold))).alias("key"))
         pairs = probes.select(F.col("fp").alias("a"), "key").join(
             held.filter(F.col("size") <= PAIRWISE).select(F.col("fp").alias("b"), "key"), "key").filter(
             (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= limit)).select("a", "b")
-        crowd = probes.join(sizes.filter(F.col("size") > PAIRWISE), "key", "left_semi").select("fp")
-        crowded = crowd if found is None else crowded.union(crowd)
+        pairs = stored(pairs, "near-fingerprints")
+        crowd = stored(probes.join(sizes.filter(F.col("size") > PAIRWISE), "key", "left_semi").select("fp").distinct(), "crowded-fingerprints")
+        crowded = crowd if crowded is None else crowded.union(crowd)
         found = pairs if found is None else found.union(pairs)
     return found.union(_crowded_links(crowded.distinct(), limit)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

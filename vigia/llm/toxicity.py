@@ -75,9 +75,13 @@ class Batch:
         owner = np.repeat(np.arange(len(self.sizes)), number)
         offset = np.concatenate(([0], np.cumsum(self.sizes)))[:-1]
         start = offset[owner] + (np.arange(len(owner)) - first[owner]) * STEP
-        at = start[:, None] + np.arange(WINDOW)
+        end = (offset + self.sizes)[owner]
         padded = np.append(self.flat, -1)
-        return np.where(at < (offset + self.sizes)[owner][:, None], padded[np.minimum(at, len(self.flat))], -1), owner, first
+        found = np.empty((len(owner), WINDOW), dtype=np.int32)
+        for i in range(0, len(owner), 4096):  # the places of all windows at once would take many times the room of the texts
+            at = start[i:i + 4096, None] + np.arange(WINDOW)
+            found[i:i + 4096] = np.where(at < end[i:i + 4096, None], padded[np.minimum(at, len(self.flat))], -1)
+        return found, owner, first
 
 
 @dataclass
@@ -160,9 +164,8 @@ class Network:
         np.add.at(d["runs"], b.runs, np.repeat(d_x[:, DIM:] / counts[:, None], counts, axis=0))
         return d
 
-    def values(self, texts: list[str | None]) -> np.ndarray:
+    def values(self, b: Batch) -> np.ndarray:
         """The worst window's value of each whole text."""
-        b = Batch.of(texts)
         at, _, first = b.windows()
         x = self.inputs(b)
         parts = [self.windows(x, at[i:i + 16_384]) for i in range(0, len(at), 16_384)]
@@ -170,7 +173,7 @@ class Network:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
-        return _sigmoid(self.scale * self.values(texts).astype(np.float64) + self.shift)
+        return _sigmoid(self.scale * self.values(Batch.of(texts)).astype(np.float64) + self.shift)
 
 
 def _priors(texts: list[str], labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -224,9 +227,8 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 320, rate: float =
     priors = _priors([texts[i] for i in order[:half]], labels[order[:half]])
     for k, prior in priors.items():
         net.w[k][:, 0] = prior
-    rest = [texts[i] for i in order[half:]]
     target = labels[order[half:]]
-    b = Batch.of(rest)
+    b = Batch.of([texts[i] for i in order[half:]])
     at, owner, first = b.windows()
     x = net.inputs(b)
     prior = np.append(np.maximum(x[:, 0], 2 * x[:, DIM]), 0)[at].max(axis=1)
@@ -259,7 +261,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 320, rate: float =
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 net.w[k] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
-    net.scale, net.shift = _calibrate(net.values(rest).astype(np.float64), target)
+    net.scale, net.shift = _calibrate(net.values(b).astype(np.float64), target)
     for k, prior in _priors(texts, labels).items():
         net.w[k][:, 0] += prior - priors[k]
     return net
