@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -202,6 +203,22 @@ def test_small_campaigns_within_a_crowd_are_found_whole(spark, monkeypatch):
     assert len(expected) > 1 and {frozenset(g) for g in found.values()} == expected
 
 
+def test_texts_meet_without_their_runs(spark, monkeypatch):
+    """Each text meets others once for many of its runs. Only pairs that may be alike are compared run by run."""
+    monkeypatch.setattr(campaigns, "CROWD", 8)
+    monkeypatch.setattr(campaigns, "BLOCK", 16)
+    draw = random.Random(5)
+    texts = {f"t{i:03}": " ".join(draw.choices("abcdefg", k=draw.choice([8, 20, 60]))) for i in range(300)}
+    texts |= {f"u{i}": f"{texts[f't{i:03}']} x{i}" for i in range(0, 60, 3)}
+    rows = spark.createDataFrame([*texts.items()], "id string, text string").select("id", campaigns._runs(F.split("text", " ")).alias("runs"))
+    leading = campaigns._leading_runs(rows)
+    assert not any(kind.startswith("array") for _, kind in leading.dtypes)
+    found = defaultdict(set)
+    for r in campaigns.similar_groups(rows).collect():
+        found[r.component].add(r.id)
+    assert {frozenset(g) for g in found.values() if len(g) > 1} == {g for g in linked_groups(texts) if len(g) > 1}
+
+
 def test_delivery_audit(spark, odd, records, scratch_dir):
     messages = {}
     for r in read_table(spark, odd, "wire_messages").collect():
